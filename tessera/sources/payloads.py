@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 
 def is_json_array(body: Column | str) -> Column:
@@ -62,8 +61,8 @@ def parse_csv_fields(line: Column | str, names: list[str]) -> tuple[list[Column]
     missing fields are NULL and extra fields are ignored (the count tells).
     """
     c = F.col(line) if isinstance(line, str) else line
-    schema = StructType([StructField(n, StringType()) for n in names])
-    parsed = F.from_csv(c, schema.simpleString()[len("struct<"):-1],
+    schema = ", ".join(f"`{n}` string" for n in names)
+    parsed = F.from_csv(c, schema,
                         {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
                          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     fields = [F.nullif(parsed[n], F.lit("")).alias(n) for n in names]
