@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.tables import publish_managed
 from tessera.plans import customers as cust
 from tessera.plans import sales as S
+from tessera.plans import sales_quality as Qc
 from tessera.plans import sales_reports as R
 from tessera.plans import weather as wx
 from tessera.plans.layout import Lake
@@ -208,3 +209,23 @@ def sales_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("table"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def sales_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw field: missing values and values the typing rules cannot read."""
+    return Qc.data_quality_report(_raw(spark, data_dir, "order_lines_raw"))
+
+
+def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines delivered more than once with identical content."""
+    return Qc.duplicate_lines(_raw(spark, data_dir, "order_lines_raw"))
+
+
+def order_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw order-date text parsed into date, month, quarter and year."""
+    return Qc.order_calendar_parts(_raw(spark, data_dir, "order_lines_raw"))
+
+
+def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing month: order lines landing more than 30 days after their order date."""
+    return Qc.late_lines(_raw(spark, data_dir, "order_lines_raw"))

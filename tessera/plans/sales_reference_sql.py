@@ -232,3 +232,44 @@ SELECT lat, lng, 'https://weather.service.invalid/data/2.5/weather?lat='
   || replace(url_encode(lat), '%20', '+') || '&lon=' || replace(url_encode(lng), '%20', '+') AS url,
   count(*) AS customers
 FROM customers WHERE lat IS NOT NULL AND lat <> '' AND lng IS NOT NULL AND lng <> '' GROUP BY lat, lng"""
+
+ORDER_DATE_EXPR = r"""CASE WHEN regexp_matches(order_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$')
+  THEN TRY_CAST(regexp_extract(order_date, '^([0-9]{4})', 1) || '-'
+       || lpad(regexp_extract(order_date, '^[0-9]{4}-([0-9]{1,2})', 1), 2, '0') || '-'
+       || lpad(regexp_extract(order_date, '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), 2, '0') AS DATE) END"""
+
+DEC_RE = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+INT_RE = r"'^[+-]?[0-9]+(\.0*)?$'"
+
+SALES_DATA_QUALITY_REPORT_SQL = f"""WITH r AS (SELECT * FROM order_lines_raw),
+f AS (
+  SELECT 'customer_id' AS field, customer_id AS v,
+    regexp_matches(trim(customer_id), {INT_RE})
+      AND TRY_CAST(regexp_extract(trim(customer_id), '^([+-]?[0-9]+)', 1) AS INTEGER) IS NOT NULL AS ok FROM r
+  UNION ALL SELECT 'product_id', product_id, regexp_matches(trim(product_id), {INT_RE})
+      AND TRY_CAST(regexp_extract(trim(product_id), '^([+-]?[0-9]+)', 1) AS INTEGER) IS NOT NULL FROM r
+  UNION ALL SELECT 'quantity', quantity, regexp_matches(trim(quantity), {DEC_RE})
+      AND TRY_CAST(trim(quantity) AS DECIMAL(24,8)) IS NOT NULL FROM r
+  UNION ALL SELECT 'price', price, regexp_matches(trim(price), {DEC_RE})
+      AND TRY_CAST(trim(price) AS DECIMAL(13,4)) IS NOT NULL FROM r
+  UNION ALL SELECT 'order_date', order_date, ({ORDER_DATE_EXPR}) IS NOT NULL FROM r)
+SELECT field, count(*) AS lines,
+  count(*) FILTER (WHERE v IS NULL OR trim(v) = '') AS missing,
+  count(*) FILTER (WHERE NOT (v IS NULL OR trim(v) = '') AND NOT coalesce(ok, false)) AS unreadable
+FROM f GROUP BY field"""
+
+DUPLICATE_ORDER_LINES_SQL = """SELECT order_id, customer_id, product_id, quantity, price, order_date,
+  source_file, landed_at, count(*) AS copies FROM order_lines_raw
+GROUP BY ALL HAVING count(*) >= 2"""
+
+ORDER_CALENDAR_PARTS_SQL = f"""WITH g AS (SELECT order_date, count(*) AS lines FROM order_lines_raw GROUP BY order_date),
+p AS (SELECT order_date, {ORDER_DATE_EXPR} AS parsed_date, lines FROM g)
+SELECT order_date, parsed_date, CAST(month(parsed_date) AS INTEGER) AS Month,
+  CAST(quarter(parsed_date) AS INTEGER) AS Quarter, CAST(year(parsed_date) AS INTEGER) AS Year, lines FROM p"""
+
+LATE_ORDER_LINES_SQL = f"""WITH p AS (
+  SELECT CAST(date_trunc('month', CAST(landed_at AS DATE)) AS DATE) AS land_month,
+    CAST(landed_at AS DATE) - ({ORDER_DATE_EXPR}) AS delay_days FROM order_lines_raw)
+SELECT land_month, count(*) AS lines, count(*) FILTER (WHERE delay_days > 30) AS late_lines,
+  CAST(max(delay_days) AS INTEGER) AS max_delay_days
+FROM p WHERE delay_days IS NOT NULL GROUP BY land_month"""

@@ -38,7 +38,12 @@ CASES = [
     ("month_over_month_growth", Q.MONTH_OVER_MONTH_GROWTH_SQL, False),
     ("customer_monthly_running_total", Q.CUSTOMER_MONTHLY_RUNNING_TOTAL_SQL, False),
     ("orphan_order_lines", Q.ORPHAN_ORDER_LINES_SQL, False),
+    ("sales_data_quality_report", Q.SALES_DATA_QUALITY_REPORT_SQL, False),
+    ("duplicate_order_lines", Q.DUPLICATE_ORDER_LINES_SQL, False),
+    ("order_calendar_parts", Q.ORDER_CALENDAR_PARTS_SQL, False),
+    ("late_order_lines", Q.LATE_ORDER_LINES_SQL, False),
 ]
+RAW_CASES = CASES[-5:]
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
@@ -51,3 +56,9 @@ def test_matches_reference_sql(spark, sf001, name, sql, ordered):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql, ordered):
     df = getattr(J, name)(spark, odd_dir)
     compare_with_sql(df, odd_dir, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("name,sql,ordered", RAW_CASES, ids=[c[0] for c in RAW_CASES])
+def test_raw_line_checks_on_odd_rows(spark, odd_dir, name, sql, ordered):
+    df = getattr(J, name)(spark, odd_dir)
+    compare_with_sql(df, odd_dir, sql, ordered=ordered)
