@@ -43,12 +43,33 @@ def _database_of(name: str) -> str | None:
     return parts[0] if len(parts) > 1 else None
 
 
+def default_table_location(spark: SparkSession, name: str) -> str:
+    """Where the catalog places a managed table of this name."""
+    db = _database_of(name) or spark.catalog.currentDatabase()
+    table = name.split(".")[-1].lower()
+    rows = spark.sql(f"DESCRIBE DATABASE EXTENDED `{db}`").collect()
+    location = next(r[1] for r in rows if r[0] == "Location")
+    return f"{location.rstrip('/')}/{table}"
+
+
 def save_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Creates or replaces a managed table with the DataFrame's rows."""
+    """Creates or replaces a managed table with the DataFrame's rows.
+
+    A session whose catalog does not persist (the in-memory catalog) can
+    find the table's folder left by an earlier session while the table
+    itself is unknown; the rows then replace that folder's contents and the
+    table is declared over it again.
+    """
     db = _database_of(name)
     if db:
         ensure_database(df.sparkSession, db)
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    try:
+        df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    except Exception as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        location = default_table_location(df.sparkSession, name)
+        df.write.mode("overwrite").format(fmt).option("path", location).saveAsTable(name)
 
 
 def create_table_as(df: DataFrame, name: str, fmt: str = "parquet") -> None:

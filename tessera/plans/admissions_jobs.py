@@ -117,3 +117,8 @@ def admissions_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admissions_weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.weekly_rates(_current(spark, data_dir))
+
+
+def admissions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-week daily occupancy forecast per country and indicator."""
+    return A.occupancy_forecast(A.daily_occupancy(_current(spark, data_dir)))

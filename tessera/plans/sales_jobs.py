@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.tables import publish_managed
 from tessera.plans import customers as cust
 from tessera.plans import sales as S
+from tessera.plans import sales_analysis as An
 from tessera.plans import sales_quality as Qc
 from tessera.plans import sales_reports as R
 from tessera.plans import weather as wx
@@ -229,3 +230,33 @@ def order_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing month: order lines landing more than 30 days after their order date."""
     return Qc.late_lines(_raw(spark, data_dir, "order_lines_raw"))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month (exact below 1000)."""
+    return An.approx_distinct_customers_by_month(S.build_sales_dataset(spark, data_dir))
+
+
+def approx_quantity_quantiles_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line quantity per product."""
+    return An.approx_quantity_quantiles_by_product(S.build_sales_dataset(spark, data_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least one percent of all sales lines."""
+    return An.heavy_hitter_products(S.build_sales_dataset(spark, data_dir))
+
+
+def sales_sample_by_month(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Reproducible one-percent sample of sales lines with their calendar month."""
+    return An.sample_by_month(S.build_sales_dataset(spark, data_dir), 0.01, seed)
+
+
+def product_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear monthly sales trend per product with at least six months of sales."""
+    return An.product_trends(R.product_sales_by_month(S.build_sales_dataset(spark, data_dir)))
+
+
+def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales forecast per product for the three months after its last month of sales."""
+    return An.monthly_forecast(R.product_sales_by_month(S.build_sales_dataset(spark, data_dir)))

@@ -273,3 +273,12 @@ LATE_ORDER_LINES_SQL = f"""WITH p AS (
 SELECT land_month, count(*) AS lines, count(*) FILTER (WHERE delay_days > 30) AS late_lines,
   CAST(max(delay_days) AS INTEGER) AS max_delay_days
 FROM p WHERE delay_days IS NOT NULL GROUP BY land_month"""
+
+PRODUCT_SALES_TREND_SQL = WITH_ALL + """, m AS (
+  SELECT product_id, Month, Year, CAST(sum(amount) AS DOUBLE) AS y FROM ds GROUP BY product_id, Month, Year),
+p AS (SELECT product_id, (Year - 2022) * 12 + Month - 1 AS t, y FROM m
+      WHERE Month IS NOT NULL AND Year IS NOT NULL AND y IS NOT NULL),
+g AS (SELECT product_id, count(*) AS months, covar_pop(y, t) AS cxy, var_pop(t) AS vx, var_pop(y) AS vy,
+        avg(t) AS mx, avg(y) AS my FROM p GROUP BY product_id HAVING count(*) >= 6)
+SELECT product_id, months, cxy / vx AS slope, my - cxy / vx * mx AS intercept,
+  CASE WHEN vy > 0 THEN cxy * cxy / (vx * vy) END AS r2 FROM g"""
