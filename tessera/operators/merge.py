@@ -72,36 +72,49 @@ class KeyedStore:
     def versions(self) -> DataFrame:
         return self.spark.read.parquet(self.rows_path)
 
+    def _rank(self, df: DataFrame) -> Column:
+        """Version order: the order columns, then every other column as a tiebreak."""
+        rest = [c for c in df.columns if c not in self.key and c not in self.order]
+        return F.struct(*[df[c] for c in self.order], *[df[c] for c in rest])
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         cols = [c for c in rows.columns if c not in self.key]
-        order = F.struct(*[F.col(c) for c in self.order], *[F.col(c) for c in cols if c not in self.order])
-        picked = rows.groupBy(*self.key).agg(F.max_by(F.struct(*cols), order).alias("_v"))
+        picked = rows.groupBy(*self.key).agg(F.max_by(F.struct(*cols), self._rank(rows)).alias("_v"))
         return picked.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
     def current(self) -> DataFrame:
         """The latest stored version of every key."""
         return self._latest(self.versions())
 
-    def merge(self, rows: DataFrame) -> bool:
-        """Merges the batches in ``rows``; returns False when all were merged before."""
-        batch_ids = rows.select(F.col(self.batch_col).cast("string").alias("batch_id")).distinct()
+    def merge(self, rows: DataFrame, batches: DataFrame | None = None) -> bool:
+        """Merges the batches in ``rows``; returns False when all were merged before.
+
+        ``batches`` (a one-column DataFrame of batch ids) lists the batches to
+        log when some of them contribute no rows, for example a landed file
+        whose lines were all set aside.
+        """
+        source = batches if batches is not None else rows.select(self.batch_col)
+        batch_ids = source.select(F.col(source.columns[0]).cast("string").alias("batch_id")).distinct()
         log = self.committed_batches()
         if log is not None:
-            batch_ids = batch_ids.join(log, "batch_id", "left_anti")
+            batch_ids = batch_ids.join(log.select("batch_id"), "batch_id", "left_anti")
             rows = rows.join(batch_ids.withColumnRenamed("batch_id", "_b"),
                              F.col(self.batch_col).cast("string") == F.col("_b"), "left_semi")
-        if rows.isEmpty():
+        if batch_ids.isEmpty():
             return False
-        candidates = self._latest(rows)
-        if self.has_rows():
-            stored = self.current() if not self.insert_only else self.versions().select(*self.key).distinct()
-            if self.insert_only:
-                candidates = candidates.join(stored, _null_safe_on(candidates, stored, list(self.key)), "left_anti")
-            else:
-                old = stored.select(*self.key, F.struct(*self.order).alias("_old"))
-                j = candidates.join(old, _null_safe_on(candidates, old, list(self.key)), "left")
-                newer = F.col("_old").isNull() | (F.struct(*[candidates[c] for c in self.order]) > F.col("_old"))
-                candidates = j.where(newer).select(*[candidates[c] for c in candidates.columns])
-        candidates.write.mode("append").parquet(self.rows_path)
+        if not rows.isEmpty():
+            candidates = self._latest(rows)
+            if self.has_rows():
+                if self.insert_only:
+                    stored = self.versions().select(*self.key).distinct()
+                    candidates = candidates.join(stored, _null_safe_on(candidates, stored, list(self.key)),
+                                                 "left_anti")
+                else:
+                    stored = self.current()
+                    old = stored.select(*[stored[k].alias(k) for k in self.key], self._rank(stored).alias("_old"))
+                    j = candidates.join(old, _null_safe_on(candidates, old, list(self.key)), "left")
+                    newer = F.col("_old").isNull() | (self._rank(candidates) > F.col("_old"))
+                    candidates = j.where(newer).select(*[candidates[c] for c in candidates.columns])
+            candidates.write.mode("append").parquet(self.rows_path)
         batch_ids.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log_path)
         return True

@@ -130,3 +130,30 @@ def merge_profile_history(history: DataFrame, new_versions: DataFrame) -> DataFr
     combined = stored_versions.unionByName(new_versions.select(stored_versions.columns)).distinct()
     untouched = history.join(touched, "id", "left_anti")
     return untouched.unionByName(profile_history(combined).select(history.columns))
+
+
+HISTORY_COLUMNS = ["id", *PROFILE_COLUMNS, "valid_from", "valid_to", "is_current"]
+
+
+def merge_payload_history(spark, payloads: DataFrame, path: str) -> DataFrame:
+    """Merges payloads not seen before into the stored versions and republishes the history.
+
+    Every user version is kept (``<path>/versions``, one batch per payload),
+    so a payload arriving late or out of order still lands in the right
+    place of its ids' histories; ``<path>/history`` is the published table,
+    rebuilt from the versions of all ids.
+    """
+    from tessera.operators.merge import KeyedStore
+    from tessera.operators.tables import write_parquet
+
+    store = KeyedStore(spark, f"{path}/versions", key=("id", "fetched_at", "payload_id", "element_no"),
+                       order=(), batch_col="payload_id", insert_only=True)
+    versions = user_versions(payloads)
+    store.merge(versions)
+    if not store.has_rows():
+        return spark.createDataFrame([], "id bigint, name string, username string, email string, city string, "
+                                         "lat string, lng string, valid_from timestamp, valid_to timestamp, "
+                                         "is_current boolean")
+    history = profile_history(store.versions().select(versions.columns)).select(*HISTORY_COLUMNS)
+    write_parquet(history, f"{path}/history")
+    return spark.read.parquet(f"{path}/history")

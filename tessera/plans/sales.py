@@ -119,3 +119,42 @@ def build_sales_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = publish_observations(read_landed_table(spark, data_dir, "weather_payloads"))
     enriched = publish_customer_weather(customers, observations, lake)
     return publish_managed(sales_dataset(lines, enriched), DATASET_TABLE)
+
+
+# --- incremental upsert of landed batches -----------------------------------------
+
+UPSERT_KEY = ("order_id", "product_id")
+UPSERT_ORDER = ("landed_at", "source_file", "quantity", "price_text")
+
+
+def upsert_rows(raw: DataFrame) -> DataFrame:
+    """Typed lines with their landing columns and the raw price text used to order versions."""
+    return raw.select(*typed_line_columns(), "source_file", "landed_at", F.col("price").alias("price_text"))
+
+
+def merge_landed_batches(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Merges landed order-line files into the current sales table keyed by order and product.
+
+    A batch is one landed file (``source_file``). Lines whose product id
+    cannot be read are written to ``<path>/quarantine`` and never merged.
+    Per key the table holds the line of the latest landing (then the greatest
+    file name, quantity text and price text). Files already merged are
+    skipped, so a restart resumes where it stopped.
+    """
+    from tessera.operators.merge import KeyedStore
+
+    store = KeyedStore(spark, f"{path}/table", key=UPSERT_KEY, order=UPSERT_ORDER, batch_col="source_file")
+    rows = upsert_rows(raw)
+    log = store.committed_batches()
+    if log is not None:
+        rows = rows.join(log.select(F.col("batch_id").alias("source_file")), "source_file", "left_anti")
+    bad = rows.where(F.col("product_id").isNull())
+    if not bad.isEmpty():
+        bad.drop("price_text").write.mode("append").parquet(f"{path}/quarantine")
+    store.merge(rows.where(F.col("product_id").isNotNull()), batches=rows.select("source_file"))
+    if not store.has_rows():
+        return spark.createDataFrame([], "order_id string, product_id int, customer_id int, quantity string, "
+                                         "price decimal(13,4), order_date string, source_file string, "
+                                         "landed_at timestamp")
+    return store.current().select("order_id", "product_id", "customer_id", "quantity", "price", "order_date",
+                                  "source_file", "landed_at")

@@ -260,3 +260,16 @@ def product_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales forecast per product for the three months after its last month of sales."""
     return An.monthly_forecast(R.product_sales_by_month(S.build_sales_dataset(spark, data_dir)))
+
+
+def sales_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges every landed order-line file not merged before into the current sales table."""
+    lake = Lake.for_source(spark, data_dir)
+    return S.merge_landed_batches(spark, _raw(spark, data_dir, "order_lines_raw"), lake.path("sales", "upsert"))
+
+
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges new customer payloads into the stored version history and returns the history."""
+    lake = Lake.for_source(spark, data_dir)
+    return cust.merge_payload_history(spark, _raw(spark, data_dir, "user_payloads"),
+                                      lake.path("sales", "customer_history"))

@@ -282,3 +282,39 @@ g AS (SELECT product_id, count(*) AS months, covar_pop(y, t) AS cxy, var_pop(t)
         avg(t) AS mx, avg(y) AS my FROM p GROUP BY product_id HAVING count(*) >= 6)
 SELECT product_id, months, cxy / vx AS slope, my - cxy / vx * mx AS intercept,
   CASE WHEN vy > 0 THEN cxy * cxy / (vx * vy) END AS r2 FROM g"""
+
+SALES_STREAM_INGEST_SQL = "WITH" + TYPED_LINES.replace("FROM order_lines_raw)", """,
+    source_file, landed_at
+  FROM (SELECT DISTINCT * FROM order_lines_raw))""") + """
+SELECT order_id, customer_id, product_id, quantity, price, order_date, source_file, landed_at FROM typed_lines"""
+
+SALES_STREAM_MONTHLY_TOTALS_SQL = "WITH" + ",".join([
+    TYPED_LINES.replace("FROM order_lines_raw)", "FROM (SELECT DISTINCT * FROM order_lines_raw))"), CUSTOMERS]) + f"""
+, j AS (
+  SELECT CASE WHEN regexp_matches(trim(l.quantity), {DEC_RE}) THEN TRY_CAST(trim(l.quantity) AS DECIMAL(24,8)) END
+           * l.price AS amount,
+         {ORDER_DATE_EXPR.replace("order_date", "l.order_date")} AS d
+  FROM typed_lines l JOIN customers c ON l.customer_id = c.id)
+SELECT CAST(year(d) AS INTEGER) AS Year, CAST(month(d) AS INTEGER) AS Month,
+  CAST(sum(amount) AS DOUBLE) AS total_sale, count(*) AS lines FROM j GROUP BY 1, 2"""
+
+SALES_INCREMENTAL_UPSERT_SQL = "WITH" + TYPED_LINES.replace("FROM order_lines_raw)", """,
+    source_file, landed_at, price AS price_text
+  FROM (SELECT DISTINCT * FROM order_lines_raw))""") + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY landed_at DESC, source_file DESC NULLS LAST,
+    quantity DESC NULLS LAST, price_text DESC NULLS LAST, customer_id DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
+  FROM typed_lines WHERE product_id IS NOT NULL)
+SELECT order_id, product_id, customer_id, quantity, price, order_date, source_file, landed_at
+FROM ranked WHERE rn = 1"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = "WITH" + CUSTOMERS + """
+, ordered AS (
+  SELECT *, lag(struct_pack(name, username, email, city, lat, lng)) OVER w AS prev
+  FROM user_versions WINDOW w AS (PARTITION BY id ORDER BY fetched_at, payload_id, element_no)),
+starts AS (
+  SELECT * FROM ordered
+  WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack(name, username, email, city, lat, lng))
+SELECT id, name, username, email, city, lat, lng, fetched_at AS valid_from,
+  lead(fetched_at) OVER w AS valid_to, lead(fetched_at) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY id ORDER BY fetched_at, payload_id, element_no)"""
