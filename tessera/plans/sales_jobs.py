@@ -273,3 +273,35 @@ def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.for_source(spark, data_dir)
     return cust.merge_payload_history(spark, _raw(spark, data_dir, "user_payloads"),
                                       lake.path("sales", "customer_history"))
+
+
+def weather_lookup_retry(spark: SparkSession, data_dir: str, max_rounds: int = 3) -> DataFrame:
+    """Retry schedule over the customer coordinates, replaying the landed weather responses.
+
+    Round r of the schedule is answered by each coordinate's r-th recorded
+    response; coordinates resolved in a round are not asked again.
+    """
+    lake = Lake.for_source(spark, data_dir)
+    customers = cust.customer_dimension(_raw(spark, data_dir, "user_payloads"))
+    coords = wx.distinct_coordinates(customers)
+    fetch_round = wx.replay_rounds(_raw(spark, data_dir, "weather_payloads"))
+    return wx.retry_lookups(spark, coords, fetch_round, max_rounds, lake.path("weather", "retry"))
+
+
+def weather_fetch(spark: SparkSession, data_dir: str, fetch,
+                  base: str = "https://weather.service.invalid/data/2.5/weather",
+                  partitions: int | None = None) -> DataFrame:
+    """Calls the weather service once per distinct customer coordinate and lands every answer.
+
+    ``fetch`` is ``url -> (status, body)``; it adds any credential itself.
+    The landed responses replace ``<lake>/weather/responses`` and are returned.
+    """
+    from tessera.operators.tables import write_parquet
+
+    lake = Lake.for_source(spark, data_dir)
+    customers = cust.customer_dimension(_raw(spark, data_dir, "user_payloads"))
+    requests = wx.request_urls(customers, base)
+    landed = wx.fetch_for_coordinates(requests, fetch, partitions)
+    path = lake.path("weather", "responses")
+    write_parquet(landed, path)
+    return spark.read.parquet(path)

@@ -125,3 +125,90 @@ def refresh_schedule(customers: DataFrame, observations: DataFrame, as_of, max_a
               .when(F.col("observed_at") < limit, "stale"))
     return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("lat", "lng", "reason", "observed_at", "customers"))
+
+
+# --- fetching and retrying lookups --------------------------------------------------
+
+
+def fetch_for_coordinates(requests: DataFrame, fetch, partitions: int | None = None) -> DataFrame:
+    """Calls the weather service once per request row (``lat``, ``lng``, ``url``).
+
+    ``requests`` should hold one row per distinct coordinate (see
+    ``request_urls``); ``partitions`` bounds how many calls run at once.
+    """
+    from tessera.sources.fetch import fetch_payloads
+
+    src = requests.repartition(partitions) if partitions else requests
+    landed = fetch_payloads(src, "url", fetch, keep=["lat", "lng", "url"])
+    return landed.select("lat", "lng", "url", "http_status", "body", "error", "attempts",
+                         F.col("fetched_at").alias("requested_at"))
+
+
+def numbered_attempts(responses: DataFrame) -> DataFrame:
+    """Recorded responses numbered per coordinate in request order (1 = first call)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("lat", "lng").orderBy("requested_at", "request_id")
+    return responses.withColumn("attempt", F.row_number().over(w))
+
+
+def replay_rounds(responses: DataFrame):
+    """A round fetcher that answers round r with each coordinate's r-th recorded response.
+
+    Useful to re-run a retry schedule over a landed response log (backfills,
+    audits) without calling the service.
+    """
+    numbered = numbered_attempts(responses).select("lat", "lng", "attempt", "http_status", "body", "requested_at")
+
+    def fetch_round(pending: DataFrame, round_no: int) -> DataFrame:
+        answered = numbered.where(F.col("attempt") == round_no).drop("attempt")
+        return pending.join(answered, ["lat", "lng"], "inner")
+
+    return fetch_round
+
+
+def retry_lookups(spark, pending: DataFrame, fetch_round, max_rounds: int, work_path: str) -> DataFrame:
+    """Looks coordinates up in rounds until each has a usable response or the rounds run out.
+
+    Each round calls ``fetch_round(pending, round_no)`` for the coordinates
+    still pending, lands its responses under ``work_path/responses`` and
+    writes the new pending set under ``work_path/pending/<round>`` (cutting
+    the lineage, so a long schedule never grows one huge plan). The loop on
+    the driver runs at most ``max_rounds`` times; every round is a Spark job
+    over the whole pending set.
+
+    Output, one row per starting coordinate: ``lat``, ``lng``, ``attempts``
+    (responses received), ``resolved_round`` (round of the first usable
+    response, NULL if none), ``http_status`` and ``requested_at`` of the last
+    response, and ``usable``.
+    """
+    start_path = f"{work_path}/pending/0"
+    pending.select("lat", "lng").distinct().write.mode("overwrite").parquet(start_path)
+    current = spark.read.parquet(start_path)
+    responses_path = f"{work_path}/responses"
+    first = True
+    for round_no in range(1, max_rounds + 1):
+        answered = fetch_round(current, round_no).select(
+            "lat", "lng", "http_status", "body", "requested_at", F.lit(round_no).alias("round"))
+        answered.write.mode("overwrite" if first else "append").parquet(responses_path)
+        first = False
+        landed = spark.read.parquet(responses_path).where(F.col("round") == round_no)
+        ok = usable_responses(landed).select("lat", "lng")
+        next_path = f"{work_path}/pending/{round_no}"
+        current.join(ok, ["lat", "lng"], "left_anti").write.mode("overwrite").parquet(next_path)
+        current = spark.read.parquet(next_path)
+        if current.isEmpty():
+            break
+    landed = spark.read.parquet(responses_path)
+    marked = landed.withColumn("_ok", (F.col("http_status") == 200) & F.coalesce(
+        F.json_object_keys("body").isNotNull(), F.lit(False)))
+    summary = marked.groupBy("lat", "lng").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min(F.when(F.col("_ok"), F.col("round"))).alias("resolved_round"),
+        F.max_by(F.struct("http_status", "requested_at"), F.col("round")).alias("_last"))
+    everyone = spark.read.parquet(start_path)
+    out = everyone.join(summary, ["lat", "lng"], "left")
+    return out.select("lat", "lng", F.coalesce("attempts", F.lit(0)).alias("attempts"), "resolved_round",
+                      F.col("_last.http_status").alias("http_status"),
+                      F.col("_last.requested_at").alias("requested_at"),
+                      F.col("resolved_round").isNotNull().alias("usable"))

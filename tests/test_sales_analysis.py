@@ -94,3 +94,34 @@ def test_forecast_continues_each_history(spark, sf001):
     for r in rows:
         per_product.setdefault(r.product_id, []).append((r.Year, r.Month))
     assert all(len(v) == 3 for v in per_product.values())
+
+
+def test_retry_schedule_replays_attempts_in_order(spark, sf001):
+    import json
+    import os
+
+    import pandas as pd
+
+    got = {(r.lat, r.lng): r for r in J.weather_lookup_retry(spark, sf001, max_rounds=3).collect()}
+    w = pd.read_parquet(os.path.join(sf001, "weather_payloads.parquet")).sort_values(["requested_at", "request_id"])
+
+    def usable(status, body):
+        if status != 200:
+            return False
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    history = {}
+    for r in w.itertuples():
+        history.setdefault((r.lat, r.lng), []).append(usable(r.http_status, r.body))
+    coords = [(r.lat, r.lng) for r in J.weather_request_urls(spark, sf001).collect()]
+    assert set(got) == set(coords)
+    for c in coords:
+        tries = history.get(c, [])[:3]
+        resolved = next((i + 1 for i, ok in enumerate(tries) if ok), None)
+        r = got[c]
+        assert r.resolved_round == resolved
+        assert r.attempts == (resolved if resolved else len(tries))
+        assert r.usable == (resolved is not None)
