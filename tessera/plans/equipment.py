@@ -29,31 +29,45 @@ def normalised_state(c: Column | str = "state") -> Column:
     return F.upper(F.trim(col))
 
 
-def distinct_slices(slices: DataFrame) -> DataFrame:
-    """One row per slice_id (copies are identical), state normalised."""
-    return slices.dropDuplicates(["slice_id"]).withColumn("state", normalised_state())
+def distinct_slices(slices: DataFrame, by: list[str] | None = None, **derived: Column) -> DataFrame:
+    """One row per slice_id (copies are identical), state normalised.
+
+    With ``by`` (grouping columns of the caller, possibly ``derived`` ones),
+    the rows are hash-partitioned on those columns once and copies are
+    dropped within that partitioning: since copies agree on every column,
+    they meet in the same partition, and the caller's aggregation or window
+    on ``by`` then needs no second shuffle. ``by`` should spread the rows
+    (for example include a day or month next to the machine).
+    """
+    s = slices.withColumn("state", normalised_state())
+    if derived:
+        s = s.withColumns(derived)
+    if not by:
+        return s.dropDuplicates(["slice_id"])
+    return s.repartition(*by).dropDuplicates([*by, "slice_id"])
 
 
 def daily_state_hours(slices: DataFrame) -> DataFrame:
-    s = distinct_slices(slices)
+    s = distinct_slices(slices, by=["equipment_id", "eventDate", "state"])
     return s.groupBy("equipment_id", "eventDate", "state").agg(
         F.sum("duration_hours").alias("hours"), F.count(F.lit(1)).alias("slices"))
 
 
 def late_loads(slices: DataFrame, max_delay_days: int = 7) -> DataFrame:
-    s = distinct_slices(slices).where(F.col("eventDate").isNotNull())
     load_day = utc_date("loaded_at")
-    s = s.select("equipment_id", F.trunc(load_day, "month").alias("load_month"),
-                 F.datediff(load_day, F.col("eventDate")).alias("delay_days"))
+    s = distinct_slices(slices.where(F.col("eventDate").isNotNull()), by=["equipment_id", "load_month"],
+                        load_month=F.trunc(load_day, "month"))
+    s = s.select("equipment_id", "load_month", F.datediff(load_day, F.col("eventDate")).alias("delay_days"))
     late = s.where(F.col("delay_days") > max_delay_days)
     return late.groupBy("equipment_id", "load_month").agg(
         F.count(F.lit(1)).alias("late_slices"), F.max("delay_days").cast("int").alias("max_delay_days"))
 
 
 def monthly_utilization(slices: DataFrame) -> DataFrame:
-    s = distinct_slices(slices).where(F.col("eventDate").isNotNull() & F.col("duration_hours").isNotNull())
+    known = slices.where(F.col("eventDate").isNotNull() & F.col("duration_hours").isNotNull())
+    s = distinct_slices(known, by=["equipment_id", "month"], month=F.trunc("eventDate", "month"))
     running = F.when(F.col("state") == "RUNNING", F.col("duration_hours")).otherwise(F.lit(0.0))
-    g = s.groupBy("equipment_id", F.trunc("eventDate", "month").alias("month")).agg(
+    g = s.groupBy("equipment_id", "month").agg(
         F.sum("duration_hours").alias("total_hours"), F.sum(running).alias("running_hours"))
     util = F.when(F.col("total_hours") != 0, F.col("running_hours") / F.col("total_hours"))
     return g.withColumn("utilization", util)
@@ -67,8 +81,8 @@ def state_transitions(slices: DataFrame) -> DataFrame:
     bucket, and the first slice of a bucket takes the last state of the
     machine's previous non-empty day.
     """
-    s = distinct_slices(slices).select("equipment_id", "slice_id", "slice_start", "state",
-                                       utc_date("slice_start").alias("_day"))
+    s = distinct_slices(slices, by=["equipment_id", "_day"], _day=utc_date("slice_start")).select(
+        "equipment_id", "slice_id", "slice_start", "state", "_day")
     order = F.struct("slice_start", "slice_id")
     in_day = Window.partitionBy("equipment_id", "_day").orderBy("slice_start", "slice_id")
     within = (s.withColumn("from_state", F.lag("state").over(in_day))

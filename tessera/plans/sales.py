@@ -111,14 +111,32 @@ def publish_customer_weather(customers: DataFrame, observations: DataFrame, lake
                             lake.path("sales", "customer_weather"))
 
 
-def build_sales_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the sales job up to the stored fact table and returns a scan of it."""
+INPUT_PROPERTY = "tessera.inputs"
+SALES_INPUTS = ["order_lines_raw", "user_payloads", "weather_payloads"]
+
+
+def build_sales_dataset(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Runs the sales job up to the stored fact table and returns a scan of it.
+
+    The fact table records a fingerprint of the input files it was built
+    from. Unless ``force`` is set, a stored table built from the same files
+    is reused as it is, so reports run over one materialised fact table
+    instead of rebuilding it each time.
+    """
+    from tessera.operators.inputs import input_fingerprint, set_table_property, table_property
+
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SALES_INPUTS]
+    fingerprint = input_fingerprint(spark, paths)
+    if not force and table_property(spark, DATASET_TABLE, INPUT_PROPERTY) == fingerprint:
+        return spark.table(DATASET_TABLE)
     lake = Lake.for_source(spark, data_dir)
     lines = publish_clean_sales(read_landed_table(spark, data_dir, "order_lines_raw"), lake)
     customers = publish_customers(read_landed_table(spark, data_dir, "user_payloads"), lake)
     observations = publish_observations(read_landed_table(spark, data_dir, "weather_payloads"))
     enriched = publish_customer_weather(customers, observations, lake)
-    return publish_managed(sales_dataset(lines, enriched), DATASET_TABLE)
+    publish_managed(sales_dataset(lines, enriched), DATASET_TABLE)
+    set_table_property(spark, DATASET_TABLE, INPUT_PROPERTY, fingerprint)
+    return spark.table(DATASET_TABLE)
 
 
 # --- incremental upsert of landed batches -----------------------------------------

@@ -103,8 +103,8 @@ def customer_weather_refresh_schedule(spark: SparkSession, data_dir: str, as_of=
 
 
 def sales_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored 17-column fact table behind every sales report."""
-    return S.build_sales_dataset(spark, data_dir)
+    """The stored 17-column fact table behind every sales report, rebuilt from the sources."""
+    return S.build_sales_dataset(spark, data_dir, force=True)
 
 
 def joined_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def sales_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per published table with its row count.
     """
-    ds = S.build_sales_dataset(spark, data_dir)
+    ds = S.build_sales_dataset(spark, data_dir, force=True)
     published = [S.LINES_TABLE, S.CUSTOMER_TABLE, S.OBSERVATION_TABLE, S.CUSTOMER_WEATHER_TABLE,
                  S.DATASET_TABLE]
     for name, report in REPORT_TABLES.items():
