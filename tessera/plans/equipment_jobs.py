@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import equipment as E
 from tessera.plans.layout import Lake
-from tessera.sources.files import scan_path
+from tessera.sources.files import scan_path, spread
 
 SNAPSHOT_LO = "2021-10-01"
 SNAPSHOT_HI = "2023-12-31"
 
 
 def _slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_path(spark, f"{data_dir.rstrip('/')}/equipment_slices.parquet", "parquet")
+    return spread(scan_path(spark, f"{data_dir.rstrip('/')}/equipment_slices.parquet", "parquet"))
 
 
 def equipment_daily_state_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,22 @@ def scan_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer partitions than the cluster has task slots.
+
+    A landed table held in a few large files (or one Parquet row group)
+    scans as a few tasks, and every step up to the first shuffle would run
+    on them alone. Such an input is redistributed round-robin over the
+    default parallelism; an input that already has enough partitions is
+    returned untouched, so large inputs pay no extra shuffle. Filters and
+    column pruning still reach the scan below the redistribution.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A landed table stored as ``<data_dir>/<name>.parquet``, spread over the cluster."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
