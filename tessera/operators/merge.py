@@ -83,7 +83,15 @@ class KeyedStore:
         return picked.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
     def current(self) -> DataFrame:
-        """The latest stored version of every key."""
+        """The latest stored version of every key.
+
+        A merge appends only versions newer than the stored one, so the
+        folder holds about one row per key plus one per revision, and this
+        aggregation stays close to the size of the current table. An
+        insert-only store holds exactly one row per key and is read as it is.
+        """
+        if self.insert_only:
+            return self.versions()
         return self._latest(self.versions())
 
     def merge(self, rows: DataFrame, batches: DataFrame | None = None) -> bool:

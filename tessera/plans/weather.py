@@ -1,7 +1,6 @@
 """Weather measures for customer coordinates.
 
-The reference workflow called a weather service once per order row from a
-Python UDF. Here the service is called once per *distinct* coordinate
+The service is called once per *distinct* coordinate
 (``request_urls`` + ``tessera.sources.fetch_payloads``), every response is
 landed, one current observation per coordinate is stored, and customers
 are enriched by an equi-join on the stored table.

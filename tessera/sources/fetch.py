@@ -1,10 +1,10 @@
 """Distributed fetching of remote resources, one call per row.
 
-The reference workflow called web services from the driver or from a
-row-at-a-time UDF. Here the URLs are a DataFrame: deduplicate them first,
-then ``fetch_payloads`` calls the service from executor tasks, a batch of
-rows at a time, with a timeout and bounded retries, and lands every answer
-(status, body, error) as data. Nothing is fetched on the driver.
+The URLs to call are a DataFrame: deduplicate them first, then
+``fetch_payloads`` calls the service from executor tasks, a batch of rows
+at a time, with a timeout and bounded retries, and lands every answer
+(status, body, error) as data. Nothing is fetched on the driver and no
+call happens inside a row-at-a-time UDF of a larger query.
 
 Spark may run a task more than once, so a fetch happens at least once:
 store the landed responses before anything joins them.

@@ -107,18 +107,33 @@ def admissions_daily_totals(spark: SparkSession, source: str, countries: DataFra
         rows = A.canonical_countries(batch, countries).select(
             *A.KEY, "year_week", "value", "url", "fetched_at", "extract_id", "line_no")
         if store.merge(rows) or not _has(spark, out):
-            write_parquet(A.daily_occupancy(store.current()), out)
+            months = rows.select(F.trunc("date", "month").alias("month")).distinct()
+            republish_months(store, months, out)
 
     query = (lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
     if not _has(spark, out):
-        if store.has_rows():
-            write_parquet(A.daily_occupancy(store.current()), out)
-        else:
+        if not store.has_rows():
             return spark.createDataFrame([], "country string, indicator string, date date, total double, "
                                              "sources bigint")
-    return spark.read.parquet(out)
+        republish_months(store, None, out)
+    return spark.read.parquet(out).drop("month")
+
+
+def republish_months(store: KeyedStore, months: DataFrame | None, out: str) -> None:
+    """Rewrites the daily totals of the given months (all months when None).
+
+    The totals table is partitioned by month and written with dynamic
+    partition overwrite, so a trigger touching a few months rewrites only
+    those partitions; the filter on the month reaches the store's scan.
+    """
+    current = store.current().withColumn("month", F.trunc("date", "month"))
+    if months is not None:
+        current = current.join(F.broadcast(months), "month", "left_semi")
+    totals = A.daily_occupancy(current).withColumn("month", F.trunc("date", "month"))
+    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(out))
 
 
 def admissions_store(spark: SparkSession, path: str) -> KeyedStore:
