@@ -13,6 +13,7 @@ from tessera.functions.parsing import (
     text_to_int,
     text_to_number,
     trimmed,
+    unpack_array,
     utc_date,
 )
 from tessera.functions.urls import build_request_url
@@ -31,5 +32,6 @@ __all__ = [
     "text_to_int",
     "text_to_number",
     "trimmed",
+    "unpack_array",
     "utc_date",
 ]

@@ -127,3 +127,9 @@ def split_part_at(c: Column | str, sep: str, index: int) -> Column:
 def strip_pattern(c: Column | str, pattern: str) -> Column:
     """Removes every match of a regular expression, not only a prefix."""
     return F.regexp_replace(_col(c), pattern, "")
+
+
+def unpack_array(df: DataFrame, col: str, names: list[str]) -> DataFrame:
+    """Array positions to named columns (position i becomes ``names[i]``; missing is NULL)."""
+    arr = F.col(col)
+    return df.withColumns({name: F.get(arr, i) for i, name in enumerate(names)})

@@ -16,6 +16,8 @@ from tessera.sources.payloads import (
     is_json_array,
     is_json_object,
     parse_csv_fields,
+    parse_csv_payloads,
+    parse_json_payloads,
 )
 from tessera.sources.fetch import fetch_payloads
 
@@ -26,6 +28,8 @@ __all__ = [
     "is_json_array",
     "is_json_object",
     "parse_csv_fields",
+    "parse_csv_payloads",
+    "parse_json_payloads",
     "read_landed_table",
     "scan_csv",
     "scan_csv_headerless",

@@ -69,3 +69,33 @@ def parse_csv_fields(line: Column | str, names: list[str]) -> tuple[list[Column]
     unquoted = F.regexp_replace(c, '"(?:[^"]|"")*"', "")
     count = F.size(F.split(unquoted, ",", -1)).cast("int")
     return fields, count
+
+
+def parse_csv_payloads(df: DataFrame, body_col: str, names: list[str], keep: list[str] | None = None,
+                       header: bool = True) -> DataFrame:
+    """CSV response bodies to rows of text fields, one row per non-empty data line.
+
+    The first line of each body is its header and is dropped when ``header``
+    is set. Fields map by position to ``names``; ``line_no`` is the line's
+    1-based position in its body and ``field_count`` its number of fields.
+    """
+    keep = list(keep or [])
+    lines = csv_body_lines(df, body_col, keep).where(F.col("line") != "")
+    if header:
+        lines = lines.where(F.col("line_no") > 1)
+    fields, count = parse_csv_fields("line", names)
+    return lines.select(*keep, "line_no", *fields, count.alias("field_count"))
+
+
+def parse_json_payloads(df: DataFrame, body_col: str, element_schema: str, keep: list[str] | None = None) -> DataFrame:
+    """A JSON-array body to one row per element, parsed with ``element_schema``.
+
+    Bodies that are not complete arrays yield nothing. Each element is parsed
+    on its own, so a malformed element leaves its siblings intact; its
+    0-based position is ``element_no`` and the parsed value is ``value``.
+    """
+    keep = list(keep or [])
+    usable = df.where(is_json_array(body_col))
+    elements = explode_json_array(usable, body_col, keep)
+    return elements.select(*keep, F.col("element_no").cast("int").alias("element_no"),
+                           F.from_json("element", element_schema).alias("value"))
