@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.tables import default_table_location
 from tessera.plans import equipment as E
 from tessera.plans.layout import Lake
 from tessera.sources.files import scan_path, spread
@@ -55,4 +56,11 @@ def equipment_slice_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"equipment.slice_snapshot_{Lake.for_source(spark, data_dir).digest}"
     if spark.catalog.tableExists(table):
         return spark.table(table)
-    return E.snapshot_date_range(_slices(spark, data_dir), "eventDate", SNAPSHOT_LO, SNAPSHOT_HI, table)
+    try:
+        return E.snapshot_date_range(_slices(spark, data_dir), "eventDate", SNAPSHOT_LO, SNAPSHOT_HI, table)
+    except Exception as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        # The snapshot's folder survives from a session whose catalog did not persist: attach it again.
+        spark.catalog.createTable(table, path=default_table_location(spark, table), source="parquet")
+        return spark.table(table)
