@@ -71,7 +71,11 @@ def ingest(extracts: DataFrame) -> DataFrame:
 
 def rejected(extracts: DataFrame) -> DataFrame:
     """Data lines with the wrong field count or an unreadable, non-empty date or value."""
-    t = typed_lines(extracts)
+    return rejected_from_typed(typed_lines(extracts))
+
+
+def rejected_from_typed(t: DataFrame) -> DataFrame:
+    """The rejected lines among already typed lines (see ``rejected``)."""
     bad_date = F.col("date_text").isNotNull() & F.col("date").isNull()
     bad_value = F.col("value_text").isNotNull() & F.col("value").isNull()
     out = t.select("extract_id", "line_no", "line", bad_date.alias("bad_date"), bad_value.alias("bad_value"),

@@ -35,11 +35,21 @@ def admissions_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hospital_admissions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed admissions table (replaced) plus a quarantine folder of unreadable lines."""
+    """Typed admissions table (replaced) plus a quarantine folder of unreadable lines.
+
+    The bodies are split and typed once and kept (memory, then disk) for the
+    two writes; a lost block is recomputed from the landed extracts.
+    """
+    from pyspark import StorageLevel
+
     extracts, _ = _inputs(spark, data_dir)
     lake = Lake.for_source(spark, data_dir)
-    write_parquet(A.rejected(extracts), lake.path("admissions", "rejected_rows"))
-    return publish_external(A.ingest(extracts), INGEST_TABLE, lake.path("admissions", "hospital_admissions"))
+    typed = A.typed_lines(extracts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(A.rejected_from_typed(typed), lake.path("admissions", "rejected_rows"))
+        return publish_external(typed.select(*A.FIELDS), INGEST_TABLE, lake.path("admissions", "hospital_admissions"))
+    finally:
+        typed.unpersist()
 
 
 def admissions_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
