@@ -202,3 +202,22 @@ def occupancy_forecast(daily: DataFrame, days_ahead: int = 14, window_days: int
     out = linear.unionByName(flat)
     return out.select("country", "indicator", F.date_from_unix_date(F.col("x").cast("int")).alias("date"),
                       F.col("forecast"), F.col("points").cast("bigint").alias("history_points"), "method")
+
+
+def feed_latency(extracts: DataFrame) -> DataFrame:
+    """Reporting delay per feed and indicator: days from a value's date to its first delivery.
+
+    A value is one (country, indicator, date, source) key; it is first
+    delivered by the earliest extract (by fetched_at) holding it. The delay
+    is the number of days from its date to that extract's UTC fetch date.
+    Output per (source, indicator): ``values``, ``mean_days``,
+    ``p50_days`` (approximate median) and ``max_days``.
+    """
+    from tessera.functions.parsing import utc_date
+
+    t = typed_lines(extracts).where(F.col("date").isNotNull())
+    first = t.groupBy("country", "indicator", "date", "source").agg(F.min("fetched_at").alias("_first"))
+    delay = first.withColumn("_days", F.datediff(utc_date("_first"), F.col("date")))
+    return delay.groupBy("source", "indicator").agg(
+        F.count(F.lit(1)).alias("values"), F.avg("_days").alias("mean_days"),
+        F.percentile_approx("_days", 0.5, 10_000).alias("p50_days"), F.max("_days").alias("max_days"))

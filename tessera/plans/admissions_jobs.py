@@ -132,3 +132,9 @@ def admissions_weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def admissions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-week daily occupancy forecast per country and indicator."""
     return A.occupancy_forecast(A.daily_occupancy(_current(spark, data_dir)))
+
+
+def admissions_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from a reported date to the first extract delivering it, per feed and indicator."""
+    extracts, _ = _inputs(spark, data_dir)
+    return A.feed_latency(extracts)

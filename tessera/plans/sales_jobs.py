@@ -305,3 +305,8 @@ def weather_fetch(spark: SparkSession, data_dir: str, fetch,
     path = lake.path("weather", "responses")
     write_parquet(landed, path)
     return spark.read.parquet(path)
+
+
+def customer_order_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: days since the last order and the last 90 days' orders and sales."""
+    return R.customer_order_recency(S.build_sales_dataset(spark, data_dir))

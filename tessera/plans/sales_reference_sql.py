@@ -318,3 +318,10 @@ starts AS (
 SELECT id, name, username, email, city, lat, lng, fetched_at AS valid_from,
   lead(fetched_at) OVER w AS valid_to, lead(fetched_at) OVER w IS NULL AS is_current
 FROM starts WINDOW w AS (PARTITION BY id ORDER BY fetched_at, payload_id, element_no)"""
+
+CUSTOMER_ORDER_RECENCY_SQL = WITH_ALL + """, c AS (SELECT * FROM ds WHERE odate IS NOT NULL),
+r AS (SELECT max(odate) AS ref FROM c)
+SELECT customer_id, max(odate) AS last_order_date, CAST(any_value(ref) - max(odate) AS INTEGER) AS days_since_last_order,
+  count(DISTINCT CASE WHEN ref - odate < 90 THEN order_id END) AS orders_recent,
+  CAST(sum(CASE WHEN ref - odate < 90 THEN amount END) AS DOUBLE) AS sales_recent
+FROM c, r GROUP BY customer_id"""

@@ -148,3 +148,24 @@ def customer_monthly_running_total(ds: DataFrame) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return monthly.select("customer_id", "Year", "Month", _money(F.col("_exact")).alias("month_total"),
                           _money(F.sum("_exact").over(w)).alias("running_total"))
+
+
+def customer_order_recency(ds: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per customer: last order date, days since it and activity in the trailing window.
+
+    The reference day is the latest readable order date of the whole table
+    (one global aggregate, joined back as a single row). ``orders_recent``
+    and ``sales_recent`` cover orders dated within ``window_days`` days up
+    to and including the reference day.
+    """
+    c = with_calendar(ds).where(F.col("_date").isNotNull())
+    ref = c.agg(F.max("_date").alias("_ref"))
+    j = c.join(F.broadcast(ref), how="inner")
+    recent = F.datediff(F.col("_ref"), F.col("_date")) < window_days
+    g = j.groupBy("customer_id", "_ref").agg(
+        F.max("_date").alias("last_order_date"),
+        F.countDistinct(F.when(recent, F.col("order_id"))).alias("orders_recent"),
+        _money(F.sum(F.when(recent, exact_amount()))).alias("sales_recent"))
+    return g.select("customer_id", "last_order_date",
+                    F.datediff(F.col("_ref"), F.col("last_order_date")).alias("days_since_last_order"),
+                    "orders_recent", "sales_recent")

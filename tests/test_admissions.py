@@ -191,3 +191,27 @@ def test_quoted_fields_and_line_ends(spark):
     assert rows[2].indicator == "line" and rows[2].date is None
     rej = {r.line_no: (r.bad_date, r.bad_value) for r in A.rejected(ex).collect()}
     assert rej == {4: (True, True), 5: (False, False)}
+
+
+def test_feed_latency(spark, sf001, lines):
+    first = {}
+    for e, fetched, n, _, _, v in lines:
+        d = _date(v[2])
+        if d is None:
+            continue
+        key = (v[0], v[1], d, v[5])
+        first[key] = min(first.get(key, fetched), fetched)
+    per = defaultdict(list)
+    for (c, ind, d, src), f in first.items():
+        per[(src, ind)].append((f.date() - d).days)
+    got = {(r.source, r.indicator): r for r in J.admissions_feed_latency(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for k, days in per.items():
+        r = got[k]
+        days.sort()
+        assert r["values"] == len(days) and r.max_days == max(days)
+        assert abs(r.mean_days - sum(days) / len(days)) < 1e-9
+        assert days[0] <= r.p50_days <= days[-1]
+        below = sum(1 for x in days if x < r.p50_days)
+        upto = sum(1 for x in days if x <= r.p50_days)
+        assert below - 1 - 0.01 * len(days) <= 0.5 * len(days) <= upto + 1 + 0.01 * len(days)

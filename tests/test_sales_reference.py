@@ -42,8 +42,9 @@ CASES = [
     ("duplicate_order_lines", Q.DUPLICATE_ORDER_LINES_SQL, False),
     ("order_calendar_parts", Q.ORDER_CALENDAR_PARTS_SQL, False),
     ("late_order_lines", Q.LATE_ORDER_LINES_SQL, False),
+    ("customer_order_recency", Q.CUSTOMER_ORDER_RECENCY_SQL, False),
 ]
-RAW_CASES = CASES[-5:]
+RAW_CASES = CASES[-6:-1]
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
