@@ -67,13 +67,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A landed table held in a few large files (or one Parquet row group)
     scans as a few tasks, and every step up to the first shuffle would run
-    on them alone. Such an input is redistributed round-robin over the
-    default parallelism; an input that already has enough partitions is
-    returned untouched, so large inputs pay no extra shuffle. Filters and
+    on them alone. Such an input (fewer than half as many partitions as
+    task slots) is redistributed round-robin over the default parallelism;
+    an input that already has enough partitions is returned untouched, so
+    large inputs pay no extra shuffle. Filters and
     column pruning still reach the scan below the redistribution.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * 2 > target:
         return df
     return df.repartition(target)
 
