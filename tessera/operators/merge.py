@@ -113,12 +113,18 @@ class KeyedStore:
         if not rows.isEmpty():
             candidates = self._latest(rows)
             if self.has_rows():
+                # Only stored versions of keys in this batch matter: a semi-join on the
+                # batch's keys (broadcast when the batch is small) narrows the stored
+                # table before any aggregation, so a merge costs about a batch, not a table.
+                keys = candidates.select(*self.key)
+                stored_versions = self.versions()
+                touched = stored_versions.join(keys, _null_safe_on(stored_versions, keys, list(self.key)), "left_semi")
                 if self.insert_only:
-                    stored = self.versions().select(*self.key).distinct()
+                    stored = touched.select(*self.key).distinct()
                     candidates = candidates.join(stored, _null_safe_on(candidates, stored, list(self.key)),
                                                  "left_anti")
                 else:
-                    stored = self.current()
+                    stored = self._latest(touched)
                     old = stored.select(*[stored[k].alias(k) for k in self.key], self._rank(stored).alias("_old"))
                     j = candidates.join(old, _null_safe_on(candidates, old, list(self.key)), "left")
                     newer = F.col("_old").isNull() | (self._rank(candidates) > F.col("_old"))
