@@ -42,4 +42,5 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
 
 
 def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
+    """Sets one table property (used to record what a table was built from)."""
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{key}' = '{value}')")

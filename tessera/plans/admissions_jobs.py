@@ -20,16 +20,19 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def admissions_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extract's data lines as text fields by position, with extract id and line number."""
     extracts, _ = _inputs(spark, data_dir)
     return A.csv_rows(extracts)
 
 
 def admissions_positional_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-empty line of every extract, header included, as columns _c0.._c6."""
     extracts, _ = _inputs(spark, data_dir)
     return A.positional_rows(extracts)
 
 
 def admissions_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines set aside: wrong field count, or a non-empty date or value that cannot be read."""
     extracts, _ = _inputs(spark, data_dir)
     return A.rejected(extracts)
 
@@ -95,6 +98,7 @@ def admissions_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def admissions_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The keyed store of current admissions values (one per country, indicator, date and feed)."""
     return KeyedStore(spark, path, key=tuple(A.KEY), order=("fetched_at", "extract_id", "line_no"),
                       batch_col="extract_id")
 
@@ -105,27 +109,33 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admissions_daily_occupancy_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bed and intensive-care occupancy per country and day, summed over feeds."""
     return A.daily_occupancy(_current(spark, data_dir))
 
 
 def admissions_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-calendar-day trailing mean of each country's daily occupancy series."""
     return A.rolling_7day(A.daily_occupancy(_current(spark, data_dir)))
 
 
 def admissions_latest_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reported date per country and indicator, with the value summed over feeds."""
     return A.latest_per_country(_current(spark, data_dir))
 
 
 def admissions_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily occupancy per million inhabitants, from the country lookup's population."""
     _, countries = _inputs(spark, data_dir)
     return A.per_million(A.daily_occupancy(_current(spark, data_dir)), countries)
 
 
 def admissions_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days missing inside each feed's daily series."""
     return A.reporting_gaps(_current(spark, data_dir))
 
 
 def admissions_weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weekly admission rate per country, indicator and ISO week across feeds."""
     return A.weekly_rates(_current(spark, data_dir))
 
 

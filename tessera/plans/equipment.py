@@ -25,6 +25,7 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def normalised_state(c: Column | str = "state") -> Column:
+    """State text trimmed of spaces and upper-cased ('Idle ' is 'IDLE')."""
     col = F.col(c) if isinstance(c, str) else c
     return F.upper(F.trim(col))
 
@@ -48,12 +49,14 @@ def distinct_slices(slices: DataFrame, by: list[str] | None = None, **derived: C
 
 
 def daily_state_hours(slices: DataFrame) -> DataFrame:
+    """Hours and distinct slices per machine, event day and normalised state."""
     s = distinct_slices(slices, by=["equipment_id", "eventDate", "state"])
     return s.groupBy("equipment_id", "eventDate", "state").agg(
         F.sum("duration_hours").alias("hours"), F.count(F.lit(1)).alias("slices"))
 
 
 def late_loads(slices: DataFrame, max_delay_days: int = 7) -> DataFrame:
+    """Per machine and UTC month of loading: slices loaded more than ``max_delay_days`` after their day."""
     load_day = utc_date("loaded_at")
     s = distinct_slices(slices.where(F.col("eventDate").isNotNull()), by=["equipment_id", "load_month"],
                         load_month=F.trunc(load_day, "month"))
@@ -64,6 +67,7 @@ def late_loads(slices: DataFrame, max_delay_days: int = 7) -> DataFrame:
 
 
 def monthly_utilization(slices: DataFrame) -> DataFrame:
+    """Per machine and month: recorded hours, running hours and their ratio."""
     known = slices.where(F.col("eventDate").isNotNull() & F.col("duration_hours").isNotNull())
     s = distinct_slices(known, by=["equipment_id", "month"], month=F.trunc("eventDate", "month"))
     running = F.when(F.col("state") == "RUNNING", F.col("duration_hours")).otherwise(F.lit(0.0))

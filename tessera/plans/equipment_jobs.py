@@ -18,26 +18,32 @@ def _slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equipment_daily_state_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per machine, day and state."""
     return E.daily_state_hours(_slices(spark, data_dir))
 
 
 def equipment_late_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slices loaded more than a week after their event day, per machine and loading month."""
     return E.late_loads(_slices(spark, data_dir))
 
 
 def equipment_monthly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of recorded hours spent running, per machine and month."""
     return E.monthly_utilization(_slices(spark, data_dir))
 
 
 def equipment_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of state-to-state moves per machine, slices in start order."""
     return E.state_transitions(_slices(spark, data_dir))
 
 
 def equipment_slice_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine, pairs of overlapping slices and their shared hours."""
     return E.slice_overlaps(_slices(spark, data_dir))
 
 
 def approx_slice_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate median and 95th percentile of slice duration per state."""
     return E.duration_quantiles(_slices(spark, data_dir))
 
 

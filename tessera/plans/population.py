@@ -100,11 +100,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def population_cells_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every population row split into age group and country code, with its cleaned 2019 share."""
     raw, _ = _inputs(spark, data_dir)
     return population_cells(raw)
 
 
 def population_pivot_by_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2019 age-group shares pivoted to one row per two-letter code, ordered by code."""
     raw, _ = _inputs(spark, data_dir)
     return pivot_by_code(population_cells(raw)).orderBy("country_code")
 
@@ -118,15 +120,18 @@ def population_by_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_codes_unmatched_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-letter population codes the country lookup does not match, with the rows dropped."""
     raw, countries = _inputs(spark, data_dir)
     return unmatched_codes(population_cells(raw), countries)
 
 
 def country_lookup_duplicate_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-letter codes held by more than one country lookup row."""
     _, countries = _inputs(spark, data_dir)
     return duplicate_lookup_codes(countries)
 
 
 def population_share_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published country, the sum of its age-group shares and whether it is close to 100."""
     raw, countries = _inputs(spark, data_dir)
     return share_totals(population_by_age(population_cells(raw), countries))

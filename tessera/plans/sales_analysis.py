@@ -17,21 +17,25 @@ TREND_ORIGIN_YEAR = 2022
 
 
 def approx_distinct_customers_by_month(ds: DataFrame) -> DataFrame:
+    """Estimated distinct buying customers and exact lines per (Year, Month)."""
     c = with_calendar(ds).where(F.col("_date").isNotNull())
     est = distinct_count_estimate(c, ["Year", "Month"], "customer_id", rsd=0.01, exact_below=1000)
     return est.select("Year", "Month", F.col("estimate").alias("customers"), "lines")
 
 
 def approx_quantity_quantiles_by_product(ds: DataFrame) -> DataFrame:
+    """Exact count and approximate median and 90th percentile of quantity per product."""
     q = ds.withColumn("_q", exact_quantity().cast("double"))
     return quantiles(q, ["product_id"], "_q", [0.5, 0.9], ["q50", "q90"])
 
 
 def heavy_hitter_products(ds: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Products holding at least ``min_share`` of all lines, with counts and shares."""
     return frequent_items(ds, "product_id", min_share)
 
 
 def sample_by_month(ds: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible sample of the fact table with the order date's Year and Month."""
     picked = bernoulli_sample(ds, fraction, seed)
     c = with_calendar(picked)
     return c.select("order_id", "customer_id", "product_id", "order_date", "sale_amount", "Year", "Month")

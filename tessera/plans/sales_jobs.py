@@ -108,79 +108,97 @@ def sales_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joined_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of order lines that survive the join to customers."""
     return R.row_count(S.build_sales_dataset(spark, data_dir))
 
 
 def sales_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per customer; saved as sales.sales_per_customer."""
     ds = S.build_sales_dataset(spark, data_dir)
     return publish_managed(R.sales_per_customer(ds), "sales.sales_per_customer")
 
 
 def avg_quantity_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean line quantity per product, ordered by product; saved as sales.average_quantity_per_product."""
     ds = S.build_sales_dataset(spark, data_dir)
     table = publish_managed(R.avg_quantity_per_product(ds), "sales.average_quantity_per_product")
     return table.orderBy(F.col("product_id").asc_nulls_first())
 
 
 def quantity_per_customer_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total quantity each customer bought of each product."""
     return R.quantity_per_customer_product(S.build_sales_dataset(spark, data_dir))
 
 
 def top_products_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's top products by quantity, ties kept; saved as sales.top_selling_pro_percustomer."""
     ds = S.build_sales_dataset(spark, data_dir)
     top = R.top_products_per_customer(R.quantity_per_customer_product(ds))
     return publish_managed(top, "sales.top_selling_pro_percustomer")
 
 
 def product_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of every product per calendar month of each year."""
     return R.product_sales_by_month(S.build_sales_dataset(spark, data_dir))
 
 
 def product_sales_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of every product per calendar quarter of each year."""
     return R.product_sales_by_quarter(S.build_sales_dataset(spark, data_dir))
 
 
 def total_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per calendar month of each year."""
     return R.total_sales_by_month(S.build_sales_dataset(spark, data_dir))
 
 
 def total_sales_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per calendar quarter of each year."""
     return R.total_sales_by_quarter(S.build_sales_dataset(spark, data_dir))
 
 
 def quarterly_sales_above_temperature(spark: SparkSession, data_dir: str, threshold: float = 265) -> DataFrame:
+    """Quarterly sales over lines whose customer's stored temperature exceeds the threshold."""
     return R.quarterly_sales_above_temperature(S.build_sales_dataset(spark, data_dir), threshold)
 
 
 def sales_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and lines per customer city and calendar month."""
     return R.sales_by_city_month(S.build_sales_dataset(spark, data_dir))
 
 
 def sales_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, lines and customers per 10-kelvin band of the stored temperature."""
     return R.sales_by_temperature_band(S.build_sales_dataset(spark, data_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: first and last order date, orders, lines and total sales."""
     return R.customer_lifetime_summary(S.build_sales_dataset(spark, data_dir))
 
 
 def product_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: distinct customers, lines, total quantity and sales."""
     return R.product_customer_reach(S.build_sales_dataset(spark, data_dir))
 
 
 def top_customers_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best customers by sales rounded to cents, ties at the cut kept."""
     return R.top_customers_by_sales(R.sales_per_customer(S.build_sales_dataset(spark, data_dir)))
 
 
 def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the ten best products by sales rounded to cents (dense ranks, ties kept)."""
     return R.monthly_top_products(R.product_sales_by_month(S.build_sales_dataset(spark, data_dir)))
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals with the previous calendar month's total and the growth."""
     return R.month_over_month_growth(R.total_sales_by_month(S.build_sales_dataset(spark, data_dir)))
 
 
 def customer_monthly_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's monthly sales with the running total in calendar order."""
     return R.customer_monthly_running_total(S.build_sales_dataset(spark, data_dir))
 
 

@@ -28,20 +28,24 @@ def with_calendar(ds: DataFrame) -> DataFrame:
 
 
 def row_count(ds: DataFrame) -> DataFrame:
+    """One row: the number of rows of the fact table."""
     return ds.agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def sales_per_customer(ds: DataFrame) -> DataFrame:
+    """``(customer_id, name, Total_sale)``: exact sum of quantity x price per customer."""
     return ds.groupBy("customer_id", "name").agg(_money(F.sum(exact_amount())).alias("Total_sale"))
 
 
 def avg_quantity_per_product(ds: DataFrame) -> DataFrame:
+    """``(product_id, Average_quantity_per_product)``: mean numeric quantity per line."""
     q = exact_quantity()
     avg = F.sum(q).cast("double") / F.count(q)
     return ds.groupBy("product_id").agg(avg.alias("Average_quantity_per_product"))
 
 
 def quantity_per_customer_product(ds: DataFrame) -> DataFrame:
+    """``(customer_id, product_id, Total_quantity)``."""
     return (ds.groupBy("customer_id", "product_id")
             .agg(F.sum(exact_quantity()).cast("double").alias("Total_quantity")))
 
@@ -53,21 +57,25 @@ def top_products_per_customer(per_pair: DataFrame, k: int = 1) -> DataFrame:
 
 
 def product_sales_by_month(ds: DataFrame) -> DataFrame:
+    """``(product_id, Month, Year, Sale_per_month)``; unreadable dates form NULL groups."""
     return (with_calendar(ds).groupBy("product_id", "Month", "Year")
             .agg(_money(F.sum(exact_amount())).alias("Sale_per_month")))
 
 
 def product_sales_by_quarter(ds: DataFrame) -> DataFrame:
+    """``(product_id, Quarter, Year, Sale_per_quarter)``; unreadable dates form NULL groups."""
     return (with_calendar(ds).groupBy("product_id", "Quarter", "Year")
             .agg(_money(F.sum(exact_amount())).alias("Sale_per_quarter")))
 
 
 def total_sales_by_month(ds: DataFrame) -> DataFrame:
+    """``(Month, Year, Total_Sale_per_month)``; months without sales are absent."""
     return (with_calendar(ds).groupBy("Month", "Year")
             .agg(_money(F.sum(exact_amount())).alias("Total_Sale_per_month")))
 
 
 def total_sales_by_quarter(ds: DataFrame) -> DataFrame:
+    """``(Quarter, Year, Total_Sale_per_quarter)``."""
     return (with_calendar(ds).groupBy("Quarter", "Year")
             .agg(_money(F.sum(exact_amount())).alias("Total_Sale_per_quarter")))
 
@@ -80,11 +88,13 @@ def quarterly_sales_above_temperature(ds: DataFrame, threshold: float = 265) ->
 
 
 def sales_by_city_month(ds: DataFrame) -> DataFrame:
+    """``(city, Year, Month, total_sale, lines)``; city text as stored."""
     return (with_calendar(ds).groupBy("city", "Year", "Month")
             .agg(_money(F.sum(exact_amount())).alias("total_sale"), F.count(F.lit(1)).alias("lines")))
 
 
 def sales_by_temperature_band(ds: DataFrame, width: int = 10) -> DataFrame:
+    """``(band_start, total_sale, lines, customers)`` per ``width``-kelvin band."""
     band = (F.floor(F.col("Temperature") / width) * width).cast("int")
     return (ds.groupBy(band.alias("band_start"))
             .agg(_money(F.sum(exact_amount())).alias("total_sale"), F.count(F.lit(1)).alias("lines"),
@@ -92,6 +102,7 @@ def sales_by_temperature_band(ds: DataFrame, width: int = 10) -> DataFrame:
 
 
 def customer_lifetime_summary(ds: DataFrame) -> DataFrame:
+    """``(customer_id, first_order_date, last_order_date, orders, lines, total_sale)``."""
     c = with_calendar(ds)
     return c.groupBy("customer_id").agg(
         F.min("_date").alias("first_order_date"), F.max("_date").alias("last_order_date"),
@@ -100,6 +111,7 @@ def customer_lifetime_summary(ds: DataFrame) -> DataFrame:
 
 
 def product_customer_reach(ds: DataFrame) -> DataFrame:
+    """``(product_id, customers, lines, total_quantity, total_sale)``."""
     return ds.groupBy("product_id").agg(
         F.countDistinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("lines"),
         F.sum(exact_quantity()).cast("double").alias("total_quantity"),

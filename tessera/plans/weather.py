@@ -21,6 +21,7 @@ MEASURES = ["humidity", "Temperature", "Pressure", "Wind_speed"]
 
 
 def has_coordinate(lat: str = "lat", lng: str = "lng"):
+    """True when both coordinate texts are present and non-empty."""
     return (F.col(lat).isNotNull() & (F.col(lat) != "") & F.col(lng).isNotNull() & (F.col(lng) != ""))
 
 

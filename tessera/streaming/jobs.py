@@ -137,6 +137,7 @@ def republish_months(store: KeyedStore, months: DataFrame | None, out: str) -> N
 
 
 def admissions_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The keyed store of current admissions values used by the stream."""
     return KeyedStore(spark, path, key=tuple(A.KEY), order=("fetched_at", "extract_id", "line_no"),
                       batch_col="extract_id")
 
