@@ -135,25 +135,46 @@ def merge_profile_history(history: DataFrame, new_versions: DataFrame) -> DataFr
 HISTORY_COLUMNS = ["id", *PROFILE_COLUMNS, "valid_from", "valid_to", "is_current"]
 
 
+HISTORY_BUCKETS = 256
+
+
+def _id_bucket(col: str = "id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(HISTORY_BUCKETS)).cast("int")
+
+
 def merge_payload_history(spark, payloads: DataFrame, path: str) -> DataFrame:
     """Merges payloads not seen before into the stored versions and republishes the history.
 
     Every user version is kept (``<path>/versions``, one batch per payload),
     so a payload arriving late or out of order still lands in the right
-    place of its ids' histories; ``<path>/history`` is the published table,
-    rebuilt from the versions of all ids.
+    place of its ids' histories. The published history (``<path>/history``)
+    is partitioned by a hash bucket of the id; a merge recomputes and
+    rewrites only the buckets of the ids it touched (dynamic partition
+    overwrite), so the cost follows the batch, not the whole customer base.
     """
-    from tessera.operators.merge import KeyedStore
-    from tessera.operators.tables import write_parquet
+    from tessera.operators.merge import KeyedStore, _exists
 
     store = KeyedStore(spark, f"{path}/versions", key=("id", "fetched_at", "payload_id", "element_no"),
                        order=(), batch_col="payload_id", insert_only=True)
-    versions = user_versions(payloads)
-    store.merge(versions)
-    if not store.has_rows():
+    log = store.committed_batches()
+    fresh = payloads
+    if log is not None:
+        fresh = payloads.join(log.select(F.col("batch_id").alias("_b")),
+                              F.col("payload_id").cast("string") == F.col("_b"), "left_anti")
+    versions = user_versions(fresh)
+    # At most HISTORY_BUCKETS small integers, taken before the merge logs the batches.
+    touched = [r[0] for r in versions.select(_id_bucket().alias("b")).distinct().collect()]
+    merged = store.merge(versions, batches=fresh.select("payload_id"))
+    history_path = f"{path}/history"
+    if store.has_rows() and (merged or not _exists(spark, history_path)):
+        stored = store.versions().select(versions.columns).withColumn("id_bucket", _id_bucket())
+        if _exists(spark, history_path):
+            stored = stored.where(F.col("id_bucket").isin(touched))
+        rebuilt = profile_history(stored.drop("id_bucket")).select(*HISTORY_COLUMNS)
+        (rebuilt.withColumn("id_bucket", _id_bucket()).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(history_path))
+    if not _exists(spark, history_path):
         return spark.createDataFrame([], "id bigint, name string, username string, email string, city string, "
                                          "lat string, lng string, valid_from timestamp, valid_to timestamp, "
                                          "is_current boolean")
-    history = profile_history(store.versions().select(versions.columns)).select(*HISTORY_COLUMNS)
-    write_parquet(history, f"{path}/history")
-    return spark.read.parquet(f"{path}/history")
+    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
