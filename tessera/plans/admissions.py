@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import DECIMAL_NUMBER, parse_iso_date
-from tessera.sources.payloads import csv_body_lines, parse_csv_fields
+from tessera.sources.payloads import csv_body_lines, parse_csv_struct, unpack_csv_struct
 
 FIELDS = ["country", "indicator", "date", "year_week", "value", "source", "url"]
 SCHEMA_DDL = ("country string, indicator string, date date, year_week string, value double, "
@@ -35,8 +35,8 @@ def split_lines(extracts: DataFrame, include_header: bool = False, names: list[s
     lines = body_lines(extracts).where(F.col("line") != "")
     if not include_header:
         lines = lines.where(F.col("line_no") > 1)
-    fields, count = parse_csv_fields("line", names)
-    return lines.select("extract_id", "fetched_at", "line_no", "line", *fields, count.alias("field_count"))
+    parsed = lines.select("extract_id", "fetched_at", "line_no", "line", *parse_csv_struct("line", names))
+    return parsed.select("extract_id", "fetched_at", "line_no", "line", *unpack_csv_struct(names), "field_count")
 
 
 def csv_rows(extracts: DataFrame) -> DataFrame:

@@ -53,6 +53,28 @@ def csv_body_lines(df: DataFrame, body_col: str, keep: list[str],
     )
 
 
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def parse_csv_struct(line: Column | str, names: list[str]) -> list[Column]:
+    """The parsed fields of a CSV line as one struct column ``_fields``, plus ``field_count``.
+
+    Select these first and ``unpack_csv_struct`` in a following select: the
+    line is then parsed once per row, however many fields are read.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    schema = ", ".join(f"`{n}` string" for n in names)
+    unquoted = F.regexp_replace(c, '"(?:[^"]|"")*"', "")
+    return [F.from_csv(c, schema, _CSV_OPTIONS).alias("_fields"),
+            F.size(F.split(unquoted, ",", -1)).cast("int").alias("field_count")]
+
+
+def unpack_csv_struct(names: list[str]) -> list[Column]:
+    """Fields of ``_fields`` by name; an empty field is NULL."""
+    return [F.nullif(F.col(f"_fields.`{n}`"), F.lit("")).alias(n) for n in names]
+
+
 def parse_csv_fields(line: Column | str, names: list[str]) -> tuple[list[Column], Column]:
     """Fields of a CSV line by position, plus the number of fields in the line.
 
@@ -83,8 +105,8 @@ def parse_csv_payloads(df: DataFrame, body_col: str, names: list[str], keep: lis
     lines = csv_body_lines(df, body_col, keep).where(F.col("line") != "")
     if header:
         lines = lines.where(F.col("line_no") > 1)
-    fields, count = parse_csv_fields("line", names)
-    return lines.select(*keep, "line_no", *fields, count.alias("field_count"))
+    parsed = lines.select(*keep, "line_no", *parse_csv_struct("line", names))
+    return parsed.select(*keep, "line_no", *unpack_csv_struct(names), "field_count")
 
 
 def parse_json_payloads(df: DataFrame, body_col: str, element_schema: str, keep: list[str] | None = None) -> DataFrame:
