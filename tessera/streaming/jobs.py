@@ -53,7 +53,11 @@ def ingest_order_lines(spark: SparkSession, source: str, sink: str, checkpoint:
     line may arrive (the stream is read in landing order).
     """
     stream = landed_stream(spark, source, RAW_SCHEMA, files_per_trigger)
-    deduped = stream.withWatermark("landed_at", late_tolerance).dropDuplicates(S.RAW_COLUMNS)
+    # The de-duplication state keeps a 256-bit digest of the line (its JSON form tells NULL
+    # from empty text) instead of the eight text columns.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in S.RAW_COLUMNS])), 256)
+    keyed = stream.withColumn("_line", digest).withWatermark("landed_at", late_tolerance)
+    deduped = keyed.dropDuplicates(["_line", "landed_at"])
     typed = S.type_order_lines(deduped, keep_landing=True)
     query = (typed.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).outputMode("append")
