@@ -8,7 +8,7 @@ batches:
 * ``<path>/_batches`` - one row per committed batch id.
 
 The current table is the latest version of each key, computed with one
-``max_by`` aggregation. A merge only appends versions newer than the
+``max`` aggregation. A merge only appends versions newer than the
 current one for their key (or, in insert-only mode, rows of unseen keys),
 then logs its batch ids. That makes every step idempotent: after a stop at
 any point, rerunning the merge appends only what is still missing, and a
@@ -78,9 +78,15 @@ class KeyedStore:
         return F.struct(*[df[c] for c in self.order], *[df[c] for c in rest])
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        """One row per key: the greatest version in ``_rank`` order.
+
+        The maximum of a struct that holds the order columns first and every
+        other column after them is the latest row itself, so one ``max``
+        (cheaper than ``max_by`` with a separate value) picks it.
+        """
         cols = [c for c in rows.columns if c not in self.key]
-        picked = rows.groupBy(*self.key).agg(F.max_by(F.struct(*cols), self._rank(rows)).alias("_v"))
-        return picked.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in cols])
+        picked = rows.groupBy(*self.key).agg(F.max(self._rank(rows)).alias("_v"))
+        return picked.select(*self.key, *[F.col(f"_v.`{c}`").alias(c) for c in cols])
 
     def current(self) -> DataFrame:
         """The latest stored version of every key.
@@ -101,6 +107,8 @@ class KeyedStore:
         log when some of them contribute no rows, for example a landed file
         whose lines were all set aside.
         """
+        from pyspark import StorageLevel
+
         source = batches if batches is not None else rows.select(self.batch_col)
         batch_ids = source.select(F.col(source.columns[0]).cast("string").alias("batch_id")).distinct()
         log = self.committed_batches()
@@ -108,6 +116,17 @@ class KeyedStore:
             batch_ids = batch_ids.join(log.select("batch_id"), "batch_id", "left_anti")
             rows = rows.join(batch_ids.withColumnRenamed("batch_id", "_b"),
                              F.col(self.batch_col).cast("string") == F.col("_b"), "left_semi")
+        # The pending batch ids and rows are read several times below (checks, comparison,
+        # writes); keep them instead of re-reading and re-typing the input each time.
+        batch_ids = batch_ids.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge_pending(rows, batch_ids)
+        finally:
+            rows.unpersist()
+            batch_ids.unpersist()
+
+    def _merge_pending(self, rows: DataFrame, batch_ids: DataFrame) -> bool:
         if batch_ids.isEmpty():
             return False
         if not rows.isEmpty():

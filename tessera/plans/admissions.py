@@ -100,14 +100,15 @@ def canonical_countries(lines: DataFrame, countries: DataFrame) -> DataFrame:
 def current_values(extracts: DataFrame, countries: DataFrame) -> DataFrame:
     """One current value per (country, indicator, date, source): the latest revision.
 
-    Latest is by the extract's fetched_at, then extract id, then line number.
-    ``max_by`` keeps one row per key and combines partially before the
-    shuffle, so a key repeated in many extracts sends little data.
+    Latest is by the extract's fetched_at, then extract id, then line number
+    (unique per line), so the maximum of a struct led by those columns is the
+    latest line; the aggregation combines partially before the shuffle, so a
+    key repeated in many extracts sends little data.
     """
     t = typed_lines(extracts).where(F.col("date").isNotNull())
     t = canonical_countries(t, countries)
-    order = F.struct("fetched_at", "extract_id", "line_no")
-    latest = t.groupBy(*KEY).agg(F.max_by(F.struct("year_week", "value", "url", "fetched_at"), order).alias("v"))
+    newest = F.max(F.struct("fetched_at", "extract_id", "line_no", "year_week", "value", "url"))
+    latest = t.groupBy(*KEY).agg(newest.alias("v"))
     return latest.select(*KEY, "v.year_week", "v.value", "v.url", "v.fetched_at")
 
 

@@ -69,13 +69,14 @@ def customer_dimension(payloads: DataFrame) -> DataFrame:
     """The latest version of every user id: seven flat columns.
 
     Latest means the payload fetched last, ties to the higher payload id,
-    then the later element within the payload. One aggregation with
-    ``max_by`` keeps only one row per id and combines partially before the
-    shuffle, so an id repeated in many payloads costs no extra shuffle data.
+    then the later element within the payload. One aggregation (the maximum
+    of a struct led by that order) keeps only one row per id and combines
+    partially before the shuffle, so an id repeated in many payloads costs no
+    extra shuffle data.
     """
     versions = user_versions(payloads)
-    order = F.struct("fetched_at", "payload_id", "element_no")
-    latest = versions.groupBy("id").agg(F.max_by(F.struct(*PROFILE_COLUMNS), order).alias("v"))
+    newest = F.max(F.struct("fetched_at", "payload_id", "element_no", *PROFILE_COLUMNS))
+    latest = versions.groupBy("id").agg(newest.alias("v"))
     return latest.select("id", *[F.col(f"v.{c}").alias(c) for c in PROFILE_COLUMNS])
 
 

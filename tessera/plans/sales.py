@@ -161,15 +161,21 @@ def merge_landed_batches(spark: SparkSession, raw: DataFrame, path: str) -> Data
     """
     from tessera.operators.merge import KeyedStore
 
+    from pyspark import StorageLevel
+
     store = KeyedStore(spark, f"{path}/table", key=UPSERT_KEY, order=UPSERT_ORDER, batch_col="source_file")
     rows = upsert_rows(raw)
     log = store.committed_batches()
     if log is not None:
         rows = rows.join(log.select(F.col("batch_id").alias("source_file")), "source_file", "left_anti")
-    bad = rows.where(F.col("product_id").isNull())
-    if not bad.isEmpty():
-        bad.drop("price_text").write.mode("append").parquet(f"{path}/quarantine")
-    store.merge(rows.where(F.col("product_id").isNotNull()), batches=rows.select("source_file"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = rows.where(F.col("product_id").isNull())
+        if not bad.isEmpty():
+            bad.drop("price_text").write.mode("append").parquet(f"{path}/quarantine")
+        store.merge(rows.where(F.col("product_id").isNotNull()), batches=rows.select("source_file"))
+    finally:
+        rows.unpersist()
     if not store.has_rows():
         return spark.createDataFrame([], "order_id string, product_id int, customer_id int, quantity string, "
                                          "price decimal(13,4), order_date string, source_file string, "

@@ -62,10 +62,9 @@ def weather_observations(responses: DataFrame) -> DataFrame:
         F.col("m.main.humidity").alias("humidity"),
         F.col("m.wind.speed").alias("Wind_speed"),
     )
-    cols = ["Pressure", "Temperature", "humidity", "Wind_speed", "requested_at"]
-    latest = m.groupBy("lat", "lng").agg(
-        F.max_by(F.struct(*cols), F.struct("requested_at", "request_id")).alias("o"))
-    return latest.select("lat", "lng", *[F.col(f"o.{c}").alias(c) for c in cols[:-1]],
+    cols = ["Pressure", "Temperature", "humidity", "Wind_speed"]
+    latest = m.groupBy("lat", "lng").agg(F.max(F.struct("requested_at", "request_id", *cols)).alias("o"))
+    return latest.select("lat", "lng", *[F.col(f"o.{c}").alias(c) for c in cols],
                          F.col("o.requested_at").alias("observed_at"))
 
 
