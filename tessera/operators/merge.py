@@ -116,14 +116,13 @@ class KeyedStore:
             batch_ids = batch_ids.join(log.select("batch_id"), "batch_id", "left_anti")
             rows = rows.join(batch_ids.withColumnRenamed("batch_id", "_b"),
                              F.col(self.batch_col).cast("string") == F.col("_b"), "left_semi")
-        # The pending batch ids and rows are read several times below (checks, comparison,
-        # writes); keep them instead of re-reading and re-typing the input each time.
+        # The pending batch ids are fixed once, before the log grows: the log write
+        # at the end must record exactly the batches this merge took. (The rows
+        # themselves are cheaper to re-read than to keep.)
         batch_ids = batch_ids.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self._merge_pending(rows, batch_ids)
         finally:
-            rows.unpersist()
             batch_ids.unpersist()
 
     def _merge_pending(self, rows: DataFrame, batch_ids: DataFrame) -> bool:
