@@ -26,7 +26,7 @@ CUSTOMERS = r"""
 user_arrays AS (
   SELECT payload_id, fetched_at, json_extract(body, '$[*]') AS arr
   FROM user_payloads
-  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+  WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END),
 user_elements AS (
   SELECT payload_id, fetched_at, unnest(arr) AS el, generate_subscripts(arr, 1) - 1 AS element_no
   FROM user_arrays),
@@ -51,7 +51,7 @@ customers AS (
 OBSERVATIONS = r"""
 weather_ok AS (
   SELECT * FROM weather_payloads
-  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+  WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END),
 observations AS (
   SELECT lat, lng,
          json_extract_string(body, '$.main.pressure') AS Pressure,
@@ -193,7 +193,7 @@ FROM typed WHERE customer_id IS NULL OR customer_id NOT IN (SELECT id FROM custo
 
 USER_PAYLOAD_ELEMENTS_SQL = r"""WITH user_arrays AS (
   SELECT payload_id, fetched_at, json_extract(body, '$[*]') AS arr
-  FROM user_payloads WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+  FROM user_payloads WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END),
 els AS (SELECT payload_id, fetched_at, unnest(arr) AS el, generate_subscripts(arr, 1) - 1 AS element_no
         FROM user_arrays)
 SELECT payload_id, fetched_at, CAST(element_no AS INTEGER) AS element_no,
@@ -212,7 +212,7 @@ WEATHER_PAYLOAD_FIELDS_SQL = r"""SELECT request_id, lat, lng, requested_at,
   TRY_CAST(json_extract_string(body, '$.main.temp') AS DOUBLE) AS temp,
   TRY_CAST(json_extract_string(body, '$.main.humidity') AS DOUBLE) AS humidity,
   TRY_CAST(json_extract_string(body, '$.wind.speed') AS DOUBLE) AS wind_speed
-FROM weather_payloads WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'"""
+FROM weather_payloads WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END"""
 
 CUSTOMERS_WITHOUT_WEATHER_SQL = "WITH" + ",".join([CUSTOMERS, OBSERVATIONS, ENRICHED]) + r"""
 SELECT e.id, e.lat, e.lng,
@@ -325,3 +325,32 @@ SELECT customer_id, max(odate) AS last_order_date, CAST(any_value(ref) - max(oda
   count(DISTINCT CASE WHEN ref - odate < 90 THEN order_id END) AS orders_recent,
   CAST(sum(CASE WHEN ref - odate < 90 THEN amount END) AS DOUBLE) AS sales_recent
 FROM c, r GROUP BY customer_id"""
+
+APPROX_HEAVY_HITTER_PRODUCTS_SQL = WITH_ALL + """, n AS (SELECT count(*) AS total FROM ds)
+SELECT product_id, count(*) AS est_lines, count(*) / any_value(total) AS share
+FROM ds, n GROUP BY product_id HAVING count(*) >= 0.01 * any_value(total)"""
+
+CUSTOMER_WEATHER_REFRESH_SCHEDULE_SQL = "WITH" + ",".join([CUSTOMERS, OBSERVATIONS]) + """
+, coords AS (SELECT lat, lng, count(*) AS customers FROM customers
+             WHERE lat IS NOT NULL AND lat <> '' AND lng IS NOT NULL AND lng <> '' GROUP BY lat, lng),
+cutoff AS (SELECT max(requested_at) AS t FROM weather_payloads),
+j AS (SELECT c.lat, c.lng, c.customers, o.observed_at,
+        CASE WHEN o.observed_at IS NULL THEN 'missing'
+             WHEN o.observed_at < (SELECT t FROM cutoff) - INTERVAL 720 HOURS THEN 'stale' END AS reason
+      FROM coords c LEFT JOIN observations o ON c.lat = o.lat AND c.lng = o.lng)
+SELECT lat, lng, reason, observed_at, customers FROM j WHERE reason IS NOT NULL"""
+
+WEATHER_LOOKUP_RETRY_SQL = "WITH" + CUSTOMERS + """
+, coords AS (SELECT DISTINCT lat, lng FROM customers
+             WHERE lat IS NOT NULL AND lat <> '' AND lng IS NOT NULL AND lng <> ''),
+att AS (SELECT lat, lng, http_status, requested_at,
+          row_number() OVER (PARTITION BY lat, lng ORDER BY requested_at, request_id) AS attempt,
+          coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+        FROM weather_payloads),
+per AS (SELECT lat, lng, min(attempt) FILTER (WHERE ok AND attempt <= 3) AS resolved,
+          least(count(*), 3) AS available FROM att GROUP BY lat, lng),
+tried AS (SELECT c.lat, c.lng, p.resolved, coalesce(p.resolved, p.available, 0) AS attempts
+          FROM coords c LEFT JOIN per p ON c.lat = p.lat AND c.lng = p.lng)
+SELECT t.lat, t.lng, t.attempts, CAST(t.resolved AS INTEGER) AS resolved_round, a.http_status, a.requested_at,
+  t.resolved IS NOT NULL AS usable
+FROM tried t LEFT JOIN att a ON t.lat = a.lat AND t.lng = a.lng AND a.attempt = t.attempts"""

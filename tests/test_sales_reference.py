@@ -43,8 +43,11 @@ CASES = [
     ("order_calendar_parts", Q.ORDER_CALENDAR_PARTS_SQL, False),
     ("late_order_lines", Q.LATE_ORDER_LINES_SQL, False),
     ("customer_order_recency", Q.CUSTOMER_ORDER_RECENCY_SQL, False),
+    ("approx_heavy_hitter_products", Q.APPROX_HEAVY_HITTER_PRODUCTS_SQL, False),
+    ("customer_weather_refresh_schedule", Q.CUSTOMER_WEATHER_REFRESH_SCHEDULE_SQL, False),
+    ("weather_lookup_retry", Q.WEATHER_LOOKUP_RETRY_SQL, False),
 ]
-RAW_CASES = CASES[-6:-1]
+RAW_CASES = CASES[-9:-4]
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
@@ -53,7 +56,10 @@ def test_matches_reference_sql(spark, sf001, name, sql, ordered):
     compare_with_sql(df, sf001, sql, ordered=ordered)
 
 
-@pytest.mark.parametrize("name,sql,ordered", CASES[:12], ids=[c[0] for c in CASES[:12]])
+ODD_CASES = CASES[:12] + CASES[-3:]
+
+
+@pytest.mark.parametrize("name,sql,ordered", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql, ordered):
     df = getattr(J, name)(spark, odd_dir)
     compare_with_sql(df, odd_dir, sql, ordered=ordered)
