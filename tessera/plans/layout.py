@@ -45,20 +45,20 @@ class Lake:
         return "/".join([self.root, *parts])
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Points ``DataFrame.checkpoint()`` at the shared folder the cluster names.
 
-    Jobs that cut lineage with ``DataFrame.checkpoint()`` need it set; it is
-    read from the session and never invented here.
+    The folder is read from the session setting ``spark.checkpoint.dir``.
+    Only when the session names none is ``fallback`` used (a folder on the
+    same shared storage as the lake); the SparkContext keeps whichever
+    folder it already has.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; the deployment must name a shared folder")
-    return value
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Points the SparkContext at ``spark.checkpoint.dir`` before ``checkpoint()`` is used."""
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set and no shared fallback folder was given")
+    sc.setCheckpointDir(folder)
+    return folder

@@ -170,32 +170,31 @@ def retry_lookups(spark, pending: DataFrame, fetch_round, max_rounds: int, work_
     """Looks coordinates up in rounds until each has a usable response or the rounds run out.
 
     Each round calls ``fetch_round(pending, round_no)`` for the coordinates
-    still pending, lands its responses under ``work_path/responses`` and
-    writes the new pending set under ``work_path/pending/<round>`` (cutting
-    the lineage, so a long schedule never grows one huge plan). The loop on
-    the driver runs at most ``max_rounds`` times; every round is a Spark job
-    over the whole pending set.
+    still pending and lands its responses under ``work_path/responses``. The
+    pending set of the next round is cut from its lineage with
+    ``DataFrame.checkpoint()`` (in the cluster's ``spark.checkpoint.dir``),
+    so a long schedule never grows one huge plan. The loop on the driver
+    runs at most ``max_rounds`` times; every round is a Spark job over the
+    whole pending set.
 
     Output, one row per starting coordinate: ``lat``, ``lng``, ``attempts``
     (responses received), ``resolved_round`` (round of the first usable
     response, NULL if none), ``http_status`` and ``requested_at`` of the last
     response, and ``usable``.
     """
-    start_path = f"{work_path}/pending/0"
-    pending.select("lat", "lng").distinct().write.mode("overwrite").parquet(start_path)
-    current = spark.read.parquet(start_path)
+    from tessera.plans.layout import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark, fallback=f"{work_path}/_checkpoints")
+    start = pending.select("lat", "lng").distinct().checkpoint(eager=True)
+    current = start
     responses_path = f"{work_path}/responses"
-    first = True
     for round_no in range(1, max_rounds + 1):
         answered = fetch_round(current, round_no).select(
             "lat", "lng", "http_status", "body", "requested_at", F.lit(round_no).alias("round"))
-        answered.write.mode("overwrite" if first else "append").parquet(responses_path)
-        first = False
+        answered.write.mode("overwrite" if round_no == 1 else "append").parquet(responses_path)
         landed = spark.read.parquet(responses_path).where(F.col("round") == round_no)
         ok = usable_responses(landed).select("lat", "lng")
-        next_path = f"{work_path}/pending/{round_no}"
-        current.join(ok, ["lat", "lng"], "left_anti").write.mode("overwrite").parquet(next_path)
-        current = spark.read.parquet(next_path)
+        current = current.join(ok, ["lat", "lng"], "left_anti").checkpoint(eager=True)
         if current.isEmpty():
             break
     landed = spark.read.parquet(responses_path)
@@ -205,8 +204,7 @@ def retry_lookups(spark, pending: DataFrame, fetch_round, max_rounds: int, work_
         F.count(F.lit(1)).alias("attempts"),
         F.min(F.when(F.col("_ok"), F.col("round"))).alias("resolved_round"),
         F.max_by(F.struct("http_status", "requested_at"), F.col("round")).alias("_last"))
-    everyone = spark.read.parquet(start_path)
-    out = everyone.join(summary, ["lat", "lng"], "left")
+    out = start.join(summary, ["lat", "lng"], "left")
     return out.select("lat", "lng", F.coalesce("attempts", F.lit(0)).alias("attempts"), "resolved_round",
                       F.col("_last.http_status").alias("http_status"),
                       F.col("_last.requested_at").alias("requested_at"),
