@@ -222,3 +222,38 @@ def feed_latency(extracts: DataFrame) -> DataFrame:
     return delay.groupBy("source", "indicator").agg(
         F.count(F.lit(1)).alias("values"), F.avg("_days").alias("mean_days"),
         F.percentile_approx("_days", 0.5, 10_000).alias("p50_days"), F.max("_days").alias("max_days"))
+
+
+INFERRED_TYPES = ["int", "bigint", "double", "date"]
+
+
+def _readable_as(c, type_name: str):
+    if type_name == "double":
+        return c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    if type_name == "date":
+        return c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & c.try_cast("date").isNotNull()
+    return c.try_cast(type_name).isNotNull()
+
+
+def infer_types(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Casts text columns to the narrowest type that reads all their values, as CSV inference would.
+
+    Candidates are int, bigint, double and date; a column with any other
+    non-empty value stays text, and a column with no value at all too. The
+    inference is one distributed aggregation: per value a bit mask of the
+    types that read it, combined with a bitwise AND per column; only the
+    resulting one-row verdict reaches the driver.
+    """
+    masks = []
+    for name in fields:
+        c = F.col(name)
+        bits = sum(F.when(_readable_as(c, t), F.lit(1 << i)).otherwise(F.lit(0))
+                   for i, t in enumerate(INFERRED_TYPES))
+        masks.append(F.bit_and(F.when(c.isNotNull(), bits)).alias(name))
+    verdict = rows.agg(*masks).first()
+    types = {}
+    for name in fields:
+        mask = verdict[name]
+        types[name] = next((t for i, t in enumerate(INFERRED_TYPES) if mask is not None and mask & (1 << i)),
+                           "string")
+    return rows.withColumns({n: F.col(n).try_cast(types[n]) for n in fields if types[n] != "string"})

@@ -56,35 +56,10 @@ def hospital_admissions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admissions_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data lines with column types inferred from the values, as CSV inference would.
-
-    Each column takes the narrowest type that reads every non-empty value:
-    int, bigint, double, date, else string. Inference runs as one distributed
-    aggregation over the parsed lines.
-    """
+    """Data lines with column types inferred from the values instead of a declared schema."""
     extracts, _ = _inputs(spark, data_dir)
     rows = A.csv_rows(extracts)
-    checks = {
-        "int": lambda c: c.try_cast("int").isNotNull(),
-        "bigint": lambda c: c.try_cast("bigint").isNotNull(),
-        "double": lambda c: c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-        "date": lambda c: c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & c.try_cast("date").isNotNull(),
-    }
-    aggs = []
-    for name in A.FIELDS:
-        c = F.col(name)
-        for t, ok in checks.items():
-            aggs.append(F.bool_and(F.when(c.isNotNull(), ok(c))).alias(f"{name}:{t}"))
-    verdict = rows.agg(*aggs).first()
-    types = {}
-    for name in A.FIELDS:
-        chosen = "string"
-        for t in checks:
-            if verdict[f"{name}:{t}"]:
-                chosen = t
-                break
-        types[name] = chosen
-    return rows.select("extract_id", "line_no", *[F.col(n).try_cast(types[n]).alias(n) for n in A.FIELDS])
+    return A.infer_types(rows, A.FIELDS).select("extract_id", "line_no", *A.FIELDS)
 
 
 def admissions_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

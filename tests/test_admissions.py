@@ -215,3 +215,18 @@ def test_feed_latency(spark, sf001, lines):
         below = sum(1 for x in days if x < r.p50_days)
         upto = sum(1 for x in days if x <= r.p50_days)
         assert below - 1 - 0.01 * len(days) <= 0.5 * len(days) <= upto + 1 + 0.01 * len(days)
+
+
+def test_inferred_types(spark):
+    from tessera.plans.admissions import infer_types
+
+    # Made-up text rows: clean numbers and dates, one dirty date column, one empty column.
+    rows = spark.createDataFrame([("1", "2022-01-03", "2.5", "14/03/2022", None, "10000000000"),
+                                  ("2", "2022-01-04", "3", "2022-01-04", None, "5")],
+                                 "a string, b string, c string, d string, e string, f string")
+    typed = infer_types(rows, ["a", "b", "c", "d", "e", "f"])
+    assert dict(typed.dtypes) == {"a": "int", "b": "date", "c": "double", "d": "string", "e": "string",
+                                  "f": "bigint"}
+    assert typed.first().c == 2.5
+    got = dict(J.admissions_inferred_schema(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01").dtypes)
+    assert got["extract_id"] == "bigint" and got["line_no"] == "int"
