@@ -230,3 +230,19 @@ def test_inferred_types(spark):
     assert typed.first().c == 2.5
     got = dict(J.admissions_inferred_schema(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01").dtypes)
     assert got["extract_id"] == "bigint" and got["line_no"] == "int"
+
+
+def test_occupancy_forecast_continues_each_series(spark, sf001):
+    daily = J.admissions_daily_occupancy_by_country(spark, sf001)
+    last = {(r.country, r.indicator): r.d for r in
+            daily.where("total is not null").groupBy("country", "indicator").agg({"date": "max"})
+            .withColumnRenamed("max(date)", "d").collect()}
+    rows = J.admissions_forecast(spark, sf001).collect()
+    per = defaultdict(list)
+    for r in rows:
+        per[(r.country, r.indicator)].append(r)
+    assert set(per) == set(last)
+    for key, fc in per.items():
+        days = sorted(r.date for r in fc)
+        assert days == [last[key] + dt.timedelta(days=i) for i in range(1, 15)]
+        assert all(r.forecast >= 0 for r in fc if r.method == "linear")

@@ -125,3 +125,10 @@ def test_retry_schedule_replays_attempts_in_order(spark, sf001):
         assert r.resolved_round == resolved
         assert r.attempts == (resolved if resolved else len(tries))
         assert r.usable == (resolved is not None)
+
+
+def test_whole_run_publishes_every_report(spark, sf001):
+    counts = {r.table: r.rows for r in J.sales_analytics_run(spark, sf001).collect()}
+    assert counts["sales.dataset"] == J.joined_row_count(spark, sf001).first().row_count
+    assert counts["sales.sales_per_customer"] == spark.table("sales.sales_per_customer").count() > 0
+    assert counts["sales.top_selling_pro_percustomer"] > 0 and len(counts) == 14
