@@ -162,3 +162,19 @@ def merge_slices(store: KeyedStore, slices: DataFrame) -> DataFrame:
     """Merges newly loaded slices (batched by UTC load day) and returns the current table."""
     store.merge(slices.withColumn("load_day", utc_date("loaded_at")))
     return store.current().select(*COLUMNS)
+
+
+def site_daily_utilization(slices: DataFrame) -> DataFrame:
+    """Per site and event day: recorded hours, running hours, their ratio and the machines seen.
+
+    The site rollup of the machine utilisation: distinct slices with a day
+    and a duration, state normalised; ``utilization`` is NULL when no hours
+    were recorded.
+    """
+    known = slices.where(F.col("eventDate").isNotNull() & F.col("duration_hours").isNotNull())
+    s = distinct_slices(known, by=["site", "eventDate"])
+    running = F.when(F.col("state") == "RUNNING", F.col("duration_hours")).otherwise(F.lit(0.0))
+    g = s.groupBy("site", "eventDate").agg(
+        F.sum("duration_hours").alias("total_hours"), F.sum(running).alias("running_hours"),
+        F.countDistinct("equipment_id").alias("machines"))
+    return g.withColumn("utilization", F.when(F.col("total_hours") != 0, F.col("running_hours") / F.col("total_hours")))

@@ -70,3 +70,8 @@ def equipment_slice_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         # The snapshot's folder survives from a session whose catalog did not persist: attach it again.
         spark.catalog.createTable(table, path=default_table_location(spark, table), source="parquet")
         return spark.table(table)
+
+
+def equipment_site_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running share of recorded hours per site and day, with the machines seen."""
+    return E.site_daily_utilization(_slices(spark, data_dir))

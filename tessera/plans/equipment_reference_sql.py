@@ -45,3 +45,12 @@ WHERE eventDate BETWEEN DATE '2021-10-01' AND DATE '2023-12-31'"""
 
 EQUIPMENT_SLICE_MERGE_SQL = """SELECT DISTINCT ON (slice_id) slice_id, equipment_id, eventDate, slice_start,
   slice_end, state, duration_hours, site, loaded_at FROM equipment_slices"""
+
+EQUIPMENT_SITE_DAILY_UTILIZATION_SQL = """WITH s AS (
+  SELECT slice_id, any_value(site) AS site, any_value(eventDate) AS eventDate, any_value(equipment_id) AS equipment_id,
+    upper(trim(any_value(state))) AS state, any_value(duration_hours) AS duration_hours
+  FROM equipment_slices WHERE eventDate IS NOT NULL AND duration_hours IS NOT NULL GROUP BY slice_id),
+g AS (SELECT site, eventDate, sum(duration_hours) AS total_hours,
+        sum(CASE WHEN state = 'RUNNING' THEN duration_hours ELSE 0 END) AS running_hours,
+        count(DISTINCT equipment_id) AS machines FROM s GROUP BY site, eventDate)
+SELECT *, CASE WHEN total_hours <> 0 THEN running_hours / total_hours END AS utilization FROM g"""
