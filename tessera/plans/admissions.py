@@ -228,11 +228,12 @@ INFERRED_TYPES = ["int", "bigint", "double", "date"]
 
 
 def _readable_as(c, type_name: str):
+    # A pattern check first: a failed cast is far slower than a failed match.
     if type_name == "double":
         return c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     if type_name == "date":
         return c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & c.try_cast("date").isNotNull()
-    return c.try_cast(type_name).isNotNull()
+    return c.rlike(r"^[+-]?[0-9]+$") & c.try_cast(type_name).isNotNull()
 
 
 def infer_types(rows: DataFrame, fields: list[str]) -> DataFrame:
