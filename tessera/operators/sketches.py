@@ -64,15 +64,18 @@ def _uniform(cols: list[Column], seed: int) -> Column:
 
 def _binomial_draws(seed: int, p: float):
     @F.pandas_udf("long")
-    def draw(copies: pd.Series, key: pd.Series) -> pd.Series:
+    def draw(copies: pd.Series, key: pd.Series, chunk: pd.Series) -> pd.Series:
         out = np.empty(len(copies), dtype=np.int64)
-        for i, (n, k) in enumerate(zip(copies.to_numpy(), key.to_numpy())):
-            rng = np.random.default_rng([seed, int(k) & 0xFFFFFFFFFFFF])
+        for i, (n, k, c) in enumerate(zip(copies.to_numpy(), key.to_numpy(), chunk.to_numpy())):
+            rng = np.random.default_rng([seed, int(k) & 0xFFFFFFFFFFFF, int(c)])
             out[i] = rng.binomial(int(n), p)
         return pd.Series(out)
     return draw
 
 
+COPIES_PER_CHUNK = 100_000
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keeps each row independently with probability ``fraction``; same seed, same rows.
 
@@ -80,14 +83,22 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     partitioning or file order, so a rebuilt table samples the same rows.
     Identical rows are drawn independently: they are counted per distinct
     content, and the number of copies kept is a binomial draw seeded by the
-    content (a Python draw runs only for contents that repeat).
+    content (a Python draw runs only for contents that repeat). A content
+    repeated very often is split into chunks of at most ``COPIES_PER_CHUNK``
+    copies, each drawn on its own and spread over tasks, so no single row
+    expands into an unbounded number of output rows.
     """
     cols = [F.col(c) for c in df.columns]
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     u = _uniform(cols, seed)
     single = grouped.where(F.col("_copies") == 1).where(u < F.lit(fraction)).drop("_copies")
     repeated = grouped.where(F.col("_copies") > 1).withColumn("_key", F.xxhash64(F.lit(seed), *cols))
-    kept = repeated.withColumn("_kept", _binomial_draws(seed, fraction)(F.col("_copies"), F.col("_key")))
+    last_chunk = F.floor((F.col("_copies") - 1) / COPIES_PER_CHUNK).cast("int")
+    chunked = (repeated.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
+               .withColumn("_n", F.least(F.col("_copies") - F.col("_chunk") * COPIES_PER_CHUNK,
+                                         F.lit(COPIES_PER_CHUNK)))
+               .repartition("_key", "_chunk"))
+    kept = chunked.withColumn("_kept", _binomial_draws(seed, fraction)(F.col("_n"), F.col("_key"), F.col("_chunk")))
     copies = (kept.where(F.col("_kept") > 0)
               .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_kept").cast("int"))))
               .select(*df.columns))

@@ -132,3 +132,15 @@ def test_whole_run_publishes_every_report(spark, sf001):
     assert counts["sales.dataset"] == J.joined_row_count(spark, sf001).first().row_count
     assert counts["sales.sales_per_customer"] == spark.table("sales.sales_per_customer").count() > 0
     assert counts["sales.top_selling_pro_percustomer"] > 0 and len(counts) == 14
+
+
+def test_very_large_groups_of_copies_are_drawn_in_chunks(spark):
+    from tessera.operators.sketches import COPIES_PER_CHUNK, bernoulli_sample
+
+    # Made-up rows: one line repeated more than twice the chunk size.
+    n = 2 * COPIES_PER_CHUNK + 50_000
+    rep = spark.range(n).selectExpr("'same' AS k")
+    kept = bernoulli_sample(rep, 0.01, 11)
+    count = kept.count()
+    assert abs(count - 0.01 * n) < 6 * (0.01 * n) ** 0.5
+    assert bernoulli_sample(rep, 0.01, 11).count() == count
