@@ -10,24 +10,24 @@ from pyspark.sql import SparkSession
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the paths and of the length and modification time of every file under them.
 
-    Listing goes through the Hadoop file system of each path, so it works
-    for local folders and for cluster storage alike; only metadata is read.
+    The file listing is read with the ``binaryFile`` source, selecting only
+    its metadata columns (no file content is read), and folded in Spark into
+    one row: the file count, the latest modification time and an
+    order-independent XOR of per-file hashes.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
     parts = []
     for p in sorted(paths):
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            parts.append(f"{p}:missing")
-            continue
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        parts.append(p + "|" + "|".join(sorted(entries)))
+        try:
+            files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+                     .select("path", "length", "modificationTime"))
+            row = files.agg(F.count(F.lit(1)).alias("n"), F.max("modificationTime").alias("latest"),
+                            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x")).first()
+            parts.append(f"{p}|{row['n']}|{row['latest']}|{row['x']}")
+        except AnalysisException:
+            parts.append(f"{p}|missing")
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
 
 

@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when ``path`` holds a readable Parquet table (reading resolves its files and schema)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
