@@ -18,16 +18,23 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     from pyspark.errors import AnalysisException
     from pyspark.sql import functions as F
 
-    parts = []
-    for p in sorted(paths):
-        try:
-            files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
-                     .select("path", "length", "modificationTime"))
-            row = files.agg(F.count(F.lit(1)).alias("n"), F.max("modificationTime").alias("latest"),
-                            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x")).first()
-            parts.append(f"{p}|{row['n']}|{row['latest']}|{row['x']}")
-        except AnalysisException:
-            parts.append(f"{p}|missing")
+    def summary(targets: list[str]) -> str:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(targets)
+                 .select("path", "length", "modificationTime"))
+        row = files.agg(F.count(F.lit(1)).alias("n"), F.max("modificationTime").alias("latest"),
+                        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x")).first()
+        return f"{row['n']}|{row['latest']}|{row['x']}"
+
+    ordered = sorted(paths)
+    try:
+        parts = ["|".join(ordered), summary(ordered)]
+    except AnalysisException:
+        parts = []
+        for p in ordered:
+            try:
+                parts.append(f"{p}|{summary([p])}")
+            except AnalysisException:
+                parts.append(f"{p}|missing")
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
 
 
