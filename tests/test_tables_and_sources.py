@@ -78,3 +78,27 @@ def test_tsv_header_names_are_verbatim(spark):
 
     cells = population_cells(df, key_col="indic_de,geo\\time").collect()
     assert cells[0].country_code == "AT" and float(cells[0].percentage_2019) == 15.6
+
+
+def test_lake_keeps_inputs_apart_and_follows_the_setting(spark):
+    from tessera.plans.layout import LAKE_SETTING, Lake
+
+    a = Lake.for_source(spark, "/data/a")
+    b = Lake.for_source(spark, "/data/b/")
+    assert a.root != b.root and Lake.for_source(spark, "/data/b").root == b.root
+    assert a.root.startswith(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"))
+    spark.conf.set(LAKE_SETTING, "/shared/lake")
+    try:
+        assert Lake.for_source(spark, "/data/a").root.startswith("/shared/lake/")
+    finally:
+        spark.conf.unset(LAKE_SETTING)
+
+
+def test_spread_leaves_wide_inputs_alone(spark):
+    from tessera.sources.files import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(slots)
+    assert spread(narrow).rdd.getNumPartitions() == slots
+    assert spread(wide) is wide
