@@ -126,3 +126,19 @@ def test_overlaps_touching_spans_do_not_count(spark):
                                "loaded_at timestamp")
     got = {r.equipment_id: (r.overlapping_pairs, round(r.overlap_hours, 6)) for r in E.slice_overlaps(df).collect()}
     assert got == {1: (2, 1.5), 2: (1, 1.0)}
+
+
+def test_email_conflicts_ignore_case_and_spaces_only(spark):
+    # Made-up customers: three ids share one address written differently, one email is unique.
+    customers = spark.createDataFrame([(3, " Ann@X.org"), (1, "ann@x.org "), (2, "ANN@X.ORG"), (4, "bob@x.org"),
+                                       (5, None), (1, "ann@x.org ")], "id long, email string")
+    got = [tuple(r) for r in cust.email_conflicts(customers).collect()]
+    assert got == [("ann@x.org", 3, [1, 2, 3])]
+
+
+def test_lookup_codes_compare_exactly(spark):
+    lookup = spark.createDataFrame([("Haø", "HA"), ("Haø (former)", "HA"), ("Kazusathi", "ka"), ("Other", "KA"),
+                                    ("Thimokubel", "TH "), ("Thi", "TH"), ("None", None), ("None2", None)],
+                                   "country string, country_code_2_digit string")
+    got = [tuple(r) for r in P.duplicate_lookup_codes(lookup).collect()]
+    assert got == [("HA", 2, ["Haø", "Haø (former)"])]
