@@ -142,3 +142,12 @@ def test_lookup_codes_compare_exactly(spark):
                                    "country string, country_code_2_digit string")
     got = [tuple(r) for r in P.duplicate_lookup_codes(lookup).collect()]
     assert got == [("HA", 2, ["Haø", "Haø (former)"])]
+
+
+def test_refresh_schedule_marks_missing_and_stale(spark):
+    customers = spark.createDataFrame([(1, "1", "1"), (2, "1", "1"), (3, "2", "2"), (4, "3", "3"), (5, None, "3")],
+                                      "id long, lat string, lng string")
+    obs = spark.createDataFrame([("1", "1", TS - dt.timedelta(days=31)), ("2", "2", TS - dt.timedelta(days=29))],
+                                "lat string, lng string, observed_at timestamp")
+    got = sorted(tuple(r) for r in wx.refresh_schedule(customers, obs, TS, 30).collect())
+    assert got == [("1", "1", "stale", TS - dt.timedelta(days=31), 2), ("3", "3", "missing", None, 1)]
