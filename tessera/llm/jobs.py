@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tessera.llm import decontamination, packing, quality_rules
+from tessera.llm import decontamination, language_id, near_duplicates, packing, quality_rules, repeated_text, sequence_model, toxicity
+from tessera.llm.text import cut_lineage, training_sample
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +42,45 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "benchmark"))
     return judged.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from a model that learns from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    model = language_id.train(docs.filter(~F.col("held_out")))
+    named = docs.select("doc_id", "held_out", language_id.predicted_language("text", model).alias("found"))
+    return named.select("doc_id", "held_out", "found.*")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, named by its least document id."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents")).select("doc_id", "group_id")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and the checksum of what is left without it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    left = repeated_text.without_repeats(docs)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text_bytes", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from a bounded sample of four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
+    labels = (read_table(spark, data_dir, "labels").filter(F.col("toxic").isNotNull() & (_fold(5) != 0))
+              .select("doc_id", "toxic"))
+    sample = F.broadcast(training_sample(labels, toxicity.TRAINING_TEXTS))
+    model = toxicity.train(cut_lineage(docs.join(sample, "doc_id").select("text", "toxic")))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under word frequencies and under the hidden Markov model."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_fold(10) == 0).alias("held_out"))
+    return sequence_model.score_texts(docs, docs.filter(~F.col("held_out")))
+
+
+def _fold(folds: int) -> Column:
+    """A fixed share of the documents, from the checksum of their ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % folds

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 19
 WHITESPACE = b" \t\n\r\x0b\x0c"
@@ -68,11 +68,16 @@ class RollingHash:
 
 
 class Words(NamedTuple):
-    """Words of several texts in reading order; ``first[i]:first[i + 1]`` are those of text i."""
+    """Words of several texts in reading order; ``first[i]:first[i + 1]`` are those of text i.
+
+    ``begin`` and ``end`` are their places in the joined bytes of the texts.
+    """
 
     hashes: np.ndarray
     text: np.ndarray
     first: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
 
 
 def encoded(texts: Sequence[str | None]) -> list[bytes]:
@@ -109,7 +114,7 @@ def hashed_words(texts: Sequence[bytes], fold_case: bool = False) -> Words:
     begin, end = edge[0::2], edge[1::2]
     hashes = RollingHash(data, fold_case).of(begin, end)
     first = np.searchsorted(begin, starts)
-    return Words(hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first)
+    return Words(hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first, begin, end)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -126,15 +131,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def training_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """About ``size`` rows spread evenly over the table, chosen by a hash of their key.
-
-    The bound holds for any table: the share to keep follows from a count,
-    and a final limit covers keys that repeat.
-    """
+def training_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows spread evenly over the table, or all of a smaller one."""
     total = rows.count()
-    if total <= size:
-        return rows
-    share = int(size / total * (1 << 30))
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < share
-    return rows.filter(chosen).limit(size * 2)
+    return rows if total <= size else rows.sample(size / total, seed=11)
