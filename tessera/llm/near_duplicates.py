@@ -10,8 +10,8 @@ only up to the time when every register is filled.
 
 Texts that agree in a band of registers become candidates. Within a bucket
 each text is compared with one hub, the text that meets most others over
-all bands, and those unlike the hub go on with a hub of their own. So no
-bucket expands into all its pairs. Candidates are
+all bands, so no bucket expands into all its pairs. Buckets with a text
+unlike its hub are divided again, by the rarest shingles of their texts. Candidates are
 verified by the exact overlap of the multisets.
 """
 
@@ -23,7 +23,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
@@ -169,21 +169,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                             .mapInArrow(_bands, f"key {schema}, row_print long, words_print long, bands array<long>"))
     distinct = marked.filter("bands is not null").groupBy("words_print").agg(F.first("bands").alias("bands"))
     buckets = tx.cut_lineage(_shared(distinct.select("words_print", F.explode("bands").alias("band"))))
-    links = None
-    while not buckets.isEmpty():
-        sizes = buckets.groupBy("band").count()
-        company = buckets.join(sizes, "band").groupBy("words_print").agg(F.sum("count").alias("company"))
-        hubs = (buckets.join(company, "words_print").groupBy("band")
-                .agg(F.max(F.struct("company", "words_print"))["words_print"].alias("hub")))
-        members = buckets.join(hubs, "band").filter("words_print != hub")
-        pairs = members.select("words_print", "hub").distinct()
-        alike = tx.cut_lineage(_similar(pairs, docs, marked, text, similarity))
-        links = alike if links is None else links.unionByName(alike)
-        buckets = tx.cut_lineage(_shared(members.join(alike, ["words_print", "hub"], "left_anti").select("words_print", "band")))
-    if links is None:
-        groups = marked.select("words_print", F.col("words_print").alias("words_group")).limit(0)
-    else:
-        groups = connected_components(links, "words_print", "hub").toDF("words_print", "words_group")
+    bodies = _bodies(buckets.select("words_print").distinct(), docs, marked, text)
+    links, unlike = _linked(buckets, bodies, similarity)
+    missed = buckets.join(tx.cut_lineage(unlike.select("band").distinct()), "band", "left_semi").select("words_print").distinct()
+    rare = tx.cut_lineage(_shared(_rare_shingles(bodies.join(missed, "words_print", "left_semi"), similarity)))
+    links = links.unionByName(_linked(rare, bodies, similarity)[0])
+    groups = connected_components(links, "words_print", "hub").toDF("words_print", "words_group")
     joined = marked.drop("bands").join(groups, "words_print", "left")
     grouped = joined.withColumn("words_group", F.coalesce("words_group", "words_print"))
     least = grouped.groupBy("words_group").agg(F.min("key").alias("group_id"))
@@ -198,17 +189,56 @@ def _shared(buckets: DataFrame) -> DataFrame:
     return buckets.join(several, "band", "left_semi")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, marked: DataFrame, text: str, similarity: float) -> DataFrame:
-    """The pairs whose texts are similar enough."""
-    wanted = pairs.select("words_print").union(pairs.select("hub")).distinct()
+def _linked(buckets: DataFrame, bodies: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Compares the texts of each bucket with its hub; returns the similar pairs and the other ones with their bucket."""
+    sizes = buckets.groupBy("band").count()
+    company = buckets.join(sizes, "band").groupBy("words_print").agg(F.sum("count").alias("company"))
+    hubs = (buckets.join(company, "words_print").groupBy("band")
+            .agg(F.max(F.struct("company", "words_print"))["words_print"].alias("hub")))
+    members = tx.cut_lineage(buckets.join(hubs, "band").filter("words_print != hub"))
+    alike = tx.cut_lineage(_similar(tx.cut_lineage(members.select("words_print", "hub").distinct()), bodies, similarity))
+    return alike, members.join(alike, ["words_print", "hub"], "left_anti")
+
+
+def _rare_shingles(bodies: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each text, as many as two similar texts can't all differ in.
+
+    Texts of a large group that aren't alike differ just in their rare
+    shingles, so these buckets stay small where bands don't.
+    """
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, prints = tx.encoded(batch.column("body").to_pylist()), batch.column("words_print").to_numpy()
+            for part in tx.blocks(data):
+                _, shingle, text, count = _counted(*shingles(tx.hashed_words(data[part], fold_case=True)))
+                copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                band = tx.mix(np.repeat(shingle, count) + copy.astype(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(prints[part][np.repeat(text, count)]), pa.array(band)],
+                                                 ["words_print", "band"])
+
+    all_of_them = tx.cut_lineage(bodies.mapInArrow(elements, "words_print long, band long"))
+    known = all_of_them.join(all_of_them.groupBy("band").count(), "band")
+    by_text = Window.partitionBy("words_print")
+    ranked = known.withColumns({"place": F.row_number().over(by_text.orderBy("count", "band")), "size": F.count("*").over(by_text)})
+    return ranked.filter(F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).select("words_print", "band")
+
+
+def _bodies(wanted: DataFrame, docs: DataFrame, marked: DataFrame, text: str) -> DataFrame:
+    """The text of each candidate, stored once for all comparisons."""
     rows = marked.select("words_print", "row_print").join(wanted, "words_print", "left_semi")
-    rows = rows.groupBy("words_print").agg(F.min("row_print").alias("row_print"))
-    bodies = (docs.select(F.xxhash64(text).alias("row_print"), F.col(text).alias("body"))
-              .join(rows, "row_print").dropDuplicates(["words_print"]).select("words_print", "body"))
-    bodies = tx.cut_lineage(bodies)
-    hubs = bodies.toDF("hub", "hub_body")
-    return (pairs.join(bodies, "words_print").join(hubs, "hub")
-            .filter(multiset_similarity("body", "hub_body") >= similarity).select("words_print", "hub"))
+    rows = tx.cut_lineage(rows.groupBy("words_print").agg(F.min("row_print").alias("row_print")))
+    found = (docs.select(F.xxhash64(text).alias("row_print"), F.col(text).alias("body"))
+             .join(tx.broadcast_if_small(rows), "row_print").select("words_print", "body"))
+    return tx.cut_lineage(found.dropDuplicates(["words_print"]))
+
+
+def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose texts are similar enough."""
+    left = bodies.join(tx.broadcast_if_small(pairs), "words_print")
+    hubs = bodies.join(tx.broadcast_if_small(tx.cut_lineage(pairs.select(F.col("hub").alias("words_print")).distinct())),
+                       "words_print", "left_semi").toDF("hub", "hub_body")
+    return (left.join(hubs, "hub").filter(multiset_similarity("body", "hub_body") >= similarity)
+            .select("words_print", "hub"))
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 BLOCK_BYTES = 1 << 19
 WHITESPACE = b" \t\n\r\x0b\x0c"
@@ -135,3 +135,8 @@ def training_sample(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` rows spread evenly over the table, or all of a smaller one."""
     total = rows.count()
     return rows if total <= size else rows.sample(size / total, seed=11)
+
+
+def broadcast_if_small(keys: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Marks stored rows of a few numbers each for broadcasting while there are at most ``most_rows``."""
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
