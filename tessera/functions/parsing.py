@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # A whole number, optionally followed by a decimal point and zeros ("12", "12.0").
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?\z"
 # A plain decimal number: digits with an optional fraction, no exponent or symbol.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Year-month-day at the start of the text, then the end, or a space or 'T' and more.
-ORDER_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
+ORDER_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?\z"
 # Exactly yyyy-mm-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Decimal type used for quantities read from text; wide enough that the
 # product with a decimal(13,4) price stays exact.

@@ -132,6 +132,16 @@ class KeyedStore:
     def _merge_pending(self, rows: DataFrame, batch_ids: DataFrame) -> bool:
         if batch_ids.isEmpty():
             return False
+        self.merge_rows(rows)
+        self.log_batches(batch_ids)
+        return True
+
+    def log_batches(self, batch_ids: DataFrame) -> None:
+        """Records batches (column ``batch_id``) as merged."""
+        batch_ids.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log_path)
+
+    def merge_rows(self, rows: DataFrame) -> None:
+        """Merges rows whichever batch they came from; rows merged before change nothing."""
         if not rows.isEmpty():
             candidates = self._latest(rows)
             if self.has_rows():
@@ -152,5 +162,3 @@ class KeyedStore:
                     newer = F.col("_old").isNull() | (self._rank(candidates) > F.col("_old"))
                     candidates = j.where(newer).select(*[candidates[c] for c in candidates.columns])
             candidates.write.mode("append").parquet(self.rows_path)
-        batch_ids.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.log_path)
-        return True

@@ -8,10 +8,21 @@ table and would otherwise keep serving the old files.
 
 from __future__ import annotations
 
+import threading
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from tessera.operators.inputs import set_table_property, table_property
+
+#: Table property with the folder that a managed table's rows were copied from.
+SOURCE_PROPERTY = "tessera.source"
+
+#: Jobs of one session that publish at the same time replace tables one after another.
+_publishing = threading.Lock()
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replaces a folder with Parquet files (optionally partitioned)."""
@@ -128,18 +139,51 @@ def register_external_table(spark: SparkSession, name: str, path: str,
     spark.catalog.refreshTable(name)
 
 
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Writes the rows to a new folder below ``folder`` and reads them from there.
+
+    No later run writes to that folder, so a DataFrame returned from it
+    stays readable however often the table is published again.
+    """
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_external(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Writes Parquet to ``path``, registers it as table ``name`` and reads it back."""
+    """Writes a new version below ``path``, points table ``name`` at it and returns the version's rows.
+
+    Older versions stay until an operator removes them, as readers may
+    still hold them.
+    """
     spark = df.sparkSession
-    write_parquet(df, path)
-    register_external_table(spark, name, path, schema=df.schema)
-    return spark.table(name)
+    version = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    with _publishing:
+        register_external_table(spark, name, version, schema=df.schema)
+    return spark.read.schema(df.schema).parquet(version)
 
 
 def publish_managed(df: DataFrame, name: str) -> DataFrame:
-    """Saves a managed table and returns a fresh scan of it."""
-    save_table(df, name)
-    return df.sparkSession.table(name)
+    """Saves a managed table and returns its rows from a version of their own.
+
+    Replacing a managed table deletes its files, so the returned rows don't
+    depend on them.
+    """
+    spark = df.sparkSession
+    stored = write_version(df, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published/{name}")
+    with _publishing:
+        save_table(stored, name)
+    return stored
+
+
+def publish_stored(stored: DataFrame, name: str, path: str) -> None:
+    """Saves stored rows as managed table ``name``, unless it already holds those from ``path``."""
+    spark = stored.sparkSession
+    with _publishing:
+        if table_property(spark, name, SOURCE_PROPERTY) != path:
+            save_table(stored, name)
+            set_table_property(spark, name, SOURCE_PROPERTY, path)
 
 
 def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:

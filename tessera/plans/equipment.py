@@ -159,8 +159,8 @@ def slice_store(spark, path: str) -> KeyedStore:
 
 
 def merge_slices(store: KeyedStore, slices: DataFrame) -> DataFrame:
-    """Merges newly loaded slices (batched by UTC load day) and returns the current table."""
-    store.merge(slices.withColumn("load_day", utc_date("loaded_at")))
+    """Merges the slices whose ids the table lacks, whenever they were loaded, and returns the current table."""
+    store.merge_rows(slices.withColumn("load_day", utc_date("loaded_at")))
     return store.current().select(*COLUMNS)
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.tables import default_table_location
 from tessera.plans import equipment as E
 from tessera.plans.layout import Lake
 from tessera.sources.files import scan_path, spread
@@ -53,23 +54,14 @@ def equipment_slice_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.merge_slices(store, _slices(spark, data_dir))
 
 
-def equipment_slice_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def equipment_slice_snapshot(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Snapshot of the slices of a fixed event-date window as a new catalog table.
 
-    The table name carries the source digest. A snapshot is taken once: if the
-    table already exists it is returned as it is, never overwritten.
+    Fails without changes when ``table`` exists. By default every snapshot
+    gets a new name.
     """
-    table = f"equipment.slice_snapshot_{Lake.for_source(spark, data_dir).digest}"
-    if spark.catalog.tableExists(table):
-        return spark.table(table)
-    try:
-        return E.snapshot_date_range(_slices(spark, data_dir), "eventDate", SNAPSHOT_LO, SNAPSHOT_HI, table)
-    except Exception as err:
-        if "LOCATION_ALREADY_EXISTS" not in str(err):
-            raise
-        # The snapshot's folder survives from a session whose catalog did not persist: attach it again.
-        spark.catalog.createTable(table, path=default_table_location(spark, table), source="parquet")
-        return spark.table(table)
+    table = table or f"equipment.slice_snapshot_{uuid.uuid4().hex}"
+    return E.snapshot_date_range(_slices(spark, data_dir), "eventDate", SNAPSHOT_LO, SNAPSHOT_HI, table)
 
 
 def equipment_site_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

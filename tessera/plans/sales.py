@@ -11,11 +11,15 @@ converted to double, so totals do not depend on the order of summation.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import text_to_decimal, text_to_int, text_to_number
-from tessera.operators.tables import publish_external, publish_managed
+from tessera.operators.inputs import input_fingerprint
+from tessera.operators.tables import publish_external, publish_managed, publish_stored
 from tessera.plans import customers as cust
 from tessera.plans import weather as wx
 from tessera.plans.layout import Lake
@@ -111,32 +115,42 @@ def publish_customer_weather(customers: DataFrame, observations: DataFrame, lake
                             lake.path("sales", "customer_weather"))
 
 
-INPUT_PROPERTY = "tessera.inputs"
 SALES_INPUTS = ["order_lines_raw", "user_payloads", "weather_payloads"]
 
 
-def build_sales_dataset(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    """Runs the sales job up to the stored fact table and returns a scan of it.
+def _stored_dataset(spark: SparkSession, log: str, fingerprint: str) -> str | None:
+    """Folder of a complete fact table built from these inputs, or None."""
+    try:
+        builds = spark.read.parquet(log)
+    except AnalysisException:
+        return None
+    return builds.where(F.col("inputs") == fingerprint).agg(F.min("path")).first()[0]
 
-    The fact table records a fingerprint of the input files it was built
-    from. Unless ``force`` is set, a stored table built from the same files
-    is reused as it is, so reports run over one materialised fact table
-    instead of rebuilding it each time.
-    """
-    from tessera.operators.inputs import input_fingerprint, set_table_property, table_property
 
+def build_sales_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the sales job up to the stored fact table and returns its rows.
+
+    A log beside the stored rows tells which input files each build was made
+    from. A build from the same files is reused, also by other sessions, and
+    is never written to again. Builds that start side by side each store
+    their own rows, and later runs agree on one of them.
+    """
     paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SALES_INPUTS]
     fingerprint = input_fingerprint(spark, paths)
-    if not force and table_property(spark, DATASET_TABLE, INPUT_PROPERTY) == fingerprint:
-        return spark.table(DATASET_TABLE)
     lake = Lake.for_source(spark, data_dir)
-    lines = publish_clean_sales(read_landed_table(spark, data_dir, "order_lines_raw"), lake)
-    customers = publish_customers(read_landed_table(spark, data_dir, "user_payloads"), lake)
-    observations = publish_observations(read_landed_table(spark, data_dir, "weather_payloads"))
-    enriched = publish_customer_weather(customers, observations, lake)
-    publish_managed(sales_dataset(lines, enriched), DATASET_TABLE)
-    set_table_property(spark, DATASET_TABLE, INPUT_PROPERTY, fingerprint)
-    return spark.table(DATASET_TABLE)
+    log = lake.path("sales", "dataset_builds")
+    path = _stored_dataset(spark, log, fingerprint)
+    if path is None:
+        lines = publish_clean_sales(read_landed_table(spark, data_dir, "order_lines_raw"), lake)
+        customers = publish_customers(read_landed_table(spark, data_dir, "user_payloads"), lake)
+        observations = publish_observations(read_landed_table(spark, data_dir, "weather_payloads"))
+        enriched = publish_customer_weather(customers, observations, lake)
+        path = lake.path("sales", "dataset", uuid.uuid4().hex)
+        sales_dataset(lines, enriched).write.parquet(path)
+        spark.createDataFrame([(fingerprint, path)], "inputs string, path string").write.mode("append").parquet(log)
+    stored = spark.read.parquet(path)
+    publish_stored(stored, DATASET_TABLE, path)
+    return stored
 
 
 # --- incremental upsert of landed batches -----------------------------------------
@@ -153,23 +167,34 @@ def upsert_rows(raw: DataFrame) -> DataFrame:
 def merge_landed_batches(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Merges landed order-line files into the current sales table keyed by order and product.
 
-    A batch is one landed file (``source_file``). Lines whose product id
-    cannot be read are written to ``<path>/quarantine`` and never merged.
-    Per key the table holds the line of the latest landing (then the greatest
-    file name, quantity text and price text). Files already merged are
-    skipped, so a restart resumes where it stopped.
+    A batch is what one landed file (``source_file``) holds, told apart by its
+    number of lines and a checksum over them. A file that has gained or
+    changed lines is merged again; unchanged ones are skipped, so a restart
+    resumes where it stopped. Lines whose product id cannot be read are
+    written to ``<path>/quarantine``, each once, and never merged. Per key the
+    table holds the line of the latest landing (then the greatest file name,
+    quantity text and price text).
     """
     from tessera.operators.merge import KeyedStore
 
     store = KeyedStore(spark, f"{path}/table", key=UPSERT_KEY, order=UPSERT_ORDER, batch_col="source_file")
     rows = upsert_rows(raw)
+    file_name = F.coalesce("source_file", F.lit(""))
+    files = rows.groupBy(file_name.alias("_file")).agg(
+        F.concat_ws("|", F.first(file_name), F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).alias("batch_id"))
     log = store.committed_batches()
     if log is not None:
-        rows = rows.join(log.select(F.col("batch_id").alias("source_file")), "source_file", "left_anti")
-    bad = rows.where(F.col("product_id").isNull())
+        files = files.join(log.select("batch_id"), "batch_id", "left_anti")
+    rows = rows.join(files.select("_file"), file_name == F.col("_file"), "left_semi")
+    bad = rows.where(F.col("product_id").isNull()).drop("price_text")
+    try:
+        bad = bad.exceptAll(spark.read.parquet(f"{path}/quarantine").select(*bad.columns))
+    except AnalysisException:
+        pass  # nothing set aside yet
     if not bad.isEmpty():
-        bad.drop("price_text").write.mode("append").parquet(f"{path}/quarantine")
-    store.merge(rows.where(F.col("product_id").isNotNull()), batches=rows.select("source_file"))
+        bad.write.mode("append").parquet(f"{path}/quarantine")
+    store.merge_rows(rows.where(F.col("product_id").isNotNull()))
+    store.log_batches(files.select("batch_id"))
     if not store.has_rows():
         return spark.createDataFrame([], "order_id string, product_id int, customer_id int, quantity string, "
                                          "price decimal(13,4), order_date string, source_file string, "

@@ -73,8 +73,9 @@ def customer_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customers_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose enrichment is empty, with the reason (coverage check)."""
-    enriched = customer_weather_enrichment(spark, data_dir)
-    return wx.customers_without_weather(enriched, spark.table(S.OBSERVATION_TABLE))
+    customers = S.publish_customers(_raw(spark, data_dir, "user_payloads"), Lake.for_source(spark, data_dir))
+    observations = S.publish_observations(_raw(spark, data_dir, "weather_payloads"))
+    return wx.customers_without_weather(wx.enrich_customers(customers, observations), observations)
 
 
 def customer_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +104,8 @@ def customer_weather_refresh_schedule(spark: SparkSession, data_dir: str, as_of=
 
 
 def sales_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored 17-column fact table behind every sales report, rebuilt from the sources."""
-    return S.build_sales_dataset(spark, data_dir, force=True)
+    """The stored 17-column fact table behind every sales report; rebuilt when the sources have changed."""
+    return S.build_sales_dataset(spark, data_dir)
 
 
 def joined_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,19 +214,24 @@ def sales_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per published table with its row count.
     """
-    ds = S.build_sales_dataset(spark, data_dir, force=True)
-    published = [S.LINES_TABLE, S.CUSTOMER_TABLE, S.OBSERVATION_TABLE, S.CUSTOMER_WEATHER_TABLE,
-                 S.DATASET_TABLE]
+    ds = S.build_sales_dataset(spark, data_dir)
+    lake = Lake.for_source(spark, data_dir)
+    customers = S.publish_customers(_raw(spark, data_dir, "user_payloads"), lake)
+    observations = S.publish_observations(_raw(spark, data_dir, "weather_payloads"))
+    published = {
+        S.LINES_TABLE: S.publish_clean_sales(_raw(spark, data_dir, "order_lines_raw"), lake),
+        S.CUSTOMER_TABLE: customers,
+        S.OBSERVATION_TABLE: observations,
+        S.CUSTOMER_WEATHER_TABLE: S.publish_customer_weather(customers, observations, lake),
+        S.DATASET_TABLE: ds,
+    }
     for name, report in REPORT_TABLES.items():
-        publish_managed(report(ds), name)
-        published.append(name)
+        published[name] = publish_managed(report(ds), name)
     top = R.top_products_per_customer(R.quantity_per_customer_product(ds))
-    publish_managed(top, "sales.top_selling_pro_percustomer")
-    published.append("sales.top_selling_pro_percustomer")
+    published["sales.top_selling_pro_percustomer"] = publish_managed(top, "sales.top_selling_pro_percustomer")
     counts = None
-    for name in published:
-        part = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows")
+    for name, rows in published.items():
+        part = rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
 

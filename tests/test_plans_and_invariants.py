@@ -100,6 +100,6 @@ def test_pivot_keeps_the_sum(spark, sf001):
 
 def test_reruns_change_nothing(spark, sf001):
     first = sorted(tuple(r) for r in J.top_customers_by_sales(spark, sf001).collect())
-    S.build_sales_dataset(spark, sf001, force=True)
+    J.sales_analytics_run(spark, sf001).collect()
     again = sorted(tuple(r) for r in J.top_customers_by_sales(spark, sf001).collect())
     assert first == again

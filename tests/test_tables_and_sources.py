@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from tessera.operators.tables import (create_table_as, drop_table, publish_external, register_external_table,
+from tessera.operators.tables import (create_table_as, drop_table, publish_external, register_external_table, table_location,
                                       save_table, write_csv, write_parquet)
 from tessera.sources.files import scan_csv, scan_csv_headerless, scan_csv_inferred, scan_csv_typed, scan_delimited
 
@@ -29,6 +29,7 @@ def test_drop_keeps_external_files_and_register_again(spark):
     path = tempfile.mkdtemp(prefix="ext2-")
     rows = spark.createDataFrame([(1,), (2,)], "a int")
     publish_external(rows, "t.ext2", path)
+    path = table_location(spark, "t.ext2")
     drop_table(spark, "t.ext2")
     drop_table(spark, "t.ext2")
     register_external_table(spark, "t.ext2", path, schema=rows.schema)
