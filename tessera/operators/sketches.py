@@ -1,46 +1,37 @@
-"""Approximate aggregates and reproducible sampling.
+"""Distinct counts, quantiles, frequent items and reproducible sampling.
 
-All of them are mergeable aggregations (partial results combine before the
-shuffle), so a group holding a large share of the rows costs one sketch,
-not one task full of raw rows.
+All of them combine partial results before the shuffle, so a group holding
+a large share of the rows doesn't become one task full of raw rows.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_count_estimate(df: DataFrame, groups: list[str], value: str, rsd: float = 0.01,
-                            exact_below: int = 1000) -> DataFrame:
-    """Per group: an estimate of the number of distinct non-NULL values, and the row count.
+def distinct_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Per group: the number of distinct non-NULL values (``distinct``), and the row count (``lines``)."""
+    pairs = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("lines"))
+    return pairs.groupBy(*groups).agg(F.count(value).alias("distinct"), F.sum("lines").alias("lines"))
 
-    HyperLogLog++ (``approx_count_distinct``) with relative standard error
-    ``rsd`` gives the estimate; groups whose estimate is under
-    ``exact_below`` are then counted exactly from their distinct
-    (group, value) pairs, so small counts carry no sketch error while large
-    groups never need a full distinct.
+
+def quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
+    """Count and quantiles of ``value`` per group: of the values that occur, the one nearest in rank.
+
+    Rows are first counted per value, so the ordered pass sees each distinct
+    value once. Tied values span a range of ranks.
     """
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"),
-                                  F.count(F.lit(1)).alias("lines"))
-    small = est.where(F.col("_est") < exact_below).select(*groups)
-    exact = (df.join(small, [df[g].eqNullSafe(small[g]) for g in groups], "left_semi")
-             .where(F.col(value).isNotNull()).select(*groups, value).distinct()
-             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact")))
-    j = est.join(exact, [est[g].eqNullSafe(exact[g]) for g in groups], "left")
-    return j.select(*[est[g] for g in groups], F.coalesce("_exact", "_est").cast("bigint").alias("estimate"),
-                    "lines")
-
-
-def quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
-              names: list[str], accuracy: int = 10_000) -> DataFrame:
-    """Exact count and approximate quantiles of ``value`` per group (rank error n/accuracy)."""
-    kept = df.where(F.col(value).isNotNull())
-    q = F.percentile_approx(value, probs, accuracy)
-    g = kept.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return g.select(*groups, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_count"))
+    group = Window.partitionBy(*groups)
+    ranked = counts.withColumns({"_upto": F.sum("_count").over(group.orderBy(value)), "_n": F.sum("_count").over(group)})
+
+    def nearest(p: float) -> Column:
+        rank = F.lit(p) * F.col("_n")
+        away = F.greatest(F.col("_upto") - F.col("_count") + 1 - rank, rank - F.col("_upto"), F.lit(0.0))
+        return F.min_by(value, F.struct(away, F.col(value)))
+
+    return ranked.groupBy(*groups).agg(F.max("_n").alias("n"), *[nearest(p).alias(n) for p, n in zip(probs, names, strict=True)])
 
 
 def frequent_items(df: DataFrame, item: str, min_share: float) -> DataFrame:
@@ -56,50 +47,21 @@ def frequent_items(df: DataFrame, item: str, min_share: float) -> DataFrame:
             .select(item, "est_lines", (F.col("est_lines") / F.col("_n")).alias("share")))
 
 
-def _uniform(cols: list[Column], seed: int) -> Column:
-    """A reproducible uniform number in [0, 1) from row content and a seed."""
-    h = F.xxhash64(F.lit(seed), *cols)
-    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
-
-
-def _binomial_draws(seed: int, p: float):
-    @F.pandas_udf("long")
-    def draw(copies: pd.Series, key: pd.Series, chunk: pd.Series) -> pd.Series:
-        out = np.empty(len(copies), dtype=np.int64)
-        for i, (n, k, c) in enumerate(zip(copies.to_numpy(), key.to_numpy(), chunk.to_numpy())):
-            rng = np.random.default_rng([seed, int(k) & 0xFFFFFFFFFFFF, int(c)])
-            out[i] = rng.binomial(int(n), p)
-        return pd.Series(out)
-    return draw
-
-
-COPIES_PER_CHUNK = 100_000
+#: Copies of a row are numbered in two steps of at most this many, so that no list of numbers grows long.
+COPIES_PER_STEP = 4096
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keeps each row independently with probability ``fraction``; same seed, same rows.
 
-    The decision depends on the row's content and the seed only, never on
-    partitioning or file order, so a rebuilt table samples the same rows.
-    Identical rows are drawn independently: they are counted per distinct
-    content, and the number of copies kept is a binomial draw seeded by the
-    content (a Python draw runs only for contents that repeat). A content
-    repeated very often is split into chunks of at most ``COPIES_PER_CHUNK``
-    copies, each drawn on its own and spread over tasks, so no single row
-    expands into an unbounded number of output rows.
+    Identical rows are counted and numbered, and a hash of content, number
+    and seed decides on each. The decision never depends on partitioning or
+    file order, so a rebuilt table samples the same rows.
     """
-    cols = [F.col(c) for c in df.columns]
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    u = _uniform(cols, seed)
-    single = grouped.where(F.col("_copies") == 1).where(u < F.lit(fraction)).drop("_copies")
-    repeated = grouped.where(F.col("_copies") > 1).withColumn("_key", F.xxhash64(F.lit(seed), *cols))
-    last_chunk = F.floor((F.col("_copies") - 1) / COPIES_PER_CHUNK).cast("int")
-    chunked = (repeated.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
-               .withColumn("_n", F.least(F.col("_copies") - F.col("_chunk") * COPIES_PER_CHUNK,
-                                         F.lit(COPIES_PER_CHUNK)))
-               .repartition("_key", "_chunk"))
-    kept = chunked.withColumn("_kept", _binomial_draws(seed, fraction)(F.col("_n"), F.col("_key"), F.col("_chunk")))
-    copies = (kept.where(F.col("_kept") > 0)
-              .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_kept").cast("int"))))
-              .select(*df.columns))
-    return single.unionByName(copies)
+    last = F.col("_copies") - 1
+    steps = grouped.withColumn("_step", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / COPIES_PER_STEP))))
+    left = last - F.col("_step") * COPIES_PER_STEP
+    numbered = steps.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.least(left, F.lit(COPIES_PER_STEP - 1)))))
+    drawn = F.xxhash64(F.lit(seed), "_step", "_copy", *df.columns).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+    return numbered.where(drawn < fraction).select(*df.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import DECIMAL_NUMBER, parse_iso_date
+from tessera.operators.trend import fit_recent, project
 from tessera.sources.payloads import csv_body_lines, parse_csv_struct, unpack_csv_struct
 
 FIELDS = ["country", "indicator", "date", "year_week", "value", "source", "url"]
@@ -177,32 +178,16 @@ def weekly_rates(current: DataFrame) -> DataFrame:
         F.avg("value").alias("mean_rate"), F.count(F.lit(1)).alias("sources"))
 
 
-def occupancy_forecast(daily: DataFrame, days_ahead: int = 14, window_days: int = 28,
-                       min_points: int = 7) -> DataFrame:
-    """Daily occupancy forecast per country and indicator for the next ``days_ahead`` days.
+def occupancy_forecast(daily: DataFrame, days_ahead: int = 14, half_life_days: int = 14) -> DataFrame:
+    """Daily occupancy per country and indicator for the next ``days_ahead`` days, never below zero.
 
-    Each series is fitted with a straight line over its last ``window_days``
-    calendar days of non-NULL totals and projected forward (never below
-    zero); a series with fewer than ``min_points`` recent points repeats its
-    recent mean.
+    Each series follows a line through its whole history, in which a day
+    weighs half as much as one ``half_life_days`` later.
     """
-    from tessera.operators.trend import fit_lines, project
-
-    pts = daily.where(F.col("total").isNotNull()).withColumn("_d", F.unix_date("date"))
-    last = pts.groupBy("country", "indicator").agg(F.max("_d").alias("_last"))
-    recent = pts.join(last, ["country", "indicator"]).where(F.col("_d") > F.col("_last") - window_days)
-    fits = fit_lines(recent, ["country", "indicator"], "_d", "total", min_points=min_points)
-    linear = project(fits, days_ahead).select("country", "indicator", "x", "forecast", "points",
-                                              F.lit("linear").alias("method"))
-    means = (recent.groupBy("country", "indicator")
-             .agg(F.count(F.lit(1)).alias("points"), F.max("_d").alias("x_last"), F.avg("total").alias("forecast")))
-    flat = (means.join(fits.select("country", "indicator"), ["country", "indicator"], "left_anti")
-            .withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
-            .select("country", "indicator", (F.col("x_last") + F.col("h")).alias("x"), "forecast", "points",
-                    F.lit("mean").alias("method")))
-    out = linear.unionByName(flat)
-    return out.select("country", "indicator", F.date_from_unix_date(F.col("x").cast("int")).alias("date"),
-                      F.col("forecast"), F.col("points").cast("bigint").alias("history_points"), "method")
+    pts = daily.where(F.col("total").isNotNull() & F.col("date").isNotNull()).withColumn("_d", F.unix_date("date"))
+    ahead = project(fit_recent(pts, ["country", "indicator"], "_d", "total", half_life_days), days_ahead)
+    return ahead.select("country", "indicator", F.date_from_unix_date(F.col("x").cast("int")).alias("date"),
+                        "forecast", F.col("points").alias("history_points"))
 
 
 def feed_latency(extracts: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def customer_dimension(payloads: DataFrame) -> DataFrame:
 
 def email_conflicts(customers: DataFrame) -> DataFrame:
     """Normalised emails (trimmed, lower-cased) held by two or more distinct ids."""
-    norm = F.lower(F.trim(F.col("email")))
+    # Lower-casing letter by letter: these two letters otherwise depend on their place or become two.
+    norm = F.lower(F.translate(F.trim(F.col("email")), "Σİ", "σi"))
     pairs = (customers.where(F.col("email").isNotNull())
              .select(norm.alias("email_normalised"), "id").distinct())
     grouped = pairs.groupBy("email_normalised").agg(
@@ -117,22 +118,6 @@ def profile_history(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_profile_history(history: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """Merges new user versions into a stored history, closing replaced rows.
-
-    Only ids present in ``new_versions`` are recomputed: their stored rows
-    are turned back into versions (a stored row stands for the first version
-    of its run) and combined with the new ones. Other ids keep their rows.
-    Merging the same versions twice gives the same history.
-    """
-    touched = new_versions.select("id").distinct()
-    stored_versions = history.join(touched, "id", "left_semi").select(
-        "id", *PROFILE_COLUMNS, F.col("valid_from").alias("fetched_at"), "payload_id", "element_no")
-    combined = stored_versions.unionByName(new_versions.select(stored_versions.columns)).distinct()
-    untouched = history.join(touched, "id", "left_anti")
-    return untouched.unionByName(profile_history(combined).select(history.columns))
-
-
 HISTORY_COLUMNS = ["id", *PROFILE_COLUMNS, "valid_from", "valid_to", "is_current"]
 
 
@@ -152,6 +137,8 @@ def merge_payload_history(spark, payloads: DataFrame, path: str) -> DataFrame:
     is partitioned by a hash bucket of the id; a merge recomputes and
     rewrites only the buckets of the ids it touched (dynamic partition
     overwrite), so the cost follows the batch, not the whole customer base.
+    Payloads are logged as merged only after that, so a stopped merge is
+    repeated in full.
     """
     from tessera.operators.merge import KeyedStore, _exists
 
@@ -165,15 +152,17 @@ def merge_payload_history(spark, payloads: DataFrame, path: str) -> DataFrame:
     versions = user_versions(fresh)
     # At most HISTORY_BUCKETS small integers, taken before the merge logs the batches.
     touched = [r[0] for r in versions.select(_id_bucket().alias("b")).distinct().collect()]
-    merged = store.merge(versions, batches=fresh.select("payload_id"))
+    store.merge_rows(versions)
     history_path = f"{path}/history"
-    if store.has_rows() and (merged or not _exists(spark, history_path)):
+    if touched:
         stored = store.versions().select(versions.columns).withColumn("id_bucket", _id_bucket())
         if _exists(spark, history_path):
             stored = stored.where(F.col("id_bucket").isin(touched))
         rebuilt = profile_history(stored.drop("id_bucket")).select(*HISTORY_COLUMNS)
         (rebuilt.withColumn("id_bucket", _id_bucket()).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(history_path))
+    if not fresh.isEmpty():
+        store.log_batches(fresh.select(F.col("payload_id").cast("string").alias("batch_id")).distinct())
     if not _exists(spark, history_path):
         return spark.createDataFrame([], "id bigint, name string, username string, email string, city string, "
                                          "lat string, lng string, valid_from timestamp, valid_to timestamp, "

@@ -5,9 +5,9 @@ The slice table is read by path. Rows sharing a slice_id are exact copies
 text is normalised by trimming spaces and upper-casing ('Idle ' is 'IDLE').
 
 A machine may hold a large share of all slices, so no step partitions by
-machine alone over raw slices: ordering steps work inside (machine, day)
-buckets and stitch the buckets with a window over per-day summaries, and
-the overlap search is a band join on (machine, time bucket).
+machine alone over raw slices: steps that need an order work inside
+(machine, day) buckets and stitch the buckets with a window over per-day
+summaries.
 """
 
 from __future__ import annotations
@@ -30,27 +30,19 @@ def normalised_state(c: Column | str = "state") -> Column:
     return F.upper(F.trim(col))
 
 
-def distinct_slices(slices: DataFrame, by: list[str] | None = None, **derived: Column) -> DataFrame:
-    """One row per slice_id (copies are identical), state normalised.
+def distinct_slices(slices: DataFrame, *columns: str) -> DataFrame:
+    """One row per slice_id (copies are identical) with the named columns, state normalised.
 
-    With ``by`` (grouping columns of the caller, possibly ``derived`` ones),
-    the rows are hash-partitioned on those columns once and copies are
-    dropped within that partitioning: since copies agree on every column,
-    they meet in the same partition, and the caller's aggregation or window
-    on ``by`` then needs no second shuffle. ``by`` should spread the rows
-    (for example include a day or month next to the machine).
+    Copies meet by slice_id, which spreads a machine with many slices over
+    all tasks; what callers aggregate is then combined before its shuffle.
     """
-    s = slices.withColumn("state", normalised_state())
-    if derived:
-        s = s.withColumns(derived)
-    if not by:
-        return s.dropDuplicates(["slice_id"])
-    return s.repartition(*by).dropDuplicates([*by, "slice_id"])
+    s = slices.select("slice_id", *columns).dropDuplicates(["slice_id"])
+    return s.withColumn("state", normalised_state()) if "state" in columns else s
 
 
 def daily_state_hours(slices: DataFrame) -> DataFrame:
     """Hours and distinct slices per machine, event day and normalised state."""
-    s = distinct_slices(slices, by=["equipment_id", "eventDate", "state"])
+    s = distinct_slices(slices, "equipment_id", "eventDate", "state", "duration_hours")
     return s.groupBy("equipment_id", "eventDate", "state").agg(
         F.sum("duration_hours").alias("hours"), F.count(F.lit(1)).alias("slices"))
 
@@ -58,9 +50,8 @@ def daily_state_hours(slices: DataFrame) -> DataFrame:
 def late_loads(slices: DataFrame, max_delay_days: int = 7) -> DataFrame:
     """Per machine and UTC month of loading: slices loaded more than ``max_delay_days`` after their day."""
     load_day = utc_date("loaded_at")
-    s = distinct_slices(slices.where(F.col("eventDate").isNotNull()), by=["equipment_id", "load_month"],
-                        load_month=F.trunc(load_day, "month"))
-    s = s.select("equipment_id", "load_month", F.datediff(load_day, F.col("eventDate")).alias("delay_days"))
+    s = distinct_slices(slices.where(F.col("eventDate").isNotNull()), "equipment_id", "eventDate", "loaded_at")
+    s = s.select("equipment_id", F.trunc(load_day, "month").alias("load_month"), F.datediff(load_day, F.col("eventDate")).alias("delay_days"))
     late = s.where(F.col("delay_days") > max_delay_days)
     return late.groupBy("equipment_id", "load_month").agg(
         F.count(F.lit(1)).alias("late_slices"), F.max("delay_days").cast("int").alias("max_delay_days"))
@@ -69,7 +60,7 @@ def late_loads(slices: DataFrame, max_delay_days: int = 7) -> DataFrame:
 def monthly_utilization(slices: DataFrame) -> DataFrame:
     """Per machine and month: recorded hours, running hours and their ratio."""
     known = slices.where(F.col("eventDate").isNotNull() & F.col("duration_hours").isNotNull())
-    s = distinct_slices(known, by=["equipment_id", "month"], month=F.trunc("eventDate", "month"))
+    s = distinct_slices(known, "equipment_id", "eventDate", "state", "duration_hours").withColumn("month", F.trunc("eventDate", "month"))
     running = F.when(F.col("state") == "RUNNING", F.col("duration_hours")).otherwise(F.lit(0.0))
     g = s.groupBy("equipment_id", "month").agg(
         F.sum("duration_hours").alias("total_hours"), F.sum(running).alias("running_hours"))
@@ -85,8 +76,7 @@ def state_transitions(slices: DataFrame) -> DataFrame:
     bucket, and the first slice of a bucket takes the last state of the
     machine's previous non-empty day.
     """
-    s = distinct_slices(slices, by=["equipment_id", "_day"], _day=utc_date("slice_start")).select(
-        "equipment_id", "slice_id", "slice_start", "state", "_day")
+    s = distinct_slices(slices, "equipment_id", "slice_start", "state").withColumn("_day", utc_date("slice_start"))
     order = F.struct("slice_start", "slice_id")
     in_day = Window.partitionBy("equipment_id", "_day").orderBy("slice_start", "slice_id")
     within = (s.withColumn("from_state", F.lag("state").over(in_day))
@@ -105,28 +95,36 @@ def state_transitions(slices: DataFrame) -> DataFrame:
 def slice_overlaps(slices: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Per machine: unordered pairs of slices whose spans overlap, and the shared hours.
 
-    A band join: each slice is listed under every time bucket its span
-    touches, pairs are matched on (machine, bucket) and checked for overlap,
-    and a pair is counted only in the bucket where its overlap starts (which
-    both slices touch), so it is counted once. Spans are half-open.
+    A sweep over starts and ends, without listing any pair. A slice overlaps
+    every slice open at its start, and while k slices are open, k(k-1)/2
+    pairs share the time. Spans are half-open, so ends count before starts
+    at the same moment. The sweep runs inside (machine, time bucket); how
+    many slices are open at a bucket's begin comes from the bucket totals.
     """
     width = bucket_hours * MICROS_PER_HOUR
-    s = distinct_slices(slices).where(F.col("slice_end").isNotNull() & (F.col("slice_end") > F.col("slice_start")))
-    start, end = F.unix_micros("slice_start"), F.unix_micros("slice_end")
-    s = s.select("equipment_id", "slice_id", start.alias("_s"), end.alias("_e"))
-    buckets = F.sequence(F.floor(F.col("_s") / width), F.floor((F.col("_e") - 1) / width))
-    listed = s.withColumn("_b", F.explode(buckets))
-    a, b = listed.alias("a"), listed.alias("b")
-    cond = ((F.col("a.equipment_id") == F.col("b.equipment_id")) & (F.col("a._b") == F.col("b._b"))
-            & (F.col("a.slice_id") < F.col("b.slice_id"))
-            & (F.col("a._s") < F.col("b._e")) & (F.col("b._s") < F.col("a._e")))
-    pairs = a.join(b, cond)
-    lo = F.greatest(F.col("a._s"), F.col("b._s"))
-    hi = F.least(F.col("a._e"), F.col("b._e"))
-    counted = pairs.where(F.floor(lo / width) == F.col("a._b"))
-    return counted.groupBy(F.col("a.equipment_id").alias("equipment_id")).agg(
-        F.count(F.lit(1)).alias("overlapping_pairs"),
-        F.sum((hi - lo) / F.lit(MICROS_PER_HOUR)).alias("overlap_hours"))
+    s = distinct_slices(slices, "equipment_id", "slice_start", "slice_end").where(
+        F.col("equipment_id").isNotNull() & (F.col("slice_end") > F.col("slice_start")))
+    events = F.explode(F.array(
+        F.struct(F.unix_micros("slice_start").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.unix_micros("slice_end").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
+    moments = (s.select("equipment_id", events.alias("e")).groupBy("equipment_id", F.col("e.at").alias("at"))
+               .agg(F.sum("e.starts").alias("starts"), F.sum("e.ends").alias("ends"))
+               .withColumn("bucket", F.floor(F.col("at") / width)))
+    change = F.col("starts") - F.col("ends")
+    by_bucket = Window.partitionBy("equipment_id").orderBy("bucket")
+    buckets = moments.groupBy("equipment_id", "bucket").agg(F.sum(change).alias("change"), F.min("at").alias("first"))
+    buckets = buckets.select(
+        "equipment_id", "bucket", F.lead("first").over(by_bucket).alias("next_bucket_at"),
+        (F.sum("change").over(by_bucket) - F.col("change")).alias("carried"))
+    in_bucket = Window.partitionBy("equipment_id", "bucket").orderBy("at")
+    swept = moments.join(buckets, ["equipment_id", "bucket"]).withColumns({
+        "open": F.col("carried") + F.sum(change).over(in_bucket),
+        "next_at": F.coalesce(F.lead("at").over(in_bucket), "next_bucket_at")})
+    kept_open = F.col("open") - F.col("starts")
+    pairs = F.col("starts") * kept_open + F.shiftright(F.col("starts") * (F.col("starts") - 1), 1)
+    hours = F.col("open") * (F.col("open") - 1) / 2 * ((F.col("next_at") - F.col("at")) / MICROS_PER_HOUR)
+    return (swept.groupBy("equipment_id").agg(F.sum(pairs).alias("overlapping_pairs"), F.sum(hours).alias("overlap_hours"))
+            .where("overlapping_pairs > 0"))
 
 
 def duration_quantiles(slices: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -135,7 +133,7 @@ def duration_quantiles(slices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ``percentile_approx`` keeps a mergeable sketch per state, so the rank of a
     returned value is within n/accuracy of the requested rank.
     """
-    s = distinct_slices(slices).where(F.col("duration_hours").isNotNull())
+    s = distinct_slices(slices, "state", "duration_hours").where(F.col("duration_hours").isNotNull())
     q = F.percentile_approx("duration_hours", [0.5, 0.95], accuracy)
     g = s.groupBy("state").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return g.select("state", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
@@ -172,7 +170,7 @@ def site_daily_utilization(slices: DataFrame) -> DataFrame:
     were recorded.
     """
     known = slices.where(F.col("eventDate").isNotNull() & F.col("duration_hours").isNotNull())
-    s = distinct_slices(known, by=["site", "eventDate"])
+    s = distinct_slices(known, "site", "eventDate", "equipment_id", "state", "duration_hours")
     running = F.when(F.col("state") == "RUNNING", F.col("duration_hours")).otherwise(F.lit(0.0))
     g = s.groupBy("site", "eventDate").agg(
         F.sum("duration_hours").alias("total_hours"), F.sum(running).alias("running_hours"),

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sketches import bernoulli_sample, distinct_count_estimate, frequent_items, quantiles
-from tessera.operators.trend import fit_lines, project
+from tessera.operators.sketches import bernoulli_sample, distinct_counts, frequent_items, quantiles
+from tessera.operators.trend import fit_lines, fit_recent, project
 from tessera.plans.sales import exact_quantity
 from tessera.plans.sales_reports import with_calendar
 
@@ -17,14 +17,14 @@ TREND_ORIGIN_YEAR = 2022
 
 
 def approx_distinct_customers_by_month(ds: DataFrame) -> DataFrame:
-    """Estimated distinct buying customers and exact lines per (Year, Month)."""
+    """Distinct buying customers and lines per (Year, Month)."""
     c = with_calendar(ds).where(F.col("_date").isNotNull())
-    est = distinct_count_estimate(c, ["Year", "Month"], "customer_id", rsd=0.01, exact_below=1000)
-    return est.select("Year", "Month", F.col("estimate").alias("customers"), "lines")
+    counts = distinct_counts(c, ["Year", "Month"], "customer_id")
+    return counts.select("Year", "Month", F.col("distinct").alias("customers"), "lines")
 
 
 def approx_quantity_quantiles_by_product(ds: DataFrame) -> DataFrame:
-    """Exact count and approximate median and 90th percentile of quantity per product."""
+    """Count, median and 90th percentile of quantity per product."""
     q = ds.withColumn("_q", exact_quantity().cast("double"))
     return quantiles(q, ["product_id"], "_q", [0.5, 0.9], ["q50", "q90"])
 
@@ -36,9 +36,8 @@ def heavy_hitter_products(ds: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def sample_by_month(ds: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of the fact table with the order date's Year and Month."""
-    picked = bernoulli_sample(ds, fraction, seed)
-    c = with_calendar(picked)
-    return c.select("order_id", "customer_id", "product_id", "order_date", "sale_amount", "Year", "Month")
+    columns = ["order_id", "customer_id", "product_id", "order_date", "sale_amount"]
+    return with_calendar(bernoulli_sample(ds.select(*columns), fraction, seed)).select(*columns, "Year", "Month")
 
 
 def _month_index() -> F.Column:
@@ -53,25 +52,15 @@ def product_trends(by_month: DataFrame, min_months: int = 6) -> DataFrame:
     return fits.select("product_id", F.col("points").cast("bigint").alias("months"), "slope", "intercept", "r2")
 
 
-def monthly_forecast(by_month: DataFrame, horizon: int = 3, min_months: int = 6) -> DataFrame:
-    """Next ``horizon`` months of sales per product.
+def monthly_forecast(by_month: DataFrame, horizon: int = 3, half_life_months: int = 6) -> DataFrame:
+    """Next ``horizon`` months of sales per product, never below zero.
 
-    Products with at least ``min_months`` months of history follow their
-    fitted linear trend (never below zero); the others repeat their mean
-    monthly sales.
+    Each product follows a line through its whole history, in which a month
+    weighs half as much as one ``half_life_months`` later.
     """
     pts = by_month.where(F.col("Month").isNotNull() & F.col("Year").isNotNull()
                          & F.col("Sale_per_month").isNotNull()).withColumn("_t", _month_index())
-    fits = fit_lines(pts, ["product_id"], "_t", "Sale_per_month", min_points=min_months)
-    linear = project(fits, horizon).select("product_id", "x", "forecast", "points", F.lit("linear").alias("method"))
-    flat_src = (pts.groupBy("product_id").agg(F.count(F.lit(1)).alias("points"), F.max("_t").alias("x_last"),
-                                              F.avg("Sale_per_month").alias("forecast"))
-                .where(F.col("points") < min_months))
-    flat = (flat_src.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-            .select("product_id", (F.col("x_last") + F.col("horizon")).alias("x"), "forecast", "points",
-                    F.lit("mean").alias("method")))
-    out = linear.unionByName(flat)
-    return out.select("product_id", (F.floor(F.col("x") / 12) + TREND_ORIGIN_YEAR).cast("int").alias("Year"),
-                      (F.col("x") % 12 + 1).cast("int").alias("Month"),
-                      F.col("forecast").alias("forecast_sale"), F.col("points").cast("bigint").alias("history_months"),
-                      "method")
+    ahead = project(fit_recent(pts, ["product_id"], "_t", "Sale_per_month", half_life_months), horizon)
+    return ahead.select("product_id", (F.floor(F.col("x") / 12) + TREND_ORIGIN_YEAR).cast("int").alias("Year"),
+                        (F.pmod("x", F.lit(12)) + 1).cast("int").alias("Month"),
+                        F.col("forecast").alias("forecast_sale"), F.col("points").alias("history_months"))

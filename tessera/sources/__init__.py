@@ -15,7 +15,6 @@ from tessera.sources.payloads import (
     explode_json_array,
     is_json_array,
     is_json_object,
-    parse_csv_fields,
     parse_csv_payloads,
     parse_json_payloads,
 )
@@ -27,7 +26,6 @@ __all__ = [
     "fetch_payloads",
     "is_json_array",
     "is_json_object",
-    "parse_csv_fields",
     "parse_csv_payloads",
     "parse_json_payloads",
     "read_landed_table",

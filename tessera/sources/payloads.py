@@ -12,16 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _is_one_json_value(text: Column) -> Column:
+    """True when nothing follows the JSON value that the text starts with.
+
+    The text must be the only element of an array and the only value of an
+    object; anything after the value breaks one of the two.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def is_json_array(body: Column | str) -> Column:
-    """True when the text is a complete JSON array (possibly empty)."""
+    """True when the text is one complete JSON array (possibly empty) and nothing else."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.json_array_length(b).isNotNull()
+    return F.json_array_length(b).isNotNull() & _is_one_json_value(b)
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the text is a complete JSON object."""
+    """True when the text is one complete JSON object and nothing else."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(b).isNotNull()
+    return F.json_object_keys(b).isNotNull() & _is_one_json_value(b)
 
 
 def explode_json_array(df: DataFrame, body_col: str, keep: list[str],
@@ -49,7 +60,7 @@ def csv_body_lines(df: DataFrame, body_col: str, keep: list[str],
     return exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias(line_no),
-        F.regexp_replace(F.col("_raw"), "\r$", "").alias(line),
+        F.regexp_replace(F.col("_raw"), r"\r\z", "").alias(line),
     )
 
 
@@ -75,24 +86,6 @@ def unpack_csv_struct(names: list[str]) -> list[Column]:
     return [F.nullif(F.col(f"_fields.`{n}`"), F.lit("")).alias(n) for n in names]
 
 
-def parse_csv_fields(line: Column | str, names: list[str]) -> tuple[list[Column], Column]:
-    """Fields of a CSV line by position, plus the number of fields in the line.
-
-    Fields are split at commas outside double quotes; enclosing quotes are
-    removed and a doubled quote stands for one. An empty field is NULL,
-    missing fields are NULL and extra fields are ignored (the count tells).
-    """
-    c = F.col(line) if isinstance(line, str) else line
-    schema = ", ".join(f"`{n}` string" for n in names)
-    parsed = F.from_csv(c, schema,
-                        {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    fields = [F.nullif(parsed[n], F.lit("")).alias(n) for n in names]
-    unquoted = F.regexp_replace(c, '"(?:[^"]|"")*"', "")
-    count = F.size(F.split(unquoted, ",", -1)).cast("int")
-    return fields, count
-
-
 def parse_csv_payloads(df: DataFrame, body_col: str, names: list[str], keep: list[str] | None = None,
                        header: bool = True) -> DataFrame:
     """CSV response bodies to rows of text fields, one row per non-empty data line.

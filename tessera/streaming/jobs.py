@@ -2,9 +2,9 @@
 
 Landed tables are read with the file stream source, so files that land
 later are picked up by the next trigger. Each query keeps its progress in a
-checkpoint folder under the lake; sinks are exactly-once (the Parquet file
-sink, or ``foreachBatch`` writing idempotent merges), so a query stopped at
-any point and started again neither loses nor repeats rows.
+checkpoint folder under the lake. Sinks write each batch so that repeating
+it changes nothing; a query stopped at any point and started again neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -42,55 +42,67 @@ def _run(query) -> None:
         raise query.exception()
 
 
+LINE_SCHEMA = ("order_id string, customer_id int, product_id int, quantity string, price decimal(13,4), "
+               "order_date string, source_file string, landed_at timestamp")
+
+
 def ingest_order_lines(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       late_tolerance: str = "30 days", files_per_trigger: int = 16) -> DataFrame:
+                       files_per_trigger: int = 16) -> DataFrame:
     """Streams landed order lines into a typed, de-duplicated Parquet sink; returns the sink.
 
-    Lines equal in all eight raw columns are one delivery. Re-deliveries
-    carry the landing time of the original, so de-duplication state is kept
-    per landing time and released by a watermark on ``landed_at``;
-    ``late_tolerance`` bounds how far out of landing order a genuinely new
-    line may arrive (the stream is read in landing order).
+    Lines equal in all eight raw columns are one delivery. Each trigger
+    appends the lines whose digest the sink lacks, however late they land.
+    Copies share their landing time, so only stored lines from the batch's
+    span of landing times are read. A trigger that is repeated after a stop
+    finds what it wrote before and adds only the rest.
     """
-    stream = landed_stream(spark, source, RAW_SCHEMA, files_per_trigger)
-    # The de-duplication state keeps a 256-bit digest of the line (its JSON form tells NULL
-    # from empty text) instead of the eight text columns.
+    # The JSON form of a line tells NULL from empty text.
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in S.RAW_COLUMNS])), 256)
-    keyed = stream.withColumn("_line", digest).withWatermark("landed_at", late_tolerance)
-    deduped = keyed.dropDuplicates(["_line", "landed_at"])
-    typed = S.type_order_lines(deduped, keep_landing=True)
-    query = (typed.writeStream.format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    _run(query)
-    return spark.read.schema(
-        "order_id string, customer_id int, product_id int, quantity string, price decimal(13,4), "
-        "order_date string, source_file string, landed_at timestamp").parquet(sink)
+    lines = landed_stream(spark, source, RAW_SCHEMA, files_per_trigger).withColumn("line_digest", digest)
 
+    def append(batch: DataFrame, epoch: int) -> None:
+        fresh = batch.dropDuplicates(["line_digest"])
+        if _has(spark, sink):
+            first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
+            landed = F.col("landed_at")
+            stored = spark.read.schema(f"{LINE_SCHEMA}, line_digest string").parquet(sink)
+            near = stored.where(landed.isNull() | landed.between(F.lit(first), F.lit(last)))
+            fresh = fresh.join(near.select("line_digest"), "line_digest", "left_anti")
+        typed = fresh.select(*S.typed_line_columns(), "source_file", "landed_at", "line_digest")
+        typed.write.mode("append").parquet(sink)
 
-def monthly_totals(spark: SparkSession, typed_sink: str, customers: DataFrame, out: str,
-                   checkpoint: str) -> DataFrame:
-    """Streams the typed lines, joins customers and keeps sales totals per (Year, Month).
+    _run(lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    return spark.read.schema(LINE_SCHEMA).parquet(sink)
 
-    The aggregation state has one row per calendar month, so the complete
-    result is small; each trigger rewrites the totals table with it, which
-    makes a replayed trigger harmless. Late lines simply update their month.
+
+def customer_month_totals(spark: SparkSession, typed_sink: str, out: str, checkpoint: str) -> DataFrame:
+    """Streams the typed lines and keeps exact sales totals per (customer_id, Year, Month).
+
+    Each trigger rewrites the totals from the complete state, which makes a
+    replayed trigger harmless. Late lines simply update their month.
     """
-    lines = spark.readStream.schema(
-        "order_id string, customer_id int, product_id int, quantity string, price decimal(13,4), "
-        "order_date string, source_file string, landed_at timestamp").parquet(typed_sink)
-    ids = customers.select(F.col("id").alias("_cid"))
-    joined = lines.join(ids, F.col("customer_id") == F.col("_cid"), "inner")
-    dated = R.with_calendar(joined.withColumn("_amount", S.exact_amount()))
-    totals = dated.groupBy("Year", "Month").agg(F.sum("_amount").alias("_exact"), F.count(F.lit(1)).alias("lines"))
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        write_parquet(batch.select("Year", "Month", F.col("_exact").cast("double").alias("total_sale"), "lines"), out)
-
-    query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
-    return spark.read.parquet(out)
+    lines = spark.readStream.schema(LINE_SCHEMA).parquet(typed_sink)
+    dated = R.with_calendar(lines.withColumn("_amount", S.exact_amount()))
+    totals = dated.groupBy("customer_id", "Year", "Month").agg(
+        F.sum("_amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        write_parquet(batch, out)
+
+    _run(totals.writeStream.outputMode("complete").foreachBatch(store)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return spark.read.schema(totals.schema).parquet(out)
+
+
+def monthly_totals(by_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales totals per (Year, Month) of the customers known now.
+
+    Lines whose customer becomes known only later count from then on.
+    """
+    known = by_customer.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    return known.groupBy("Year", "Month").agg(
+        F.sum("amount").cast("double").alias("total_sale"), F.sum("lines").alias("lines"))
 
 
 def admissions_daily_totals(spark: SparkSession, source: str, countries: DataFrame, store_path: str,
@@ -110,9 +122,10 @@ def admissions_daily_totals(spark: SparkSession, source: str, countries: DataFra
     def merge(batch: DataFrame, epoch: int) -> None:
         rows = A.canonical_countries(batch, countries).select(
             *A.KEY, "year_week", "value", "url", "fetched_at", "extract_id", "line_no")
-        if store.merge(rows) or not _has(spark, out):
-            months = rows.select(F.trunc("date", "month").alias("month")).distinct()
-            republish_months(store, months, out)
+        store.merge(rows)
+        # A trigger repeated after a stop has nothing left to merge but may still have to publish.
+        if store.has_rows():
+            republish_months(store, rows.select(F.trunc("date", "month").alias("month")).distinct(), out)
 
     query = (lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -134,7 +147,7 @@ def republish_months(store: KeyedStore, months: DataFrame | None, out: str) -> N
     """
     current = store.current().withColumn("month", F.trunc("date", "month"))
     if months is not None:
-        current = current.join(F.broadcast(months), "month", "left_semi")
+        current = current.join(months, "month", "left_semi")
     totals = A.daily_occupancy(current).withColumn("month", F.trunc("date", "month"))
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(out))

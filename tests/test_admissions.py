@@ -245,4 +245,4 @@ def test_occupancy_forecast_continues_each_series(spark, sf001):
     for key, fc in per.items():
         days = sorted(r.date for r in fc)
         assert days == [last[key] + dt.timedelta(days=i) for i in range(1, 15)]
-        assert all(r.forecast >= 0 for r in fc if r.method == "linear")
+        assert all(r.forecast >= 0 for r in fc)

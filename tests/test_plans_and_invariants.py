@@ -54,10 +54,11 @@ def test_reports_have_no_python_stage(spark, sf001):
         assert not any(stage in plan_text(job(slices)) for stage in PYTHON_STAGES), job.__name__
 
 
-def test_daily_state_hours_shuffles_once(spark, sf001):
+def test_equipment_reports_spread_a_machine_by_slice(spark, sf001):
     slices = spark.read.parquet(os.path.join(sf001, "equipment_slices.parquet"))
-    text = plan_text(E.daily_state_hours(slices), mode="simple")
-    assert text.count("Exchange hashpartitioning") == 1
+    for job in (E.daily_state_hours, E.monthly_utilization, E.late_loads, E.site_daily_utilization, E.slice_overlaps):
+        first_shuffle = plan_text(job(slices), mode="simple").split("Exchange hashpartitioning")[-1]
+        assert first_shuffle.startswith("(slice_id"), job.__name__
 
 
 def _total(rows, col):

@@ -40,10 +40,8 @@ def test_quantity_quantiles_rank_error(spark, sf001, dataset):
         r = got[None if pid == -1 else int(pid)]
         assert r.n == n
         for p, v in ((0.5, r.q50), (0.9, r.q90)):
-            # With tied values a returned value spans the ranks below+1 .. not-above.
-            lo, hi = (vals < v).sum() + 1, (vals <= v).sum()
-            target, slack = p * n, 0.01 * n + 1
-            assert v in vals and lo - slack <= target <= hi + slack
+            ranks = range((vals < v).sum() + 1, (vals <= v).sum() + 1)
+            assert any(abs(rank - p * n) <= 0.01 * n + 1 for rank in ranks)
 
 
 def test_heavy_hitters(spark, sf001, dataset):
@@ -89,7 +87,7 @@ def test_trend_matches_reference_sql(spark, sf001):
 def test_forecast_continues_each_history(spark, sf001):
     f = J.monthly_sales_forecast(spark, sf001)
     rows = f.collect()
-    assert rows and all(r.forecast_sale >= 0 for r in rows if r.method == "linear")
+    assert rows and all(r.forecast_sale >= 0 and 1 <= r.Month <= 12 for r in rows)
     per_product = {}
     for r in rows:
         per_product.setdefault(r.product_id, []).append((r.Year, r.Month))
@@ -134,11 +132,11 @@ def test_whole_run_publishes_every_report(spark, sf001):
     assert counts["sales.top_selling_pro_percustomer"] > 0 and len(counts) == 14
 
 
-def test_very_large_groups_of_copies_are_drawn_in_chunks(spark):
-    from tessera.operators.sketches import COPIES_PER_CHUNK, bernoulli_sample
+def test_very_large_groups_of_copies_keep_their_share(spark):
+    from tessera.operators.sketches import bernoulli_sample
 
-    # Made-up rows: one line repeated more than twice the chunk size.
-    n = 2 * COPIES_PER_CHUNK + 50_000
+    # Made-up rows: one line repeated very often.
+    n = 250_000
     rep = spark.range(n).selectExpr("'same' AS k")
     kept = bernoulli_sample(rep, 0.01, 11)
     count = kept.count()
