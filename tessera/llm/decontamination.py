@@ -57,7 +57,7 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
 def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row of ``docs``: words, words inside benchmark windows, the items found and the verdict.
 
-    Null and empty texts have no words and aren't contaminated. Rows that
+    ``text_print`` is a hash of the row's text, which tells rows with equal keys apart. Null and empty texts have no words and aren't contaminated. Rows that
     repeat are all judged. A benchmark too large to broadcast at once is
     looked up in parts, with one scan of the documents for each.
     """
@@ -78,7 +78,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                    F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
                    F.count_if(F.col("end") == 0).cast("int").alias("copies"))
               .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
-    return judged.select(key, "n_words", "n_hit", "items", (
+    return judged.select(key, F.col("print").alias("text_print"), "n_words", "n_hit", "items", (
         (F.col("n_hit") > 0) & (F.col("n_hit") >= CONTAMINATED_SHARE * F.col("n_words"))).alias("contaminated"))
 
 
@@ -103,7 +103,11 @@ def _found(docs: DataFrame, windows: DataFrame, sizes: list[int], key: str, text
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose texts aren't contaminated, with all their columns."""
-    judged = contamination(docs, benchmark, key, text)
-    bad = judged.filter("contaminated").select(F.col(key).alias("_contaminated_key")).distinct()
-    return docs.join(bad, docs[key].eqNullSafe(bad["_contaminated_key"]), "left_anti")
+    """The rows of ``docs`` whose texts aren't contaminated, with all their columns.
+
+    Rows that share a key, or have none, are kept or dropped each by its own text.
+    """
+    judged = contamination(docs, benchmark, key, text).filter("contaminated")
+    bad = judged.select(F.col(key).alias("_contaminated_key"), F.col("text_print").alias("_contaminated_print")).distinct()
+    same = (F.xxhash64(docs[text]) == bad["_contaminated_print"]) & docs[key].eqNullSafe(bad["_contaminated_key"])
+    return docs.join(bad, same, "left_anti")

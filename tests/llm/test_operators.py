@@ -94,6 +94,13 @@ def test_benchmark_windows_are_found(spark, docs, texts):
     assert not found[9].contaminated and found[6].contaminated
 
 
+def test_clean_rows_that_share_a_key_with_a_contaminated_one_stay(spark, texts):
+    rows = [(None, texts[6]), (None, texts[9]), (7, texts[6]), (7, texts[9]), (8, None), (8, "")]
+    found = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id int, text string"),
+                                              spark.createDataFrame([(1, texts[6])], "item_id int, text string"))
+    assert sorted(found.collect(), key=str) == sorted([(None, texts[9]), (7, texts[9]), (8, None), (8, "")], key=str)
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
