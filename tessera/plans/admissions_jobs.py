@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.merge import KeyedStore
 from tessera.operators.tables import publish_external, write_parquet
 from tessera.plans import admissions as A
+from tessera.plans import population
 from tessera.plans.layout import Lake
 from tessera.sources.files import read_landed_table
 
@@ -104,6 +105,13 @@ def admissions_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.per_million(A.daily_occupancy(_current(spark, data_dir)), countries)
 
 
+def hospital_load_by_age_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of older inhabitants beside the peak hospital load per million, for every published country."""
+    raw, countries = (read_landed_table(spark, data_dir, name) for name in ("population_raw", "country_lookup"))
+    by_age = population.population_by_age(population.population_cells(raw), countries)
+    return population.hospital_load_by_age(by_age, admissions_per_million(spark, data_dir))
+
+
 def admissions_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days missing inside each feed's daily series."""
     return A.reporting_gaps(_current(spark, data_dir))

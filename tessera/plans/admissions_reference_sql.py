@@ -6,6 +6,8 @@ followed by its comma. Enclosing quotes are then removed and doubled quotes
 become one.
 """
 
+from tessera.plans.population_reference_sql import POPULATION_BY_AGE_SQL
+
 LINES = r"""
 bodies AS (
   SELECT extract_id, fetched_at, string_split(body, chr(10)) AS parts FROM admission_extracts),
@@ -106,3 +108,13 @@ ADMISSIONS_WEEKLY_RATES_SQL = "WITH" + CURRENT + """
 SELECT country, indicator, year_week, avg(value) AS mean_rate, count(*) AS sources FROM current
 WHERE indicator IN ('Weekly new admissions per 100k', 'Weekly new intensive care admissions per 100k')
 GROUP BY 1, 2, 3"""
+
+HOSPITAL_LOAD_BY_AGE_STRUCTURE_SQL = "WITH per_million AS (" + ADMISSIONS_PER_MILLION_SQL + "), by_age AS (" + POPULATION_BY_AGE_SQL + """),
+ranked AS (
+  SELECT country, indicator, per_million, date, row_number() OVER (PARTITION BY country, indicator ORDER BY per_million DESC, date) AS rn
+  FROM per_million WHERE per_million IS NOT NULL)
+SELECT a.country, age_group_65_79 + age_group_80_max AS share_65_plus, b.per_million AS peak_beds_per_million,
+  b.date AS peak_beds_date, i.per_million AS peak_icu_per_million, i.date AS peak_icu_date
+FROM by_age a
+LEFT JOIN ranked b ON b.country = a.country AND b.rn = 1 AND b.indicator = 'Daily bed occupancy'
+LEFT JOIN ranked i ON i.country = a.country AND i.rn = 1 AND i.indicator = 'Daily intensive care occupancy'"""

@@ -92,6 +92,44 @@ def state_transitions(slices: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
+def _moments(slices: DataFrame, bucket_hours: int) -> DataFrame:
+    """Per machine and moment: how many closed slices start and end then, and the moment's time bucket."""
+    s = distinct_slices(slices, "equipment_id", "slice_start", "slice_end").where(
+        F.col("equipment_id").isNotNull() & (F.col("slice_end") > F.col("slice_start")))
+    events = F.explode(F.array(
+        F.struct(F.unix_micros("slice_start").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.unix_micros("slice_end").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
+    return (s.select("equipment_id", events.alias("e")).groupBy("equipment_id", F.col("e.at").alias("at"))
+            .agg(F.sum("e.starts").alias("starts"), F.sum("e.ends").alias("ends"))
+            .withColumn("bucket", F.floor(F.col("at") / (bucket_hours * MICROS_PER_HOUR))))
+
+
+def _running_sum(moments: DataFrame, value: Column, name: str) -> DataFrame:
+    """Adds the sum of ``value`` over a machine's moments so far, inside time buckets with the totals before them."""
+    by_bucket = Window.partitionBy("equipment_id").orderBy("bucket")
+    totals = moments.groupBy("equipment_id", "bucket").agg(F.sum(value).alias("_total"))
+    before = totals.select("equipment_id", "bucket", (F.sum("_total").over(by_bucket) - F.col("_total")).alias("_before"))
+    so_far = F.sum(value).over(Window.partitionBy("equipment_id", "bucket").orderBy("at"))
+    return moments.join(before, ["equipment_id", "bucket"]).withColumn(name, F.col("_before") + so_far).drop("_before")
+
+
+def coverage_spans(slices: DataFrame, bucket_hours: int = 24) -> DataFrame:
+    """Per machine, the unbroken stretches of time with records, and the gap before each.
+
+    A stretch begins where a slice starts while none is open. Numbering these
+    beginnings numbers the stretches, so each is one group of moments and
+    its predecessor is found by number. Slices that touch are one stretch.
+    """
+    opened = _running_sum(_moments(slices, bucket_hours), F.col("starts") - F.col("ends"), "open")
+    begins = (F.col("open") - F.col("starts") + F.col("ends") == 0).cast("int")
+    spans = (_running_sum(opened, begins, "number").groupBy("equipment_id", "number")
+             .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("starts").alias("slices")))
+    previous = spans.select("equipment_id", (F.col("number") + 1).alias("number"), F.col("last").alias("before"))
+    return spans.join(previous, ["equipment_id", "number"], "left").select(
+        "equipment_id", F.timestamp_micros("first").alias("covered_from"), F.timestamp_micros("last").alias("covered_to"),
+        "slices", ((F.col("first") - F.col("before")) / MICROS_PER_HOUR).alias("gap_hours"))
+
+
 def slice_overlaps(slices: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Per machine: unordered pairs of slices whose spans overlap, and the shared hours.
 
@@ -101,15 +139,7 @@ def slice_overlaps(slices: DataFrame, bucket_hours: int = 24) -> DataFrame:
     at the same moment. The sweep runs inside (machine, time bucket); how
     many slices are open at a bucket's begin comes from the bucket totals.
     """
-    width = bucket_hours * MICROS_PER_HOUR
-    s = distinct_slices(slices, "equipment_id", "slice_start", "slice_end").where(
-        F.col("equipment_id").isNotNull() & (F.col("slice_end") > F.col("slice_start")))
-    events = F.explode(F.array(
-        F.struct(F.unix_micros("slice_start").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
-        F.struct(F.unix_micros("slice_end").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
-    moments = (s.select("equipment_id", events.alias("e")).groupBy("equipment_id", F.col("e.at").alias("at"))
-               .agg(F.sum("e.starts").alias("starts"), F.sum("e.ends").alias("ends"))
-               .withColumn("bucket", F.floor(F.col("at") / width)))
+    moments = _moments(slices, bucket_hours)
     change = F.col("starts") - F.col("ends")
     by_bucket = Window.partitionBy("equipment_id").orderBy("bucket")
     buckets = moments.groupBy("equipment_id", "bucket").agg(F.sum(change).alias("change"), F.min("at").alias("first"))

@@ -43,6 +43,11 @@ def equipment_slice_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.slice_overlaps(_slices(spark, data_dir))
 
 
+def equipment_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken stretches of recorded time per machine and the gaps between them."""
+    return E.coverage_spans(_slices(spark, data_dir))
+
+
 def approx_slice_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count and approximate median and 95th percentile of slice duration per state."""
     return E.duration_quantiles(_slices(spark, data_dir))

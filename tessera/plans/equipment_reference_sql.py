@@ -54,3 +54,15 @@ g AS (SELECT site, eventDate, sum(duration_hours) AS total_hours,
         sum(CASE WHEN state = 'RUNNING' THEN duration_hours ELSE 0 END) AS running_hours,
         count(DISTINCT equipment_id) AS machines FROM s GROUP BY site, eventDate)
 SELECT *, CASE WHEN total_hours <> 0 THEN running_hours / total_hours END AS utilization FROM g"""
+
+EQUIPMENT_COVERAGE_SPANS_SQL = "WITH" + SLICES + """
+, v AS (SELECT *, max(slice_end) OVER (PARTITION BY equipment_id ORDER BY slice_start, slice_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+        FROM s WHERE slice_end > slice_start AND equipment_id IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN slice_start <= reached THEN 0 ELSE 1 END)
+        OVER (PARTITION BY equipment_id ORDER BY slice_start, slice_id) AS stretch FROM v),
+g AS (SELECT equipment_id, stretch, min(slice_start) AS covered_from, max(slice_end) AS covered_to, count(*) AS slices
+      FROM n GROUP BY equipment_id, stretch)
+SELECT equipment_id, covered_from, covered_to, slices,
+  (epoch_us(covered_from) - epoch_us(lag(covered_to) OVER (PARTITION BY equipment_id ORDER BY stretch))) / 3600000000.0 AS gap_hours
+FROM g"""

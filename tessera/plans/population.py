@@ -8,7 +8,7 @@ country codes, pivots them to one row per code and joins the country lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_flagged_decimal, split_part_at, strip_pattern
@@ -91,6 +91,47 @@ def share_totals(by_age: DataFrame) -> DataFrame:
     return out.withColumn("plausible", F.coalesce(plausible, F.lit(False)))
 
 
+def year_trend(raw: DataFrame, countries: DataFrame, years: range = range(2010, 2021), key_col: str = "indic_geo") -> DataFrame:
+    """Per published country, age group and year: the share and its change since the first readable year."""
+    key = F.col(f"`{key_col}`")
+    cells = raw.select(
+        strip_pattern(F.substring_index(key, ",", 1), "PC_").alias("age_group"), split_part_at(key, ",", 1).alias("country_code"),
+        *[parse_flagged_decimal(F.col(f"`{year_column(raw, y)}`"), 4, 2).alias(str(y)) for y in years])
+    wide = (cells.where(F.length("country_code") == 2).groupBy("country_code").pivot("age_group", AGE_GROUPS)
+            .agg(*[F.sum(str(y)).alias(str(y)) for y in years]))
+    shares = F.explode(F.array(*[
+        F.struct(F.lit(g).alias("age_group"), F.lit(y).alias("year"), F.col(f"{g}_{y}").alias("share")) for g in AGE_GROUPS for y in years]))
+    whole = (Window.partitionBy("country_code", "age_group").orderBy("year")
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    long = wide.select("country_code", shares.alias("s")).select("country_code", "s.*")
+    changed = long.withColumn("change", F.col("share") - F.first("share", ignorenulls=True).over(whole))
+    return (changed.join(countries, F.col("country_code") == F.col("country_code_2_digit"))
+            .select("country", "age_group", "year", "share", "change"))
+
+
+def indicators_wide(cells: DataFrame, year: int = 2019) -> DataFrame:
+    """One row per geo code and one column for each indicator that occurs, with the year's value."""
+    coded = cells.where(F.col("country_code") != "").withColumn("indicator", F.substring_index("raw_key", ",", 1))
+    return coded.groupBy(F.col("country_code").alias("geo_code")).pivot("indicator").agg(F.sum(f"percentage_{year}"))
+
+
+def hospital_load_by_age(by_age: DataFrame, per_million: DataFrame) -> DataFrame:
+    """Each published country's share of people over 65 beside its peak daily bed and intensive-care load.
+
+    Of several days with the same peak the earliest is named.
+    """
+    def peak(indicator: str) -> Column:
+        load = F.struct("per_million", (-F.unix_date("date")).alias("before"))
+        return F.max(F.when((F.col("indicator") == indicator) & F.col("per_million").isNotNull(), load))
+
+    peaks = per_million.groupBy(F.col("country").alias("_country")).agg(
+        peak("Daily bed occupancy").alias("beds"), peak("Daily intensive care occupancy").alias("icu"))
+    return by_age.join(peaks, F.col("country") == F.col("_country"), "left").select(
+        "country", (F.col("age_group_65_79") + F.col("age_group_80_max")).alias("share_65_plus"),
+        F.col("beds.per_million").alias("peak_beds_per_million"), F.date_from_unix_date(-F.col("beds.before")).alias("peak_beds_date"),
+        F.col("icu.per_million").alias("peak_icu_per_million"), F.date_from_unix_date(-F.col("icu.before")).alias("peak_icu_date"))
+
+
 # --- runnable jobs ---------------------------------------------------------------
 
 
@@ -135,3 +176,14 @@ def population_share_totals_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Per published country, the sum of its age-group shares and whether it is close to 100."""
     raw, countries = _inputs(spark, data_dir)
     return share_totals(population_by_age(population_cells(raw), countries))
+
+
+def population_year_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six age-group shares of every published country from 2010 to 2020."""
+    return year_trend(*_inputs(spark, data_dir))
+
+
+def population_indicators_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2019 values of every indicator in the table as columns, one row per geo code."""
+    raw, _ = _inputs(spark, data_dir)
+    return indicators_wide(population_cells(raw))

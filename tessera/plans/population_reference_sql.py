@@ -60,3 +60,15 @@ SELECT country, CAST(CASE WHEN groups_present > 0 THEN s END AS DECIMAL(17,2)) A
   CAST(groups_present AS INTEGER) AS groups_present,
   coalesce(groups_present = 6 AND s BETWEEN 99.0 AND 101.0, false) AS plausible
 FROM t"""
+
+# One year of the trend: the published table of that year, with one row per age group.
+_ONE_YEAR = "SELECT * FROM (WITH" + CELLS + "," + PIVOT + "," + BY_AGE + """
+SELECT country, country_code_2_digit AS code, 2019 AS year, unnest(['Y0_14', 'Y15_24', 'Y25_49', 'Y50_64', 'Y65_79', 'Y80_MAX']) AS age_group,
+  unnest([age_group_0_14, age_group_15_24, age_group_25_49, age_group_50_64, age_group_65_79, age_group_80_max]) AS share
+FROM by_age)"""
+
+POPULATION_YEAR_TREND_SQL = ("WITH t AS (" + " UNION ALL ".join(_ONE_YEAR.replace("2019", str(y)) for y in range(2010, 2021)) + """)
+SELECT country, age_group, year, share, share - (
+  SELECT min_by(b.share, b.year) FROM t b
+  WHERE b.country = t.country AND b.code = t.code AND b.age_group = t.age_group AND b.share IS NOT NULL) AS change
+FROM t""")

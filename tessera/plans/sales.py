@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import text_to_decimal, text_to_int, text_to_number
+from tessera.functions.parsing import parse_order_date, text_to_decimal, text_to_int, text_to_number
 from tessera.operators.inputs import input_fingerprint
 from tessera.operators.tables import publish_external, publish_managed, publish_stored
 from tessera.plans import customers as cust
@@ -81,6 +81,23 @@ def sales_dataset(lines: DataFrame, customers_with_weather: DataFrame) -> DataFr
                          exact_amount().cast("double").alias("sale_amount"))
 
 
+def lines_with_past_weather(lines: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines of known customers with the observation valid on their order date.
+
+    Weather is looked up once for each distinct place and date, and joined
+    back by both, so a customer with very many lines is spread over the dates.
+    """
+    places = customers.select(F.col("id").alias("_cid"), "lat", "lng")
+    placed = lines.join(places, F.col("customer_id") == F.col("_cid")).withColumns(
+        {"order_date": parse_order_date("order_date"), "sale_amount": exact_amount().cast("double")})
+    known = placed.where(wx.has_coordinate() & F.col("order_date").isNotNull())
+    weather = wx.weather_on_dates(known.select("lat", "lng", F.col("order_date").alias("day")).distinct(), history)
+    weather = weather.withColumnsRenamed({"lat": "_lat", "lng": "_lng"})
+    same = (F.col("lat") == F.col("_lat")) & (F.col("lng") == F.col("_lng")) & (F.col("order_date") == F.col("day"))
+    return placed.join(weather, same, "left").select(
+        "order_id", "customer_id", "product_id", "order_date", "sale_amount", "observed_at", *wx.MEASURES)
+
+
 def orphan_lines(lines_raw: DataFrame, customers: DataFrame) -> DataFrame:
     """Typed lines that the customer join drops, with the reason."""
     typed = lines_raw.select(*typed_line_columns(), F.col("customer_id").alias("raw_customer_id"))

@@ -257,7 +257,7 @@ def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buying customers per month (exact below 1000)."""
+    """Distinct buying customers per month."""
     return An.approx_distinct_customers_by_month(S.build_sales_dataset(spark, data_dir))
 
 
@@ -334,3 +334,27 @@ def weather_fetch(spark: SparkSession, data_dir: str, fetch,
 def customer_order_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: days since the last order and the last 90 days' orders and sales."""
     return R.customer_order_recency(S.build_sales_dataset(spark, data_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in every later month."""
+    return R.customer_retention_cohorts(S.build_sales_dataset(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought in the same order, with their lift over chance."""
+    return R.products_bought_together(S.build_sales_dataset(spark, data_dir))
+
+
+def monthly_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales as delivered against sales after repeats and corrections are resolved."""
+    current = sales_incremental_upsert(spark, data_dir)
+    customers = cust.customer_dimension(_raw(spark, data_dir, "user_payloads")).select(F.col("id").alias("customer_id"))
+    return R.monthly_sales_restated(S.build_sales_dataset(spark, data_dir), current.join(customers, "customer_id", "left_semi"))
+
+
+def weather_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line with the weather last observed at its customer's place by the order date."""
+    lines = S.type_order_lines(_raw(spark, data_dir, "order_lines_raw"))
+    customers = cust.customer_dimension(_raw(spark, data_dir, "user_payloads"))
+    return S.lines_with_past_weather(lines, customers, _raw(spark, data_dir, "weather_history"))

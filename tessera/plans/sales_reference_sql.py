@@ -354,3 +354,50 @@ tried AS (SELECT c.lat, c.lng, p.resolved, coalesce(p.resolved, p.available, 0)
 SELECT t.lat, t.lng, t.attempts, CAST(t.resolved AS INTEGER) AS resolved_round, a.http_status, a.requested_at,
   t.resolved IS NOT NULL AS usable
 FROM tried t LEFT JOIN att a ON t.lat = a.lat AND t.lng = a.lng AND a.attempt = t.attempts"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = WITH_ALL + """, c AS (
+  SELECT *, date_trunc('month', min(odate) OVER (PARTITION BY customer_id)) AS cohort FROM ds WHERE odate IS NOT NULL),
+g AS (
+  SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, odate) AS INTEGER) AS months_since,
+    count(DISTINCT customer_id) AS customers, CAST(sum(amount) AS DOUBLE) AS total_sale FROM c GROUP BY 1, 2),
+s AS (SELECT CAST(cohort AS DATE) AS cohort_month, count(DISTINCT customer_id) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, months_since, cohort_size, customers, customers / cohort_size AS retention, total_sale
+FROM g JOIN s USING (cohort_month)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = WITH_ALL + """, items AS (
+  SELECT DISTINCT order_id, product_id FROM ds WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS n FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders, x.n AS orders_a, y.n AS orders_b,
+  orders * (SELECT count(DISTINCT order_id) FROM items) / (x.n * y.n) AS lift
+FROM pairs JOIN sold x ON x.product_id = product_a JOIN sold y ON y.product_id = product_b"""
+
+MONTHLY_SALES_RESTATED_SQL = WITH_ALL + f""", latest AS ({SALES_INCREMENTAL_UPSERT_SQL}),
+now AS (
+  SELECT {ORDER_DATE_EXPR} AS d,
+    CASE WHEN regexp_matches(trim(quantity), {DEC_RE}) THEN TRY_CAST(trim(quantity) AS DECIMAL(24,8)) END * price AS amount
+  FROM latest WHERE customer_id IN (SELECT id FROM customers)),
+both_kinds AS (
+  SELECT Year, Month, 1 AS delivered, amount FROM ds WHERE product_id IS NOT NULL
+  UNION ALL SELECT CAST(year(d) AS INTEGER), CAST(month(d) AS INTEGER), 0, amount FROM now)
+SELECT Year, Month, count(*) FILTER (WHERE delivered = 1) AS delivered_lines,
+  count(*) FILTER (WHERE delivered = 0) AS current_lines,
+  CAST(sum(amount) FILTER (WHERE delivered = 1) AS DOUBLE) AS delivered_total,
+  CAST(sum(amount) FILTER (WHERE delivered = 0) AS DOUBLE) AS current_total
+FROM both_kinds GROUP BY Year, Month"""
+
+WEATHER_AT_ORDER_TIME_SQL = WITH_ALL + """, seen AS (
+  SELECT * FROM weather_history
+  WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END),
+asked AS (SELECT DISTINCT lat, lng, odate FROM ds WHERE lat <> '' AND lng <> '' AND odate IS NOT NULL),
+found AS (
+  SELECT a.lat, a.lng, a.odate, s.observed_at, s.body, row_number() OVER (
+    PARTITION BY a.lat, a.lng, a.odate ORDER BY s.observed_at DESC, s.observation_id DESC) AS rn
+  FROM asked a JOIN seen s ON a.lat = s.lat AND a.lng = s.lng AND CAST(s.observed_at AS DATE) <= a.odate)
+SELECT order_id, customer_id, product_id, ds.odate AS order_date, CAST(amount AS DOUBLE) AS sale_amount, observed_at,
+  json_extract_string(body, '$.main.humidity') AS humidity,
+  TRY_CAST(json_extract_string(body, '$.main.temp') AS DECIMAL(10,4)) AS Temperature,
+  json_extract_string(body, '$.main.pressure') AS Pressure, json_extract_string(body, '$.wind.speed') AS Wind_speed
+FROM ds LEFT JOIN found f ON ds.lat = f.lat AND ds.lng = f.lng AND ds.odate = f.odate AND rn = 1"""

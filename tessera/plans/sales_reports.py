@@ -181,3 +181,55 @@ def customer_order_recency(ds: DataFrame, window_days: int = 90) -> DataFrame:
     return g.select("customer_id", "last_order_date",
                     F.datediff(F.col("_ref"), F.col("last_order_date")).alias("days_since_last_order"),
                     "orders_recent", "sales_recent")
+
+
+def customer_retention_cohorts(ds: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed over the later months.
+
+    Lines are summed per customer and month first, so the window over one
+    customer sees at most one row per month.
+    """
+    dated = with_calendar(ds).where(F.col("_date").isNotNull())
+    monthly = dated.groupBy("customer_id", F.trunc("_date", "month").alias("month")).agg(F.sum(exact_amount()).alias("_exact"))
+    placed = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = placed.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), _money(F.sum("_exact")).alias("total_sale"))
+    first = F.when(F.col("months_since") == 0, F.col("customers"))
+    sized = cohorts.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort_month")))
+    return sized.select("cohort_month", "months_since", "cohort_size", "customers",
+                        (F.col("customers") / F.col("cohort_size")).alias("retention"), "total_sale")
+
+
+def products_bought_together(ds: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with how much more often than by chance (``lift``).
+
+    A product counts once per order. Lines without an order id or product
+    belong to no order. Pairs are made within single orders, which hold a
+    handful of products, and are combined before their shuffle.
+    """
+    items = ds.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    left, right = items.toDF("order_id", "product_a"), items.toDF("order_id", "product_b")
+    pairs = (left.join(right, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    sold = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = items.agg(F.countDistinct("order_id").alias("_all"))
+    lift = F.col("orders").cast("double") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (pairs.join(sold.toDF("product_a", "orders_a"), "product_a").join(sold.toDF("product_b", "orders_b"), "product_b")
+            .join(F.broadcast(total)).select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift")))
+
+
+def monthly_sales_restated(ds: DataFrame, current: DataFrame) -> DataFrame:
+    """Per month, the lines and sales as delivered against those of the current line versions.
+
+    ``current`` holds one version per order and product. Each row counts in
+    the month of its own order date; unreadable dates form one group.
+    """
+    def measured(rows: DataFrame, name: str) -> DataFrame:
+        return with_calendar(rows).select("Year", "Month", F.lit(name).alias("kind"), exact_amount().alias("_exact"))
+
+    rows = measured(ds.where(F.col("product_id").isNotNull()), "delivered").unionByName(measured(current, "current"))
+    kinds = ("delivered", "current")
+    return rows.groupBy("Year", "Month").agg(
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_lines") for k in kinds],
+        *[_money(F.sum(F.when(F.col("kind") == k, F.col("_exact")))).alias(f"{k}_total") for k in kinds])

@@ -8,10 +8,10 @@ are enriched by an equi-join on the stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import text_to_decimal
+from tessera.functions.parsing import text_to_decimal, utc_date
 from tessera.functions.urls import build_request_url
 from tessera.sources.payloads import is_json_object
 
@@ -47,6 +47,16 @@ def weather_fields(responses: DataFrame) -> DataFrame:
     )
 
 
+def _stored_measures() -> list[Column]:
+    """The four measures as customers and lines carry them."""
+    return [
+        F.col("m.main.pressure").alias("Pressure"),
+        text_to_decimal(F.col("m.main.temp"), 10, 4).alias("Temperature"),
+        F.col("m.main.humidity").alias("humidity"),
+        F.col("m.wind.speed").alias("Wind_speed"),
+    ]
+
+
 def weather_observations(responses: DataFrame) -> DataFrame:
     """One current observation per (lat, lng) text pair: the latest usable response.
 
@@ -55,19 +65,29 @@ def weather_observations(responses: DataFrame) -> DataFrame:
     Temperature is a decimal rounded half up to four places. A measure the
     chosen response lacks stays NULL (older responses never fill gaps).
     """
-    m = _measures(responses).select(
-        "lat", "lng", "requested_at", "request_id",
-        F.col("m.main.pressure").alias("Pressure"),
-        text_to_decimal(F.col("m.main.temp"), 10, 4).alias("Temperature"),
-        F.col("m.main.humidity").alias("humidity"),
-        F.col("m.wind.speed").alias("Wind_speed"),
-    )
+    m = _measures(responses).select("lat", "lng", "requested_at", "request_id", *_stored_measures())
     cols = ["Pressure", "Temperature", "humidity", "Wind_speed"]
     latest = m.groupBy("lat", "lng").agg(F.max(F.struct("requested_at", "request_id", *cols)).alias("o"))
     return latest.select("lat", "lng", *[F.col(f"o.{c}").alias(c) for c in cols],
                          F.col("o.requested_at").alias("observed_at"))
 
 
+def weather_on_dates(wanted: DataFrame, history: DataFrame) -> DataFrame:
+    """For each distinct ``(lat, lng, day)``: the latest usable observation up to the end of that UTC day.
+
+    Ties go to the higher observation id, and nothing fills measures that
+    the observation lacks. Observations are cut to one per place and day
+    first, so the window of a place holds at most two rows per day.
+    """
+    seen = _measures(history).select("lat", "lng", utc_date("observed_at").alias("day"),
+                                     F.struct("observed_at", "observation_id", *_stored_measures()).alias("o"))
+    daily = seen.groupBy("lat", "lng", "day").agg(F.max("o").alias("o"))
+    marks = daily.withColumn("asked", F.lit(False)).unionByName(wanted.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("lat", "lng").orderBy("day", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = marks.withColumn("o", F.last("o", ignorenulls=True).over(so_far)).where("asked")
+    return found.select("lat", "lng", "day", "o.observed_at", *[F.col(f"o.{c}").alias(c) for c in MEASURES])
+
+
 def enrich_customers(customers: DataFrame, observations: DataFrame) -> DataFrame:
     """Every customer with the stored measures of its exact (lat, lng) text.
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_lines_raw", "user_payloads", "weather_payloads", "population_raw", "country_lookup",
+TABLES = ["order_lines_raw", "user_payloads", "weather_payloads", "weather_history", "population_raw", "country_lookup",
           "admission_extracts", "equipment_slices"]
 
 

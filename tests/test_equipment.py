@@ -18,6 +18,7 @@ CASES = [
     (J.equipment_monthly_utilization, Q.EQUIPMENT_MONTHLY_UTILIZATION_SQL),
     (J.equipment_state_transitions, Q.EQUIPMENT_STATE_TRANSITIONS_SQL),
     (J.equipment_slice_overlaps, Q.EQUIPMENT_SLICE_OVERLAPS_SQL),
+    (J.equipment_coverage_spans, Q.EQUIPMENT_COVERAGE_SPANS_SQL),
     (J.equipment_slice_snapshot, Q.EQUIPMENT_SLICE_SNAPSHOT_SQL),
     (J.equipment_slice_merge, Q.EQUIPMENT_SLICE_MERGE_SQL),
     (J.equipment_site_daily_utilization, Q.EQUIPMENT_SITE_DAILY_UTILIZATION_SQL),

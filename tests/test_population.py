@@ -6,6 +6,8 @@ import pytest
 
 from tessera.plans import population as P
 from tessera.plans import population_reference_sql as Q
+from tessera.plans.admissions_jobs import hospital_load_by_age_structure
+from tessera.plans.admissions_reference_sql import HOSPITAL_LOAD_BY_AGE_STRUCTURE_SQL
 from tests.compare import compare_with_sql
 
 CASES = [
@@ -15,6 +17,8 @@ CASES = [
     (P.population_codes_unmatched_job, Q.POPULATION_CODES_UNMATCHED_SQL, False),
     (P.country_lookup_duplicate_codes_job, Q.COUNTRY_LOOKUP_DUPLICATE_CODES_SQL, False),
     (P.population_share_totals_job, Q.POPULATION_SHARE_TOTALS_SQL, False),
+    (P.population_year_trend_job, Q.POPULATION_YEAR_TREND_SQL, False),
+    (hospital_load_by_age_structure, HOSPITAL_LOAD_BY_AGE_STRUCTURE_SQL, False),
 ]
 
 
@@ -40,3 +44,11 @@ def test_cleaning_edge_cases(spark):
     pivot = P.pivot_by_code(P.population_cells(raw)).collect()
     assert len(pivot) == 1 and pivot[0]["country_code"] == "AT"
     assert float(pivot[0]["Y0_14"]) == 31.2 and pivot[0]["Y25_49"] is None
+
+
+def test_every_indicator_becomes_a_column(spark):
+    rows = [("PC_Y0_14,AT", "15.6 "), ("OLDDEP_RT,AT", "30.1 p"), ("OLDDEP_RT,AT11", "29.0"), ("OLDDEP_RT", "1.0"), ("PC_Y0_14,", "2.0")]
+    wide = P.indicators_wide(P.population_cells(spark.createDataFrame(rows, "indic_geo string, y2019 string")))
+    assert set(wide.columns) == {"geo_code", "PC_Y0_14", "OLDDEP_RT"}
+    found = {r.geo_code: (r.PC_Y0_14, r.OLDDEP_RT) for r in wide.collect()}
+    assert {k: tuple(v and float(v) for v in r) for k, r in found.items()} == {"AT": (15.6, 30.1), "AT11": (None, 29.0)}

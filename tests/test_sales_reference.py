@@ -48,15 +48,21 @@ CASES = [
     ("weather_lookup_retry", Q.WEATHER_LOOKUP_RETRY_SQL, False),
 ]
 RAW_CASES = CASES[-9:-4]
+LATER_CASES = [
+    ("customer_retention_cohorts", Q.CUSTOMER_RETENTION_COHORTS_SQL, False),
+    ("products_bought_together", Q.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("monthly_sales_restated", Q.MONTHLY_SALES_RESTATED_SQL, False),
+    ("weather_at_order_time", Q.WEATHER_AT_ORDER_TIME_SQL, False),
+]
 
 
-@pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("name,sql,ordered", CASES + LATER_CASES, ids=[c[0] for c in CASES + LATER_CASES])
 def test_matches_reference_sql(spark, sf001, name, sql, ordered):
     df = getattr(J, name)(spark, sf001)
     compare_with_sql(df, sf001, sql, ordered=ordered)
 
 
-ODD_CASES = CASES[:12] + CASES[-3:]
+ODD_CASES = CASES[:12] + CASES[-3:] + LATER_CASES
 
 
 @pytest.mark.parametrize("name,sql,ordered", ODD_CASES, ids=[c[0] for c in ODD_CASES])
