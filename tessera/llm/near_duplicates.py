@@ -164,6 +164,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     words are similar. A text without words is alone with others like it
     under ``words_group`` 0 and keeps its own key as group.
     """
+    grouped = _word_groups(docs, key, text, similarity)
+    least = grouped.groupBy("words_group").agg(F.min("key").alias("group_id"))
+    alone = F.when(F.col("words_print") == 0, F.col("key")).otherwise(F.col("group_id"))
+    return (grouped.join(least, "words_group")
+            .select(F.col("key").alias(key), "row_print", "words_group", alone.alias("group_id")))
+
+
+def _word_groups(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """``key``, ``row_print``, ``words_print`` and ``words_group`` of every row."""
     schema = docs.select(F.col(key).alias("key")).schema["key"].dataType.simpleString()
     marked = tx.cut_lineage(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("row_print"), F.col(text).alias("text"))
                             .mapInArrow(_bands, f"key {schema}, row_print long, words_print long, bands array<long>"))
@@ -176,11 +185,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = links.unionByName(_linked(rare, bodies, similarity)[0])
     groups = connected_components(links, "words_print", "hub").toDF("words_print", "words_group")
     joined = marked.drop("bands").join(groups, "words_print", "left")
-    grouped = joined.withColumn("words_group", F.coalesce("words_group", "words_print"))
-    least = grouped.groupBy("words_group").agg(F.min("key").alias("group_id"))
-    alone = F.when(F.col("words_print") == 0, F.col("key")).otherwise(F.col("group_id"))
-    return (grouped.join(least, "words_group")
-            .select(F.col("key").alias(key), "row_print", "words_group", alone.alias("group_id")))
+    return joined.withColumn("words_group", F.coalesce("words_group", "words_print"))
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
@@ -247,9 +252,9 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Texts without words are all kept, as they have nothing to compare.
     """
-    groups = near_duplicate_groups(docs, key, text, similarity)
-    kept = groups.filter("words_group != 0").groupBy("words_group").agg(F.min(F.struct(key, "row_print")).alias("kept"))
-    chosen = kept.select(F.col(f"kept.{key}").alias("_kept_key"), F.col("kept.row_print").alias("_kept_print"))
+    groups = _word_groups(docs, key, text, similarity).filter("words_group != 0")
+    kept = groups.groupBy("words_group").agg(F.min(F.struct("key", "row_print")).alias("kept"))
+    chosen = kept.select(F.col("kept.key").alias("_kept_key"), F.col("kept.row_print").alias("_kept_print"))
     wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^ \t\n\r\x0B\f]")
     marked = docs.withColumn("_print", F.xxhash64(text))
     with_words = marked.filter(~wordless).join(
