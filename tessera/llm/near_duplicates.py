@@ -11,8 +11,10 @@ only up to the time when every register is filled.
 Texts that agree in a band of registers become candidates. Within a bucket
 each text is compared with one hub, the text that meets most others over
 all bands, so no bucket expands into all its pairs. Buckets with a text
-unlike its hub are divided again, by the rarest shingles of their texts. Candidates are
-verified by the exact overlap of the multisets.
+unlike its hub are divided again, by the rarest shingles of their texts.
+Where texts of different groups still share such a shingle, more and more
+of them serve as hubs, until every pair is in one group or ruled out.
+Candidates are verified by the exact overlap of the multisets.
 """
 
 from __future__ import annotations
@@ -182,8 +184,9 @@ def _word_groups(docs: DataFrame, key: str, text: str, similarity: float) -> Dat
     links, unlike = _linked(buckets, bodies, similarity)
     missed = buckets.join(tx.cut_lineage(unlike.select("band").distinct()), "band", "left_semi").select("words_print").distinct()
     rare = tx.cut_lineage(_shared(_rare_shingles(bodies.join(missed, "words_print", "left_semi"), similarity)))
-    links = links.unionByName(_linked(rare, bodies, similarity)[0])
-    groups = connected_components(links, "words_print", "hub").toDF("words_print", "words_group")
+    more, unlike = _linked(rare, bodies, similarity)
+    unsettled = rare.join(tx.cut_lineage(unlike.select("band").distinct()), "band", "left_semi")
+    groups = _settled(links.unionByName(more), unsettled, bodies, similarity)
     joined = marked.drop("bands").join(groups, "words_print", "left")
     return joined.withColumn("words_group", F.coalesce("words_group", "words_print"))
 
@@ -205,6 +208,46 @@ def _linked(buckets: DataFrame, bodies: DataFrame, similarity: float) -> tuple[D
     return alike, members.join(alike, ["words_print", "hub"], "left_anti")
 
 
+def _settled(links: DataFrame, buckets: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """``words_print`` and ``words_group`` of linked texts, after all pairs in the buckets are in one group or ruled out.
+
+    Every text has a level, each held by a sixteenth as many texts as the
+    one below. From the highest level on, its texts are compared with those
+    of other groups in their buckets and then leave. So a large group comes
+    together by few comparisons, and what is left to compare stays small.
+    """
+    groups = connected_components(links, "words_print", "hub").toDF("words_print", "words_group")
+    level = 16 - F.length(F.hex(F.xxhash64("words_print")))
+    left = _of_several_groups(buckets.join(groups, "words_print", "left").select(
+        "band", "words_print", "place", "size", level.alias("level"), F.coalesce("words_group", "words_print").alias("group")))
+    links = groups.toDF("words_print", "hub")
+    merged = False
+    while (top := left.agg(F.max("level")).first()[0]) is not None:
+        hubs = tx.cut_lineage(left.filter(F.col("level") == top).select(
+            "band", *(F.col(c).alias(f"hub_{c}") for c in ("words_print", "place", "size", "group"))))
+        # The first shingle that two texts share bounds their overlap by what follows it.
+        overlap = 1 + F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place"))
+        can_reach = overlap * (1 + similarity) >= similarity * (F.col("size") + F.col("hub_size")) - 1e-6
+        once = (F.col("level") < top) | (F.col("words_print") < F.col("hub_words_print"))
+        pairs = (left.join(tx.broadcast_if_small(hubs), "band").filter((F.col("group") != F.col("hub_group")) & once & can_reach)
+                 .select("words_print", F.col("hub_words_print").alias("hub"), "group", "hub_group").distinct())
+        alike = tx.cut_lineage(_similar(tx.cut_lineage(pairs), bodies, similarity))
+        left = left.filter(F.col("level") < top)
+        if not alike.isEmpty():
+            links, merged = links.unionByName(alike.select("words_print", "hub")), True
+            joint = connected_components(alike, "group", "hub_group").toDF("group", "joint")
+            left = left.join(joint, "group", "left").withColumn("group", F.coalesce("joint", "group")).drop("joint")
+        left = _of_several_groups(left)
+    return connected_components(links, "words_print", "hub").toDF("words_print", "words_group") if merged else groups
+
+
+def _of_several_groups(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets whose texts aren't all in one group."""
+    buckets = tx.cut_lineage(buckets)
+    mixed = buckets.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).filter("a != b").select("band")
+    return tx.cut_lineage(buckets.join(tx.broadcast_if_small(tx.cut_lineage(mixed)), "band", "left_semi"))
+
+
 def _rare_shingles(bodies: DataFrame, similarity: float) -> DataFrame:
     """The rarest shingles of each text, as many as two similar texts can't all differ in.
 
@@ -225,7 +268,7 @@ def _rare_shingles(bodies: DataFrame, similarity: float) -> DataFrame:
     known = all_of_them.join(all_of_them.groupBy("band").count(), "band")
     by_text = Window.partitionBy("words_print")
     ranked = known.withColumns({"place": F.row_number().over(by_text.orderBy("count", "band")), "size": F.count("*").over(by_text)})
-    return ranked.filter(F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).select("words_print", "band")
+    return ranked.filter(F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).select("words_print", "band", "place", "size")
 
 
 def _bodies(wanted: DataFrame, docs: DataFrame, marked: DataFrame, text: str) -> DataFrame:
@@ -242,8 +285,14 @@ def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFram
     left = bodies.join(tx.broadcast_if_small(pairs), "words_print")
     hubs = bodies.join(tx.broadcast_if_small(tx.cut_lineage(pairs.select(F.col("hub").alias("words_print")).distinct())),
                        "words_print", "left_semi").toDF("hub", "hub_body")
-    return (left.join(hubs, "hub").filter(multiset_similarity("body", "hub_body") >= similarity)
-            .select("words_print", "hub"))
+    return (left.join(_broadcast_if_short(hubs, "hub_body"), "hub").filter(multiset_similarity("body", "hub_body") >= similarity)
+            .select(*pairs.columns))
+
+
+def _broadcast_if_short(texts: DataFrame, column: str, most_bytes: int = 1 << 25) -> DataFrame:
+    """Marks texts for broadcasting while they are short together, so that the texts they meet needn't move for each pair."""
+    size = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return F.broadcast(texts) if size <= most_bytes else texts
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -72,6 +72,30 @@ def test_near_duplicates_are_grouped(docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
 
 
+def test_every_link_among_edited_copies_is_found(spark):
+    # Made-up copies of one text, edited so that pairs lie on both sides of the limit.
+    stock, rng, copies = words(20, 300).split(), random.Random(21), []
+    for _ in range(1000):
+        own = list(stock)
+        for place in rng.sample(range(5, 295, 6), 5):
+            own[place] = f"edit{rng.randrange(12)}"
+        copies.append(" ".join(own))
+    runs = [set(zip(*[t.split()[i:] for i in range(5)], strict=False)) for t in copies]
+    number = {s: i for i, s in enumerate(set().union(*runs))}
+    holds = np.zeros((len(copies), len(number)), np.float32)
+    for row, own in zip(holds, runs, strict=True):
+        row[[number[s] for s in own]] = 1
+    both, size = holds @ holds.T, holds.sum(axis=1)
+    alike = both / (size[:, None] + size - both) >= 0.8
+    least = np.arange(len(copies))
+    while (lower := np.where(alike, least, len(copies)).min(axis=1)).tolist() != least.tolist():
+        least = lower
+    assert 10 < len(set(least.tolist())) < 990
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == dict(enumerate(least.tolist()))
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = (" ".join(map(str, range(n))) + " a b c d e f g" * k for n, k in ((300, 6), (260, 9)))
     counts = [Counter(zip(*[t.split()[i:] for i in range(5)], strict=False)) for t in (a, b)]
