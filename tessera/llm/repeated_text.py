@@ -12,7 +12,9 @@ Phrases that only share the gram, or that meet a partition's end, go on.
 The second step gets the text of one phrase of each kind and sorts all
 suffixes of these phrases that start a window, again partition by
 partition: a multikey sort, eight bytes at a time, that goes on with the
-suffixes that are still equal.
+suffixes that are still equal. A gram with very many phrases, such as a line
+that stands in much of the corpus, would fill one partition. Its windows are
+dealt by all of their bytes instead, and counted.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from tessera.llm import text as tx
 
 PASSAGE = 200
 GRAM = 16
+#: Most phrases with one gram that are sorted together, about a megabyte of text.
+CROWD = 1 << 11
 _WINDOWS = PASSAGE - GRAM + 1
 _PHRASE_FIELDS = "gram long, phrase long, row long, at int, first int, last int"
 
@@ -172,6 +176,22 @@ def _sort_phrases(held: list[tuple]) -> pa.RecordBatch:
                                       ["row", "first", "last"])
 
 
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every window of phrases, with its text's fingerprint and its start there."""
+    for batch in batches:
+        data = batch.column("body").to_pylist()
+        rows, firsts = batch.column("row").to_numpy(), batch.column("first").to_numpy()
+        for part in tx.blocks(data):
+            joined, starts = tx.joined(data[part])
+            counts = np.diff(starts) - PASSAGE
+            owner = np.repeat(np.arange(len(counts)), counts)
+            inner = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            begin = starts[owner] + inner
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_signed(tx.RollingHash(joined).of(begin, begin + PASSAGE))), pa.array(rows[part][owner]),
+                 pa.array((firsts[part][owner] + inner).astype(np.int32))], ["window", "row", "first"])
+
+
 def _cut(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int, int]:
     """What is left of a text without the bytes of its repeated windows, the bytes removed and the runs.
 
@@ -205,13 +225,27 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
         phrases.repartitionByRange(parts, "gram", "phrase", "row", "at").sortWithinPartitions("gram", "phrase")
         .mapInArrow(_compared, "gram long, row long, first int, last int, open boolean"))
     known = compared.filter("not open").select("row", "first", "last")
-    wanted = compared.filter("open").groupBy("row").agg(F.collect_set(F.struct("gram", "first", "last")).alias("phrases"))
-    bodies = (texts.dropDuplicates(["row"]).join(wanted, "row")
-              .select("row", F.encode("body", "utf-8").alias("body"), F.explode("phrases").alias("p"))
-              .select("p.gram", "row", "p.first", F.substring("body", F.col("p.first") + 1, F.col("p.last") - F.col("p.first") + PASSAGE).alias("body")))
-    border = (bodies.repartitionByRange(parts, "gram").sortWithinPartitions("gram")
-              .mapInArrow(_border_repeats, "row long, first int, last int"))
-    return known.unionByName(border)
+    opened = compared.filter("open")
+    crowded = tx.cut_lineage(opened.groupBy("gram").count().filter(F.col("count") > CROWD).select("gram"))
+    crowds = tx.broadcast_if_small(crowded)
+    border = (_phrase_bodies(texts, opened.join(crowds, "gram", "left_anti")).repartitionByRange(parts, "gram")
+              .sortWithinPartitions("gram").mapInArrow(_border_repeats, "row long, first int, last int"))
+    known = known.unionByName(border)
+    if crowded.isEmpty():
+        return known
+    windows = (_phrase_bodies(texts, opened.join(crowds, "gram", "left_semi")).select("row", "first", "body")
+               .mapInArrow(_window_rows, "window long, row long, first int"))
+    several = tx.cut_lineage(windows.groupBy("window").count().filter("count > 1").select("window"))
+    return known.unionByName(windows.join(tx.broadcast_if_small(several), "window", "left_semi")
+                             .select("row", "first", F.col("first").alias("last")))
+
+
+def _phrase_bodies(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The bytes of phrases, cut from their texts."""
+    wanted = phrases.groupBy("row").agg(F.collect_set(F.struct("gram", "first", "last")).alias("phrases"))
+    return (texts.dropDuplicates(["row"]).join(wanted, "row")
+            .select("row", F.encode("body", "utf-8").alias("body"), F.explode("phrases").alias("p"))
+            .select("p.gram", "row", "p.first", F.substring("body", F.col("p.first") + 1, F.col("p.last") - F.col("p.first") + PASSAGE).alias("body")))
 
 
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:

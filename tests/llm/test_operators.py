@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (decontamination, language_id, license_scan, near_duplicates, packing, quality_rules,
@@ -64,6 +65,22 @@ def test_repeated_windows_match_a_direct_search(docs, texts):
     assert sorted((r.n_bytes, r.n_removed, bytes(r.text_bytes)) for r in rows) == sorted(expected)
 
 
+def test_a_passage_in_very_many_texts_is_spread_over_tasks(spark):
+    common = words(30, 50)[:230]
+    texts = [f"{words(100 + i, 12)} {common} {words(9000 + i, 12)}" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    expected = {k: len({j for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1 for j in range(i, i + 200)}) for k, t in enumerate(texts)}
+    assert {r.doc_id: r.n_removed for r in repeated_text.without_repeats(docs).collect()} == expected
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        found = repeated_text.repeated_windows(docs).select("row", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert max(Counter(r.task for r in found).values()) < len(texts) / 2
+
+
 def test_near_duplicates_are_grouped(docs):
     groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups[9] == groups[10] == groups[11] == 9
