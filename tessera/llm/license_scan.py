@@ -1,7 +1,7 @@
 """Finds the licence of every file: from its own text, or from the nearest directory above with a licence file.
 
-Each line of a file, and each file as a whole, is compared with notice
-templates by the cosine of sparse TF-IDF vectors. Document frequencies are
+Each line of a file, each run of up to eight lines, and each file as a whole
+is compared with notice templates by the cosine of sparse TF-IDF vectors. Document frequencies are
 counted over all lines of the corpus. A file without a notice of its own
 inherits the licence of the nearest directory that holds a licence file.
 """
@@ -9,7 +9,7 @@ inherits the licence of the nearest directory that holds a licence file.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,10 @@ from pyspark.sql.functions import pandas_udf
 from tessera.llm import text as tx
 
 SIMILARITY = 0.6
+#: Most lines that a wrapped notice is looked for in.
+RUN_LINES = 8
+#: Many licences come with these words too, so they only count where no licence is stated.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 #: Names of files that state the licence of their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.(txt|md))?$"
 
@@ -47,6 +51,7 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["Released to the public domain under CC0 1.0."],
+    RESERVED: ["All rights reserved."],
 }
 
 
@@ -125,8 +130,34 @@ def _best(text_of: np.ndarray, words: tx.Words, n_texts: int, known: Templates)
     return best, which
 
 
+def _runs(text_of: np.ndarray, words: tx.Words, known: Templates, least: float) -> tuple[np.ndarray, tx.Words]:
+    """Runs of neighbouring lines as parts of their own, without those whose other words rule out a cosine of ``least``."""
+    n = len(text_of)
+    found, at = _known(words, known.words)
+    weight = np.bincount(words.text[found], weights=known.weights[at[found]], minlength=n)
+    others = np.bincount(words.text[~found], minlength=n) * known.unknown**2
+    weight, others = (np.concatenate([[0], np.cumsum(x)]) for x in (weight, others))
+    starts, widths = [], []
+    for width in range(2, min(RUN_LINES, n) + 1):
+        start = np.arange(n - width + 1)
+        most = weight[start + width] - weight[start]
+        able = (most > 0) & (most**2 * (1 - least**2) >= least**2 * (others[start + width] - others[start]) - 1e-6)
+        start = start[able & (text_of[start] == text_of[start + width - 1])]
+        starts.append(start)
+        widths.append(np.full(len(start), width))
+    start, width = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, widths))
+    begin, counts = words.first[start], words.first[start + width] - words.first[start]
+    part = np.repeat(np.arange(len(start)), counts)
+    place = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts, counts) + begin[part]
+    return text_of[start], words._replace(hashes=words.hashes[place], text=part)
+
+
 def own_licence(text: Column | str, known: Templates, least: float = SIMILARITY) -> Column:
     """Struct of the licence that a text states (null: none) and the cosine of the closest notice."""
+    reserved = np.array([name == RESERVED for name in known.names], bool)
+    kinds = [replace(known, names=[n for n, k in zip(known.names, kind, strict=True) if k], vectors=known.vectors[kind])
+             for kind in (~reserved, reserved)]
+
     @pandas_udf("licence string, cosine double")
     def matched(texts: pd.Series) -> pd.DataFrame:
         names, cosines = [], []
@@ -134,12 +165,18 @@ def own_licence(text: Column | str, known: Templates, least: float = SIMILARITY)
         for part in tx.blocks(data):
             n = part.stop - part.start
             words, text_of = _lines(data[part])
-            best, which = _best(text_of, words, n, known)
             whole = words._replace(text=text_of[words.text])
-            of_all, which_all = _best(np.arange(n), whole, n, known)
-            which, best = np.where(of_all > best, which_all, which), np.maximum(best, of_all)
-            names += [known.names[i] if c >= least else None for i, c in zip(which, best, strict=True)]
-            cosines += best.tolist()
+            parts = [(text_of, words), _runs(text_of, words, known, least), (np.arange(n), whole)]
+            name, cosine = np.full(n, None, object), np.zeros(n)
+            for kind in kinds:
+                stated = cosine >= least
+                for part_of, own in parts:
+                    best, which = _best(part_of, own, n, kind)
+                    better = ~stated & (best > cosine)
+                    name[better] = np.array([*kind.names, None], object)[which[better]]
+                    cosine[better] = best[better]
+            names += np.where(cosine >= least, name, None).tolist()
+            cosines += cosine.tolist()
         return pd.DataFrame({"licence": names, "cosine": cosines})
 
     return matched(text)

@@ -209,6 +209,17 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert found["a/own.txt"] == ("Apache-2.0", "a/own.txt") and found["z.txt"] == found[None] == (None, None)
 
 
+def test_reserved_rights_and_wrapped_notices_are_found(spark):
+    # Made-up files around real notice wordings.
+    wrapped = ("# Licensed under the Apache License,\n# Version 2.0 (the \"License\"); you may\n# not use this file except\n"
+               "# in compliance with\n# the License.")
+    files = [("LICENSE", "Released under the MIT License."), ("a.txt", f"{words(40, 60)}\nAll rights reserved.\n{words(41, 60)}"),
+             ("b.py", f"{words(42, 200)}\n{wrapped}\n{words(43, 200)}"), ("c.txt", "All rights reserved.\nLicensed under the BSD 3-Clause License."),
+             ("d.txt", words(44, 90))]
+    found = {r.path: r.licence for r in license_scan.scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"LICENSE": "MIT", "a.txt": license_scan.RESERVED, "b.py": "Apache-2.0", "c.txt": "BSD-3-Clause", "d.txt": "MIT"}
+
+
 def test_empty_tables_give_empty_results(spark, nothing, docs):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
