@@ -26,6 +26,8 @@ from tessera.llm.text import cut_lineage
 
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A token that the vocabulary adds to its merges; it's found before a text is split.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 PIECE_FIELDS = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 MERGED_PARTITIONS = 32
 CACHED_PIECES = 600_000
@@ -57,6 +59,8 @@ class CachedTokenizer(dict):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if END_OF_TEXT in text:
+            return np.array([END_OF_TEXT_ID], "<u4").tobytes().join(map(self.encode, text.split(END_OF_TEXT)))
         if _ODD_SPACE.search(text):
             return self._whole(text)
         first, *rest = text.split(" ")

@@ -159,6 +159,14 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert all(n & (n - 1) == 0 and n <= 1024 for n in sizes.values())
 
 
+def test_added_token_inside_a_text_is_one_token():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    cached = packing.CachedTokenizer(packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    for text in ("one <|endoftext|> two", "one<|endoftext|><|endoftext|>\n two ", "<|endoftext|>", "<|endoftext|"):
+        assert np.frombuffer(cached.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(1)
     model = sequence_model.MarkovModel(*(x / x.sum(axis=a, keepdims=True) for x, a in (
