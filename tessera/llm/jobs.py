@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a corpus folder.
 
 Every job takes the session and the folder that holds ``documents``,
-``benchmark``, ``labels`` and ``pages`` as Parquet, reads whole tables and
-returns one result row per document, page or piece.
+``benchmark``, ``embeddings``, ``labels`` and ``pages`` as Parquet, reads whole
+tables and returns one result row per document, page, piece, vector or hit.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tessera.llm import decontamination, language_id, near_duplicates, packing, quality_rules, repeated_text, sequence_model, toxicity
+from tessera.llm import (decontamination, language_id, lexical_search, manifest, near_duplicates, near_vectors, packing, quality_rules,
+                         repeated_text, sequence_model, toxicity)
 from tessera.llm.text import cut_lineage, training_sample
 
 
@@ -81,6 +82,33 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_model.score_texts(docs, docs.filter(~F.col("held_out")))
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaf of every document in the corpus manifest, and whether a possibly altered copy still leads to the root.
+
+    The copies stand for texts that lost their line ends on the way: those of
+    about half the documents, told by the checksum of the id.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    received = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*fields, "text").alias("leaf"),
+                         manifest.row_digest(*fields, received).alias("received"))
+    proven = manifest.manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", manifest.siblings_digest("path").alias("proof_sha256"),
+        manifest.folded("received", "path").alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, by the words they have in common."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicates of every embedding, and the group they form."""
+    return near_vectors.near_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def _fold(folds: int) -> Column:
     """A fixed share of the documents, from the checksum of their ids."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % folds
