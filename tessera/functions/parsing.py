@@ -17,7 +17,7 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?\z"
 # A plain decimal number: digits with an optional fraction, no exponent or symbol.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Year-month-day at the start of the text, then the end, or a space or 'T' and more.
-ORDER_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?\z"
+ORDER_DATE = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?\z"
 # Exactly yyyy-mm-dd.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -68,6 +68,13 @@ def text_to_double(c: Column | str, trim: bool = True) -> Column:
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 
 
+def quantity_times_price(quantity: Column | str, price: Column | str) -> Column:
+    """Quantity text times a decimal price, as double: exact up to 16 digits before and 8 after the point."""
+    q, p = trimmed(quantity), _col(price)
+    exact = (text_to_number(q) * p).cast("double")
+    return F.when(q.rlike(r"^[+-]?[0-9]{0,16}(\.[0-9]{0,8}0*)?\z"), exact).otherwise(text_to_double(q) * p.cast("double"))
+
+
 def parse_flagged_decimal(c: Column | str, precision: int = 4, scale: int = 2) -> Column:
     """Statistical cell text such as '15.6 p' to a decimal.
 

@@ -32,16 +32,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Replaces a folder with CSV part files, each with a header line.
+def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: list[str] | None = None) -> None:
+    """Replaces a folder with CSV part files, each with a header line (optionally partitioned).
 
     Values keep their surrounding spaces; an ordered DataFrame is written in
     order (part files follow the range partitioning of the sort).
     """
-    (df.write.mode("overwrite")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("quote", '"').option("escape", '"')
-     .csv(path, header=True, sep=sep))
+    w = (df.write.mode("overwrite")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("quote", '"').option("escape", '"'))
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.csv(path, header=True, sep=sep)
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:

@@ -137,17 +137,17 @@ def rolling_7day(daily: DataFrame) -> DataFrame:
 def latest_per_country(current: DataFrame) -> DataFrame:
     """Per (country, indicator): the latest date with a value and the sum over feeds that day."""
     known = current.where(F.col("value").isNotNull())
-    last = known.groupBy("country", "indicator").agg(F.max("date").alias("latest_date"))
-    j = known.join(last, ["country", "indicator"]).where(F.col("date") == F.col("latest_date"))
-    return j.groupBy("country", "indicator", "latest_date").agg(
+    daily = known.groupBy("country", "indicator", "date").agg(
         F.sum("value").alias("value_total"), F.count(F.lit(1)).alias("sources"))
+    latest = daily.groupBy("country", "indicator").agg(F.max(F.struct("date", "value_total", "sources")).alias("v"))
+    return latest.select("country", "indicator", F.col("v.date").alias("latest_date"), "v.value_total", "v.sources")
 
 
 def per_million(daily: DataFrame, countries: DataFrame) -> DataFrame:
     """Daily totals per million inhabitants, by exact country name."""
     pop = countries.select(
         F.col("country").alias("_c"),
-        F.when(F.col("population").rlike("^[0-9]+$"), F.col("population").try_cast("bigint")).alias("population"))
+        F.when(F.col("population").rlike(r"^[0-9]+\z"), F.col("population").try_cast("bigint")).alias("population"))
     j = daily.join(pop, daily["country"] == F.col("_c"), "inner")
     pm = F.when(F.col("population") != 0, F.col("total") / F.col("population") * F.lit(1_000_000))
     return j.select("country", "indicator", "date", "total", "population", pm.alias("per_million"))

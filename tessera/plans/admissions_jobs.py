@@ -9,6 +9,7 @@ from tessera.operators.merge import KeyedStore
 from tessera.operators.tables import publish_external, write_parquet
 from tessera.plans import admissions as A
 from tessera.plans import population
+from tessera.plans.admissions_download import load_downloads
 from tessera.plans.layout import Lake
 from tessera.sources.files import read_landed_table
 
@@ -56,6 +57,12 @@ def hospital_admissions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         typed.unpersist()
 
 
+def admissions_download_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloaded extracts landed as CSV files and loaded from them; one log row per extract."""
+    extracts, _ = _inputs(spark, data_dir)
+    return load_downloads(extracts, Lake.for_source(spark, data_dir))
+
+
 def admissions_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines with column types inferred from the values instead of a declared schema."""
     extracts, _ = _inputs(spark, data_dir)

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import parse_order_date, text_to_decimal, text_to_int, text_to_number
+from tessera.functions.parsing import parse_order_date, quantity_times_price, text_to_decimal, text_to_int, text_to_number
 from tessera.operators.inputs import input_fingerprint
 from tessera.operators.tables import publish_external, publish_managed, publish_stored
 from tessera.plans import customers as cust
@@ -78,7 +78,7 @@ def sales_dataset(lines: DataFrame, customers_with_weather: DataFrame) -> DataFr
     c = customers_with_weather.withColumnRenamed("id", "_cid")
     joined = lines.join(c, F.col("customer_id") == F.col("_cid"), "inner")
     return joined.select(*LINE_COLUMNS, *CUSTOMER_COLUMNS,
-                         exact_amount().cast("double").alias("sale_amount"))
+                         quantity_times_price("quantity", "price").alias("sale_amount"))
 
 
 def lines_with_past_weather(lines: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def lines_with_past_weather(lines: DataFrame, customers: DataFrame, history: Dat
     """
     places = customers.select(F.col("id").alias("_cid"), "lat", "lng")
     placed = lines.join(places, F.col("customer_id") == F.col("_cid")).withColumns(
-        {"order_date": parse_order_date("order_date"), "sale_amount": exact_amount().cast("double")})
+        {"order_date": parse_order_date("order_date"), "sale_amount": quantity_times_price("quantity", "price")})
     known = placed.where(wx.has_coordinate() & F.col("order_date").isNotNull())
     weather = wx.weather_on_dates(known.select("lat", "lng", F.col("order_date").alias("day")).distinct(), history)
     weather = weather.withColumnsRenamed({"lat": "_lat", "lng": "_lng"})

@@ -7,18 +7,25 @@ Reports read the stored fact table ``sales.dataset``, never the sources.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.tables import publish_managed
+from tessera.operators.tables import publish_external, publish_managed, write_version
 from tessera.plans import customers as cust
 from tessera.plans import sales as S
 from tessera.plans import sales_analysis as An
+from tessera.plans import sales_files as Fl
 from tessera.plans import sales_quality as Qc
 from tessera.plans import sales_reports as R
 from tessera.plans import weather as wx
+from tessera.plans.customer_load import load_customers_with_weather, recorded_customer_api, recorded_weather_service
+from tessera.plans.dataset_refresh import Inputs, SalesFacts
 from tessera.plans.layout import Lake
 from tessera.sources.files import read_landed_table
+from tessera.sources.json_schema import field_summary, parsed_objects, type_name
+from tessera.sources.payloads import explode_json_array
 
 REPORT_TABLES = {
     "sales.sales_per_customer": R.sales_per_customer,
@@ -318,17 +325,59 @@ def weather_fetch(spark: SparkSession, data_dir: str, fetch,
     """Calls the weather service once per distinct customer coordinate and lands every answer.
 
     ``fetch`` is ``url -> (status, body)``; it adds any credential itself.
-    The landed responses replace ``<lake>/weather/responses`` and are returned.
+    The responses are stored below ``<lake>/weather/responses`` and read from there.
     """
-    from tessera.operators.tables import write_parquet
-
     lake = Lake.for_source(spark, data_dir)
     customers = cust.customer_dimension(_raw(spark, data_dir, "user_payloads"))
     requests = wx.request_urls(customers, base)
     landed = wx.fetch_for_coordinates(requests, fetch, partitions)
-    path = lake.path("weather", "responses")
-    write_parquet(landed, path)
-    return spark.read.parquet(path)
+    return write_version(landed, lake.path("weather", "responses"))
+
+
+def sales_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales lines landed as CSV files and loaded from them; one log row per file."""
+    lake = Lake.for_source(spark, data_dir)
+    return Fl.load_sales_files(spark, Fl.land_sales_files(_raw(spark, data_dir, "order_lines_raw"), lake.path("sales", "files")), lake)
+
+
+def sales_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the landed sales files that don't fit the declared types, with the fields at fault."""
+    lake = Lake.for_source(spark, data_dir)
+    return Fl.set_aside_unfit_lines(spark, Fl.land_sales_files(_raw(spark, data_dir, "order_lines_raw"), lake.path("sales", "files")), lake)
+
+
+def user_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the customer API's users with its type and counts; the users load under that schema."""
+    users = explode_json_array(cust.usable_payloads(_raw(spark, data_dir, "user_payloads")), "body", ["payload_id", "fetched_at"])
+    summary = field_summary(users, "element")
+    nested = users.where(F.json_object_keys("element").isNotNull()).withColumn("user", parsed_objects("element", summary)).drop("element")
+    publish_external(nested, "sales.users", Lake.for_source(spark, data_dir).path("sales", "users"))
+    return summary.select(F.array_join("path", ".").alias("path"), type_name("kinds").alias("type"), "filled", "nulls")
+
+
+def customer_api_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and the weather at their coordinates in one run, over the recorded answers of both services."""
+    payloads = _raw(spark, data_dir, "user_payloads")
+    return load_customers_with_weather(payloads.select("request_url").distinct(), recorded_customer_api(payloads),
+                                       recorded_weather_service(_raw(spark, data_dir, "weather_history")), Lake.for_source(spark, data_dir))
+
+
+def weather_fetch_distinct_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer the recorded weather service gives when asked for each distinct customer coordinate."""
+    places = wx.distinct_coordinates(cust.customer_dimension(_raw(spark, data_dir, "user_payloads")))
+    answers = recorded_weather_service(_raw(spark, data_dir, "weather_history"))(places)
+    landed = answers.select("lat", "lng", "requested_at", "http_status", "body", "error")
+    return write_version(landed, Lake.for_source(spark, data_dir).path("weather", "responses"))
+
+
+def refreshed_sales_dataset(spark: SparkSession, data_dir: str,
+                            build_times: tuple[str, ...] = ("2024-11-15 00:00:00+00:00", "2025-06-01 00:00:00+00:00")) -> DataFrame:
+    """The fact table kept up to date by builds as of each given time and one over all that has arrived."""
+    facts = SalesFacts(spark, Lake.for_source(spark, data_dir).path("sales", "facts"))
+    inputs = Inputs(*[spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet") for name in S.SALES_INPUTS])
+    for until in (*[datetime.fromisoformat(t) for t in build_times], None):
+        facts.refresh(inputs, until)
+    return facts.current()
 
 
 def customer_order_recency(spark: SparkSession, data_dir: str) -> DataFrame:

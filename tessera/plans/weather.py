@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import text_to_decimal, utc_date
+from tessera.functions.parsing import utc_date
 from tessera.functions.urls import build_request_url
-from tessera.sources.payloads import is_json_object
+from tessera.sources.payloads import is_json_object, with_numbers_as_text
 
 MEASURE_FIELDS = ("coord struct<lon string>, main struct<temp string, pressure string, humidity string>, "
                   "wind struct<speed string>")
@@ -31,7 +31,7 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 
 def _measures(responses: DataFrame) -> DataFrame:
-    return usable_responses(responses).withColumn("m", F.from_json("body", MEASURE_FIELDS))
+    return usable_responses(responses).withColumn("m", F.from_json(with_numbers_as_text("body"), MEASURE_FIELDS))
 
 
 def weather_fields(responses: DataFrame) -> DataFrame:
@@ -51,12 +51,17 @@ def _stored_measures() -> list[Column]:
     """The four measures as customers and lines carry them."""
     return [
         F.col("m.main.pressure").alias("Pressure"),
-        text_to_decimal(F.col("m.main.temp"), 10, 4).alias("Temperature"),
+        F.col("m.main.temp").try_cast("decimal(10,4)").alias("Temperature"),
         F.col("m.main.humidity").alias("humidity"),
         F.col("m.wind.speed").alias("Wind_speed"),
     ]
 
 
+def observation_versions(responses: DataFrame) -> DataFrame:
+    """The measures of every usable response, with the order of their versions."""
+    return _measures(responses).select("lat", "lng", "requested_at", "request_id", *_stored_measures())
+
+
 def weather_observations(responses: DataFrame) -> DataFrame:
     """One current observation per (lat, lng) text pair: the latest usable response.
 
@@ -65,7 +70,7 @@ def weather_observations(responses: DataFrame) -> DataFrame:
     Temperature is a decimal rounded half up to four places. A measure the
     chosen response lacks stays NULL (older responses never fill gaps).
     """
-    m = _measures(responses).select("lat", "lng", "requested_at", "request_id", *_stored_measures())
+    m = observation_versions(responses)
     cols = ["Pressure", "Temperature", "humidity", "Wind_speed"]
     latest = m.groupBy("lat", "lng").agg(F.max(F.struct("requested_at", "request_id", *cols)).alias("o"))
     return latest.select("lat", "lng", *[F.col(f"o.{c}").alias(c) for c in cols],

@@ -26,6 +26,16 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return spark.read.options(**_TEXT_OPTIONS).csv(path, sep=sep, header=True)
 
 
+def scan_csv_files(spark: SparkSession, folder: str, names: list[str], file_col: str, sep: str = ",") -> DataFrame:
+    """CSV files with a header from a folder divided by ``file_col``, all text; fields may hold line breaks.
+
+    A file is read by one task, since a line break may belong to a field.
+    """
+    schema = ", ".join(f"`{n}` string" for n in [*names, file_col])
+    options = _TEXT_OPTIONS | {"multiLine": "true"}
+    return spark.read.options(**options).schema(schema).csv(folder, sep=sep, header=True)
+
+
 def scan_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Tab- (or other) separated text with a header; names such as 'y2019 ' are kept."""
     return scan_csv(spark, path, sep=sep)

@@ -35,6 +35,17 @@ def is_json_object(body: Column | str) -> Column:
     return F.json_object_keys(b).isNotNull() & _is_one_json_value(b)
 
 
+def with_numbers_as_text(body: Column | str) -> Column:
+    """The JSON text with every number in quotes, so that reading it as text gives the digits as written.
+
+    Reading a number as text otherwise gives its value (``4.1`` for ``4.10``,
+    ``290.0`` for ``2.9e2``). Text values are left as they are.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    text = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    return F.regexp_replace(b, rf'\G((?:[^"0-9-]++|{text})*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+
+
 def explode_json_array(df: DataFrame, body_col: str, keep: list[str],
                        position: str = "element_no", element: str = "element") -> DataFrame:
     """One row per element of a JSON-array body, with its 0-based position.

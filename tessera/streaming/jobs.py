@@ -56,8 +56,9 @@ def ingest_order_lines(spark: SparkSession, source: str, sink: str, checkpoint:
     span of landing times are read. A trigger that is repeated after a stop
     finds what it wrote before and adds only the rest.
     """
-    # The JSON form of a line tells NULL from empty text.
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in S.RAW_COLUMNS])), 256)
+    # The JSON form of a line tells NULL from empty text, but cuts times to milliseconds.
+    fields = [F.unix_micros(c).alias(c) if c == "landed_at" else F.col(c) for c in S.RAW_COLUMNS]
+    digest = F.sha2(F.to_json(F.struct(*fields)), 256)
     lines = landed_stream(spark, source, RAW_SCHEMA, files_per_trigger).withColumn("line_digest", digest)
 
     def append(batch: DataFrame, epoch: int) -> None:
