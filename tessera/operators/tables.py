@@ -166,6 +166,23 @@ def publish_external(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(version)
 
 
+def publish_bucketed(df: DataFrame, name: str, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Stores a new version below ``path`` in buckets by ``keys``, as table ``name``, and returns its rows.
+
+    Tables with equal keys and number of buckets join on these keys without
+    moving rows. Older versions stay, as readers may still hold them.
+    """
+    spark = df.sparkSession
+    db = _database_of(name)
+    if db:
+        ensure_database(spark, db)
+    version = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    with _publishing:
+        drop_table(spark, name)
+        (df.repartition(buckets, *keys).write.option("path", version).bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
+        return spark.table(name)
+
+
 def publish_managed(df: DataFrame, name: str) -> DataFrame:
     """Saves a managed table and returns its rows from a version of their own.
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.tables import publish_external
 from tessera.plans import equipment as E
+from tessera.plans.equipment_archive import SliceArchive, archive_by_year
 from tessera.plans.layout import Lake
 from tessera.sources.files import scan_path, spread
 
@@ -72,3 +75,16 @@ def equipment_slice_snapshot(spark: SparkSession, data_dir: str, table: str | No
 def equipment_site_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running share of recorded hours per site and day, with the machines seen."""
     return E.site_daily_utilization(_slices(spark, data_dir))
+
+
+def equipment_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files the slices by event day, one load per year of arrival; one row per day of the archive.
+
+    The days of the snapshot window are published as a table of their own.
+    """
+    lake = Lake.for_source(spark, data_dir)
+    archive = SliceArchive(spark, lake.path("equipment", "archive"))
+    archive_by_year(_slices(spark, data_dir), archive)
+    window = archive.between(date.fromisoformat(SNAPSHOT_LO), date.fromisoformat(SNAPSHOT_HI))
+    publish_external(window, "equipment.archive_window", lake.path("equipment", "archive_window"))
+    return archive.days()

@@ -135,8 +135,8 @@ def publish_customer_weather(customers: DataFrame, observations: DataFrame, lake
 SALES_INPUTS = ["order_lines_raw", "user_payloads", "weather_payloads"]
 
 
-def _stored_dataset(spark: SparkSession, log: str, fingerprint: str) -> str | None:
-    """Folder of a complete fact table built from these inputs, or None."""
+def stored_build(spark: SparkSession, log: str, fingerprint: str) -> str | None:
+    """Folder of what was completely built from these inputs before, or None."""
     try:
         builds = spark.read.parquet(log)
     except AnalysisException:
@@ -144,6 +144,11 @@ def _stored_dataset(spark: SparkSession, log: str, fingerprint: str) -> str | No
     return builds.where(F.col("inputs") == fingerprint).agg(F.min("path")).first()[0]
 
 
+def log_build(spark: SparkSession, log: str, fingerprint: str, path: str) -> None:
+    """Records that ``path`` holds all that is built from these inputs."""
+    spark.createDataFrame([(fingerprint, path)], "inputs string, path string").write.mode("append").parquet(log)
+
+
 def build_sales_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the sales job up to the stored fact table and returns its rows.
 
@@ -156,7 +161,7 @@ def build_sales_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     fingerprint = input_fingerprint(spark, paths)
     lake = Lake.for_source(spark, data_dir)
     log = lake.path("sales", "dataset_builds")
-    path = _stored_dataset(spark, log, fingerprint)
+    path = stored_build(spark, log, fingerprint)
     if path is None:
         lines = publish_clean_sales(read_landed_table(spark, data_dir, "order_lines_raw"), lake)
         customers = publish_customers(read_landed_table(spark, data_dir, "user_payloads"), lake)
@@ -164,7 +169,7 @@ def build_sales_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         enriched = publish_customer_weather(customers, observations, lake)
         path = lake.path("sales", "dataset", uuid.uuid4().hex)
         sales_dataset(lines, enriched).write.parquet(path)
-        spark.createDataFrame([(fingerprint, path)], "inputs string, path string").write.mode("append").parquet(log)
+        log_build(spark, log, fingerprint, path)
     stored = spark.read.parquet(path)
     publish_stored(stored, DATASET_TABLE, path)
     return stored

@@ -3,36 +3,53 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_order_date, text_to_decimal, text_to_double, text_to_int, trimmed
+from tessera.operators.inputs import input_fingerprint
 from tessera.operators.tables import publish_external, write_csv
 from tessera.plans import sales as S
 from tessera.plans.layout import Lake
-from tessera.sources.files import scan_csv_files
+from tessera.sources.files import read_landed_table, scan_csv_files
 
 QUARANTINE_TABLE = "sales.rejected_lines"
 TYPED_TABLE = "sales.accepted_lines"
 
-#: The declared types: how each field's text is read, NULL where it can't be.
-DECLARED = {
-    "customer_id": text_to_int("customer_id"),
-    "product_id": text_to_int("product_id"),
-    "quantity": text_to_double("quantity"),
-    "price": text_to_decimal("price", 13, 4),
-    "order_date": parse_order_date("order_date"),
-}
+
+def declared_types() -> dict[str, Column]:
+    """How each field's text is read under its declared type; NULL where it can't be."""
+    return {
+        "customer_id": text_to_int("customer_id"),
+        "product_id": text_to_int("product_id"),
+        "quantity": text_to_double("quantity"),
+        "price": text_to_decimal("price", 13, 4),
+        "order_date": parse_order_date("order_date"),
+    }
 
 
 def land_sales_files(lines: DataFrame, folder: str) -> str:
     """Writes each ``source_file`` as a CSV file with a header below a new folder, and returns that folder."""
     landed = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
-    write_csv(lines.select(*S.LINE_COLUMNS, "source_file").repartition("source_file"), landed, partition_by=["source_file"])
+    # A stated number of partitions: the work lies in the number of files, so few bytes aren't merged into one task.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    write_csv(lines.select(*S.LINE_COLUMNS, "source_file").repartition(tasks, "source_file"), landed, partition_by=["source_file"])
     return landed
 
 
+def landed_sales_files(spark: SparkSession, data_dir: str, lake: Lake) -> str:
+    """The folder of CSV files with the raw order lines, landed anew only when the lines have changed."""
+    inputs = input_fingerprint(spark, [f"{data_dir.rstrip('/')}/order_lines_raw.parquet"])
+    log = lake.path("sales", "landings")
+    folder = S.stored_build(spark, log, inputs)
+    if folder is None:
+        folder = land_sales_files(read_landed_table(spark, data_dir, "order_lines_raw"), lake.path("sales", "files"))
+        S.log_build(spark, log, inputs, folder)
+    return folder
+
+
 def read_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed lines, all text, with the ``source_file`` that each came from."""
     return scan_csv_files(spark, folder, S.LINE_COLUMNS, "source_file")
@@ -50,10 +67,9 @@ def load_sales_files(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     """
     lines = read_sales_files(spark, folder)
     S.publish_clean_sales(lines, lake)
-    unreadable = F.lit(False)
-    for typed in DECLARED.values():
-        unreadable = unreadable | typed.isNull()
-    typed = lines.select("source_file", unreadable.alias("unreadable"), DECLARED["order_date"].alias("day"), "quantity", DECLARED["price"].alias("price"))
+    declared = declared_types()
+    unreadable = reduce(Column.__or__, [typed.isNull() for typed in declared.values()])
+    typed = lines.select("source_file", unreadable.alias("unreadable"), declared["order_date"].alias("day"), "quantity", declared["price"].alias("price"))
     log = typed.groupBy("source_file").agg(
         F.count("*").alias("lines"), F.count_if("unreadable").alias("unreadable_lines"), F.min("day").alias("first_order_date"),
         F.max("day").alias("last_order_date"), F.sum(S.exact_amount()).cast("double").alias("amount"))
@@ -67,9 +83,10 @@ def set_aside_unfit_lines(spark: SparkSession, folder: str, lake: Lake) -> DataF
     read. It keeps the text as landed, the file's name and the fields at
     fault; a missing value is no fault.
     """
-    faults = F.array_compact(F.array(*[F.when(typed.isNull() & ~_missing(field), field) for field, typed in DECLARED.items()]))
+    declared = declared_types()
+    faults = F.array_compact(F.array(*[F.when(typed.isNull() & ~_missing(field), field) for field, typed in declared.items()]))
     judged = read_sales_files(spark, folder).withColumn("bad_fields", faults)
-    fit = judged.where(F.size("bad_fields") == 0).select("source_file", "order_id", *[typed.alias(field) for field, typed in DECLARED.items()])
+    fit = judged.where(F.size("bad_fields") == 0).select("source_file", "order_id", *[typed.alias(field) for field, typed in declared.items()])
     publish_external(fit, TYPED_TABLE, lake.path("sales", "accepted_lines"))
     unfit = judged.where(F.size("bad_fields") > 0).select(
         "source_file", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in S.LINE_COLUMNS], "bad_fields")

@@ -16,7 +16,9 @@ from tessera.operators.tables import publish_external, publish_managed, write_ve
 from tessera.plans import customers as cust
 from tessera.plans import sales as S
 from tessera.plans import sales_analysis as An
+from tessera.plans import recommendations as Rec
 from tessera.plans import sales_files as Fl
+from tessera.plans import sales_profiles as Pr
 from tessera.plans import sales_quality as Qc
 from tessera.plans import sales_reports as R
 from tessera.plans import weather as wx
@@ -337,13 +339,13 @@ def weather_fetch(spark: SparkSession, data_dir: str, fetch,
 def sales_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines landed as CSV files and loaded from them; one log row per file."""
     lake = Lake.for_source(spark, data_dir)
-    return Fl.load_sales_files(spark, Fl.land_sales_files(_raw(spark, data_dir, "order_lines_raw"), lake.path("sales", "files")), lake)
+    return Fl.load_sales_files(spark, Fl.landed_sales_files(spark, data_dir, lake), lake)
 
 
 def sales_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the landed sales files that don't fit the declared types, with the fields at fault."""
     lake = Lake.for_source(spark, data_dir)
-    return Fl.set_aside_unfit_lines(spark, Fl.land_sales_files(_raw(spark, data_dir, "order_lines_raw"), lake.path("sales", "files")), lake)
+    return Fl.set_aside_unfit_lines(spark, Fl.landed_sales_files(spark, data_dir, lake), lake)
 
 
 def user_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,6 +372,20 @@ def weather_fetch_distinct_coordinates(spark: SparkSession, data_dir: str) -> Da
     return write_version(landed, Lake.for_source(spark, data_dir).path("weather", "responses"))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer that they haven't bought yet, best first."""
+    bought = write_version(Rec.purchases(S.build_sales_dataset(spark, data_dir)), Lake.for_source(spark, data_dir).path("sales", "purchases"))
+    return Rec.recommend_products(bought, Rec.fit_tastes(bought))
+
+
+def sales_with_profile_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line of a known customer with the profile valid when it was ordered."""
+    lake = Lake.for_source(spark, data_dir)
+    lines = Pr.store_lines_by_customer(S.type_order_lines(_raw(spark, data_dir, "order_lines_raw")), lake)
+    history = cust.profile_history(cust.user_versions(_raw(spark, data_dir, "user_payloads")))
+    return Pr.lines_with_profile(lines, Pr.store_profiles_by_customer(history, lake))
+
+
 def refreshed_sales_dataset(spark: SparkSession, data_dir: str,
                             build_times: tuple[str, ...] = ("2024-11-15 00:00:00+00:00", "2025-06-01 00:00:00+00:00")) -> DataFrame:
     """The fact table kept up to date by builds as of each given time and one over all that has arrived."""
