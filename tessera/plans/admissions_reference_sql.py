@@ -86,7 +86,8 @@ ADMISSIONS_LATEST_PER_COUNTRY_SQL = "WITH" + CURRENT + """
 , known AS (SELECT * FROM current WHERE value IS NOT NULL),
 last AS (SELECT country, indicator, max(date) AS latest_date FROM known GROUP BY 1, 2)
 SELECT k.country, k.indicator, l.latest_date, sum(k.value) AS value_total, count(*) AS sources
-FROM known k JOIN last l ON k.country = l.country AND k.indicator = l.indicator AND k.date = l.latest_date
+FROM known k JOIN last l ON k.country IS NOT DISTINCT FROM l.country AND k.indicator IS NOT DISTINCT FROM l.indicator
+  AND k.date = l.latest_date
 GROUP BY 1, 2, 3"""
 
 ADMISSIONS_PER_MILLION_SQL = "WITH" + CURRENT + """

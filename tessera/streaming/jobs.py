@@ -74,7 +74,7 @@ def ingest_order_lines(spark: SparkSession, source: str, sink: str, checkpoint:
 
     _run(lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    return spark.read.schema(LINE_SCHEMA).parquet(sink)
+    return spark.read.schema(LINE_SCHEMA).parquet(sink) if _has(spark, sink) else spark.createDataFrame([], LINE_SCHEMA)
 
 
 def customer_month_totals(spark: SparkSession, typed_sink: str, out: str, checkpoint: str) -> DataFrame:
