@@ -134,13 +134,14 @@ def merge_payload_history(spark, payloads: DataFrame, path: str) -> DataFrame:
     Every user version is kept (``<path>/versions``, one batch per payload),
     so a payload arriving late or out of order still lands in the right
     place of its ids' histories. The published history (``<path>/history``)
-    is partitioned by a hash bucket of the id; a merge recomputes and
-    rewrites only the buckets of the ids it touched (dynamic partition
-    overwrite), so the cost follows the batch, not the whole customer base.
+    is divided by a hash bucket of the id; a merge recomputes and replaces
+    only the buckets of the ids it touched, so the cost follows the batch,
+    not the whole customer base, and histories read before stay readable.
     Payloads are logged as merged only after that, so a stopped merge is
     repeated in full.
     """
-    from tessera.operators.merge import KeyedStore, _exists
+    from tessera.operators.merge import KeyedStore
+    from tessera.operators.parts import ReplaceableParts
 
     store = KeyedStore(spark, f"{path}/versions", key=("id", "fetched_at", "payload_id", "element_no"),
                        order=(), batch_col="payload_id", insert_only=True)
@@ -153,18 +154,18 @@ def merge_payload_history(spark, payloads: DataFrame, path: str) -> DataFrame:
     # At most HISTORY_BUCKETS small integers, taken before the merge logs the batches.
     touched = [r[0] for r in versions.select(_id_bucket().alias("b")).distinct().collect()]
     store.merge_rows(versions)
-    history_path = f"{path}/history"
+    history = ReplaceableParts(spark, f"{path}/history", "id_bucket")
     if touched:
         stored = store.versions().select(versions.columns).withColumn("id_bucket", _id_bucket())
-        if _exists(spark, history_path):
+        if history.read() is not None:
             stored = stored.where(F.col("id_bucket").isin(touched))
         rebuilt = profile_history(stored.drop("id_bucket")).select(*HISTORY_COLUMNS)
-        (rebuilt.withColumn("id_bucket", _id_bucket()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(history_path))
+        history.replace(rebuilt.withColumn("id_bucket", _id_bucket()))
     if not fresh.isEmpty():
         store.log_batches(fresh.select(F.col("payload_id").cast("string").alias("batch_id")).distinct())
-    if not _exists(spark, history_path):
+    published = history.read()
+    if published is None:
         return spark.createDataFrame([], "id bigint, name string, username string, email string, city string, "
                                          "lat string, lng string, valid_from timestamp, valid_to timestamp, "
                                          "is_current boolean")
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    return published.select(*HISTORY_COLUMNS)

@@ -8,6 +8,8 @@ are enriched by an equi-join on the stored table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,7 +197,7 @@ def retry_lookups(spark, pending: DataFrame, fetch_round, max_rounds: int, work_
     """Looks coordinates up in rounds until each has a usable response or the rounds run out.
 
     Each round calls ``fetch_round(pending, round_no)`` for the coordinates
-    still pending and lands its responses under ``work_path/responses``. The
+    still pending and lands its responses in a new folder under ``work_path/responses``. The
     pending set of the next round is cut from its lineage with
     ``DataFrame.checkpoint()`` (in the cluster's ``spark.checkpoint.dir``),
     so a long schedule never grows one huge plan. The loop on the driver
@@ -212,11 +214,11 @@ def retry_lookups(spark, pending: DataFrame, fetch_round, max_rounds: int, work_
     ensure_checkpoint_dir(spark, fallback=f"{work_path}/_checkpoints")
     start = pending.select("lat", "lng").distinct().checkpoint(eager=True)
     current = start
-    responses_path = f"{work_path}/responses"
+    responses_path = f"{work_path}/responses/{uuid.uuid4().hex}"
     for round_no in range(1, max_rounds + 1):
         answered = fetch_round(current, round_no).select(
             "lat", "lng", "http_status", "body", "requested_at", F.lit(round_no).alias("round"))
-        answered.write.mode("overwrite" if round_no == 1 else "append").parquet(responses_path)
+        answered.write.mode("append").parquet(responses_path)
         landed = spark.read.parquet(responses_path).where(F.col("round") == round_no)
         ok = usable_responses(landed).select("lat", "lng")
         current = current.join(ok, ["lat", "lng"], "left_anti").checkpoint(eager=True)

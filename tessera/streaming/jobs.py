@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.merge import KeyedStore
-from tessera.operators.tables import write_parquet
+from tessera.operators.parts import ReplaceableParts
 from tessera.plans import admissions as A
 from tessera.plans import sales as S
 from tessera.plans import sales_reports as R
@@ -80,8 +80,9 @@ def ingest_order_lines(spark: SparkSession, source: str, sink: str, checkpoint:
 def customer_month_totals(spark: SparkSession, typed_sink: str, out: str, checkpoint: str) -> DataFrame:
     """Streams the typed lines and keeps exact sales totals per (customer_id, Year, Month).
 
-    Each trigger rewrites the totals from the complete state, which makes a
-    replayed trigger harmless. Late lines simply update their month.
+    Each trigger adds the totals it changed, and the latest of each key
+    counts, so a late line costs one row, a repeated trigger changes nothing
+    and results read before stay readable.
     """
     lines = spark.readStream.schema(LINE_SCHEMA).parquet(typed_sink)
     dated = R.with_calendar(lines.withColumn("_amount", S.exact_amount()))
@@ -89,11 +90,14 @@ def customer_month_totals(spark: SparkSession, typed_sink: str, out: str, checkp
         F.sum("_amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
 
     def store(batch: DataFrame, epoch: int) -> None:
-        write_parquet(batch, out)
+        batch.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(out)
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(store)
+    _run(totals.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return spark.read.schema(totals.schema).parquet(out)
+    if not _has(spark, out):
+        return spark.createDataFrame([], totals.schema)
+    latest = spark.read.parquet(out).groupBy("customer_id", "Year", "Month").agg(F.max(F.struct("epoch", "amount", "lines")).alias("v"))
+    return latest.select("customer_id", "Year", "Month", "v.amount", "v.lines")
 
 
 def monthly_totals(by_customer: DataFrame, customers: DataFrame) -> DataFrame:
@@ -131,27 +135,26 @@ def admissions_daily_totals(spark: SparkSession, source: str, countries: DataFra
     query = (lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
-    if not _has(spark, out):
+    published = ReplaceableParts(spark, out, "month")
+    if published.read() is None:
         if not store.has_rows():
             return spark.createDataFrame([], "country string, indicator string, date date, total double, "
                                              "sources bigint")
         republish_months(store, None, out)
-    return spark.read.parquet(out).drop("month")
+    return published.read().drop("month")
 
 
 def republish_months(store: KeyedStore, months: DataFrame | None, out: str) -> None:
-    """Rewrites the daily totals of the given months (all months when None).
+    """Replaces the daily totals of the given months (all months when None).
 
-    The totals table is partitioned by month and written with dynamic
-    partition overwrite, so a trigger touching a few months rewrites only
-    those partitions; the filter on the month reaches the store's scan.
+    The totals are divided by month, so a trigger touching a few months
+    writes only those, and totals read before stay readable.
     """
     current = store.current().withColumn("month", F.trunc("date", "month"))
     if months is not None:
         current = current.join(months, "month", "left_semi")
     totals = A.daily_occupancy(current).withColumn("month", F.trunc("date", "month"))
-    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(out))
+    ReplaceableParts(store.spark, out, "month").replace(totals)
 
 
 def admissions_store(spark: SparkSession, path: str) -> KeyedStore:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def test_population_with_a_trailing_line_break_is_not_a_number(spark):
 
 
 def test_lines_landed_within_one_millisecond_are_two_deliveries(spark, tmp_path):
-    landed = datetime(2024, 1, 1, 12, 0, 0, 100)
+    landed = datetime(2024, 1, 1, 12, 0, 0, 100, tzinfo=timezone.utc)
     rows = [("o", "1", "2", "3", "4", "2024-01-01", "f", t) for t in (landed, landed, landed + timedelta(microseconds=1))]
     source = str(tmp_path / "lines.parquet")
     pd.DataFrame(rows, columns=S.RAW_COLUMNS).astype({"landed_at": "datetime64[us, UTC]"}).to_parquet(source)
