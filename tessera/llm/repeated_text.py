@@ -12,9 +12,13 @@ Phrases that only share the gram, or that meet a partition's end, go on.
 The second step gets the text of one phrase of each kind and sorts all
 suffixes of these phrases that start a window, again partition by
 partition: a multikey sort, eight bytes at a time, that goes on with the
-suffixes that are still equal. A gram with very many phrases, such as a line
-that stands in much of the corpus, would fill one partition. Its windows are
-dealt by all of their bytes instead, and counted.
+suffixes that are still equal.
+
+A gram with very many phrases, such as one at the edge of a passage that
+stands in much of the corpus, would fill one partition. Its windows are
+compared in bundles of neighbours first, by the bytes that a bundle's
+windows have in common, and then one by one where bundles are alike. Both
+are dealt by hashes of these bytes, so no task gets the whole gram.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tessera.llm import text as tx
@@ -33,6 +37,10 @@ PASSAGE = 200
 GRAM = 16
 #: Most phrases with one gram that are sorted together, about a megabyte of text.
 CROWD = 1 << 11
+#: Neighbouring windows of a crowded gram that are ruled out together.
+BUNDLE = 14
+#: Phrases that are compared in memory at once.
+_COMPARED_ROWS = 1 << 18
 _WINDOWS = PASSAGE - GRAM + 1
 _PHRASE_FIELDS = "gram long, phrase long, row long, at int, first int, last int"
 
@@ -89,14 +97,24 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares neighbours of one sorted partition.
+    """Compares neighbours of one sorted partition, one stretch after the other.
 
     ``open`` is false for a repeated phrase, whose windows are all repeats.
-    It is true for a phrase whose text has to be compared with others.
+    It is true for a phrase whose text has to be compared with others, as
+    are those at the ends of a stretch.
     """
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if table is None or not table.num_rows:
-        return
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= _COMPARED_ROWS:
+            yield from _compared_stretch(pa.Table.from_batches(waiting))
+            waiting, rows = [], 0
+    if rows:
+        yield from _compared_stretch(pa.Table.from_batches(waiting))
+
+
+def _compared_stretch(table: pa.Table) -> Iterator[pa.RecordBatch]:
     gram, phrase, row, at, first, last = (c.to_numpy() for c in table.columns)
     n = len(gram)
     new_gram = np.concatenate([[True], gram[1:] != gram[:-1]])
@@ -109,8 +127,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chosen, is_open in ((repeated, False), (mixed & new_phrase, True)):
         picked = np.flatnonzero(chosen)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x[picked]) for x in (gram, row, first, last)] + [pa.array(np.full(len(picked), is_open))],
-            ["gram", "row", "first", "last", "open"])
+            [pa.array(x[picked]) for x in (gram, row, at, first, last)] + [pa.array(np.full(len(picked), is_open))],
+            ["gram", "row", "at", "first", "last", "open"])
 
 
 def _sorted_suffixes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -176,20 +194,53 @@ def _sort_phrases(held: list[tuple]) -> pa.RecordBatch:
                                       ["row", "first", "last"])
 
 
+def _counted_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owner of each item, for owners with that many items, and the item's number within it."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _bundle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of what the windows of each bundle have in common.
+
+    A bundle holds the windows of a phrase that start ``BUNDLE * bundle``
+    bytes before its gram, or up to ``BUNDLE - 1`` more. Equal windows start
+    equally far before their gram, so they lie in alike bundles.
+    """
+    for batch in batches:
+        data = batch.column("body").to_pylist()
+        row, at, first = (batch.column(c).to_numpy() for c in ("row", "at", "first"))
+        for part in tx.blocks(data):
+            joined, starts = tx.joined(data[part])
+            before = at[part] - first[part]  # how far before the gram the first window starts
+            nearest = (before - (np.diff(starts) - 1 - PASSAGE)) // BUNDLE
+            owner, inner = _counted_up(before // BUNDLE - nearest + 1)
+            bundle = nearest[owner] + inner
+            begin = starts[owner] + before[owner] - BUNDLE * bundle
+            common = tx.RollingHash(joined).of(begin, begin + PASSAGE - BUNDLE + 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_signed(tx.mix(common + bundle.astype(np.uint64)))), pa.array(row[part][owner]), pa.array(first[part][owner]),
+                 pa.array(bundle.astype(np.int32))], ["same", "row", "first", "bundle"])
+
+
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every window of phrases, with its text's fingerprint and its start there."""
+    """The hash of every window of the phrases' bundles, with its text's fingerprint and its start there."""
     for batch in batches:
         data = batch.column("body").to_pylist()
-        rows, firsts = batch.column("row").to_numpy(), batch.column("first").to_numpy()
+        row, at, first = (batch.column(c).to_numpy() for c in ("row", "at", "first"))
+        bundles = batch.column("bundles").to_pylist()
         for part in tx.blocks(data):
             joined, starts = tx.joined(data[part])
-            counts = np.diff(starts) - PASSAGE
-            owner = np.repeat(np.arange(len(counts)), counts)
-            inner = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            owner, inner = _counted_up(np.diff(starts) - PASSAGE)
+            wanted = np.zeros((len(starts) - 1, _WINDOWS // BUNDLE + 1), bool)
+            for i, found in enumerate(bundles[part]):
+                wanted[i, found] = True
+            chosen = wanted[owner, (at[part][owner] - first[part][owner] - inner) // BUNDLE]
+            owner, inner = owner[chosen], inner[chosen]
             begin = starts[owner] + inner
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_signed(tx.RollingHash(joined).of(begin, begin + PASSAGE))), pa.array(rows[part][owner]),
-                 pa.array((firsts[part][owner] + inner).astype(np.int32))], ["window", "row", "first"])
+                [pa.array(_signed(tx.RollingHash(joined).of(begin, begin + PASSAGE))), pa.array(row[part][owner]),
+                 pa.array((first[part][owner] + inner).astype(np.int32))], ["same", "row", "first"])
 
 
 def _cut(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int, int]:
@@ -210,42 +261,48 @@ def _cut(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int, int]:
     return left, len(text) - len(left), runs
 
 
-def _numbered(docs: DataFrame, text: str) -> DataFrame:
-    """Distinct texts are told apart by a fingerprint, so that rows need no number that a retry could change."""
-    return docs.withColumn("row", F.xxhash64(text, F.reverse(text)))
+def _fingerprint(text: str) -> Column:
+    """Tells distinct texts apart, so that rows need no number that a retry could change."""
+    return F.xxhash64(text, F.reverse(text))
 
 
 def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     """Starts of repeated windows: ``row`` (the text's fingerprint), ``first`` and ``last``, both included."""
     spark = docs.sparkSession
-    texts = _numbered(docs.select(F.col(text).alias("body")).filter(F.octet_length("body") >= PASSAGE), "body")
+    texts = docs.select(F.col(text).alias("body")).filter(F.octet_length("body") >= PASSAGE).withColumn("row", _fingerprint("body"))
     phrases = texts.select("row", "body").mapInArrow(_phrase_rows, _PHRASE_FIELDS)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     compared = tx.cut_lineage(
         phrases.repartitionByRange(parts, "gram", "phrase", "row", "at").sortWithinPartitions("gram", "phrase")
-        .mapInArrow(_compared, "gram long, row long, first int, last int, open boolean"))
+        .mapInArrow(_compared, "gram long, row long, at int, first int, last int, open boolean"))
     known = compared.filter("not open").select("row", "first", "last")
     opened = compared.filter("open")
     crowded = tx.cut_lineage(opened.groupBy("gram").count().filter(F.col("count") > CROWD).select("gram"))
     crowds = tx.broadcast_if_small(crowded)
-    border = (_phrase_bodies(texts, opened.join(crowds, "gram", "left_anti")).repartitionByRange(parts, "gram")
+    border = (_phrase_bodies(texts, opened.join(crowds, "gram", "left_anti")).drop("at").repartitionByRange(parts, "gram")
               .sortWithinPartitions("gram").mapInArrow(_border_repeats, "row long, first int, last int"))
     known = known.unionByName(border)
     if crowded.isEmpty():
         return known
-    windows = (_phrase_bodies(texts, opened.join(crowds, "gram", "left_semi")).select("row", "first", "body")
-               .mapInArrow(_window_rows, "window long, row long, first int"))
-    several = tx.cut_lineage(windows.groupBy("window").count().filter("count > 1").select("window"))
-    return known.unionByName(windows.join(tx.broadcast_if_small(several), "window", "left_semi")
-                             .select("row", "first", F.col("first").alias("last")))
+    bodies = tx.cut_lineage(_phrase_bodies(texts, opened.join(crowds, "gram", "left_semi")).drop("gram"))
+    alike = _met_again(bodies.mapInArrow(_bundle_rows, "same long, row long, first int, bundle int"))
+    alike = alike.groupBy("row", "first").agg(F.collect_set("bundle").alias("bundles"))
+    windows = _met_again(bodies.join(alike, ["row", "first"]).mapInArrow(_window_rows, "same long, row long, first int"))
+    return known.unionByName(windows.select("row", "first", F.col("first").alias("last")))
+
+
+def _met_again(rows: DataFrame) -> DataFrame:
+    """The rows whose ``same`` at least one other row has."""
+    several = tx.cut_lineage(rows.groupBy("same").count().filter("count > 1").select("same"))
+    return rows.join(tx.broadcast_if_small(several), "same", "left_semi")
 
 
 def _phrase_bodies(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """The bytes of phrases, cut from their texts."""
-    wanted = phrases.groupBy("row").agg(F.collect_set(F.struct("gram", "first", "last")).alias("phrases"))
+    wanted = phrases.groupBy("row").agg(F.collect_set(F.struct("gram", "at", "first", "last")).alias("phrases"))
     return (texts.dropDuplicates(["row"]).join(wanted, "row")
             .select("row", F.encode("body", "utf-8").alias("body"), F.explode("phrases").alias("p"))
-            .select("p.gram", "row", "p.first", F.substring("body", F.col("p.first") + 1, F.col("p.last") - F.col("p.first") + PASSAGE).alias("body")))
+            .select("p.gram", "row", "p.at", "p.first", F.substring("body", F.col("p.first") + 1, F.col("p.last") - F.col("p.first") + PASSAGE).alias("body")))
 
 
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -253,6 +310,8 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text has no bytes. Texts under 200 bytes stay whole. Repeats are
     judged on the input: every copy of a passage goes, the first one too.
+    Columns of ``docs`` may have any names; those named like a result are
+    replaced by it.
     """
     span = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
     spans = repeated_windows(docs, text).groupBy("row").agg(F.collect_set(span).alias("spans"))
@@ -262,7 +321,10 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         rows = [_cut(b, s) for b, s in zip(tx.encoded(bodies.tolist()), found, strict=True)]
         return pd.DataFrame(rows, columns=["body", "n_removed", "n_spans"])
 
-    joined = _numbered(docs, text).join(spans, "row", "left").withColumn("left", left(text, "spans"))
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    return joined.select(*docs.columns, F.col("left.body").alias("text_bytes"), size.alias("n_bytes"),
+    kept = [c for c in docs.columns if c not in ("text_bytes", "n_bytes", "n_removed", "n_spans")]
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _fingerprint(text).alias("row"))
+    body = F.col("doc")[text]
+    joined = whole.join(spans, "row", "left").withColumn("left", left(body, "spans"))
+    size = F.coalesce(F.octet_length(body), F.lit(0)).cast("long")
+    return joined.select(*[F.col("doc")[c].alias(c) for c in kept], F.col("left.body").alias("text_bytes"), size.alias("n_bytes"),
                          "left.n_removed", "left.n_spans")
