@@ -201,11 +201,12 @@ def _counted_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bundle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of what the windows of each bundle have in common.
+    """Hashes of what the windows of each bundle have in common (``same``) and of all they cover (``whole``).
 
     A bundle holds the windows of a phrase that start ``BUNDLE * bundle``
     bytes before its gram, or up to ``BUNDLE - 1`` more. Equal windows start
-    equally far before their gram, so they lie in alike bundles.
+    equally far before their gram, so they lie in alike bundles. ``lead`` is
+    the last of these starts; ``whole`` is null where the phrase lacks some.
     """
     for batch in batches:
         data = batch.column("body").to_pylist()
@@ -217,10 +218,14 @@ def _bundle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner, inner = _counted_up(before // BUNDLE - nearest + 1)
             bundle = nearest[owner] + inner
             begin = starts[owner] + before[owner] - BUNDLE * bundle
-            common = tx.RollingHash(joined).of(begin, begin + PASSAGE - BUNDLE + 1)
+            rolling = tx.RollingHash(joined)
+            full = (begin - BUNDLE + 1 >= starts[owner]) & (begin + PASSAGE < starts[owner + 1])
+            common, covered = (tx.mix(rolling.of(*ends) + bundle.astype(np.uint64)) for ends in (
+                (begin, begin + PASSAGE - BUNDLE + 1), (np.where(full, begin - BUNDLE + 1, 0), np.where(full, begin + PASSAGE, 0))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_signed(tx.mix(common + bundle.astype(np.uint64)))), pa.array(row[part][owner]), pa.array(first[part][owner]),
-                 pa.array(bundle.astype(np.int32))], ["same", "row", "first", "bundle"])
+                [pa.array(_signed(common)), pa.array(_signed(covered), mask=~full), pa.array(row[part][owner]), pa.array(first[part][owner]),
+                 pa.array(bundle.astype(np.int32)), pa.array((at[part][owner] - BUNDLE * bundle).astype(np.int32))],
+                ["same", "whole", "row", "first", "bundle", "lead"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +277,7 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = docs.select(F.col(text).alias("body")).filter(F.octet_length("body") >= PASSAGE).withColumn("row", _fingerprint("body"))
     phrases = texts.select("row", "body").mapInArrow(_phrase_rows, _PHRASE_FIELDS)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    compared = tx.cut_lineage(
+    compared = tx.written(
         phrases.repartitionByRange(parts, "gram", "phrase", "row", "at").sortWithinPartitions("gram", "phrase")
         .mapInArrow(_compared, "gram long, row long, at int, first int, last int, open boolean"))
     known = compared.filter("not open").select("row", "first", "last")
@@ -284,17 +289,24 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     known = known.unionByName(border)
     if crowded.isEmpty():
         return known
-    bodies = tx.cut_lineage(_phrase_bodies(texts, opened.join(crowds, "gram", "left_semi")).drop("gram"))
-    alike = _met_again(bodies.mapInArrow(_bundle_rows, "same long, row long, first int, bundle int"))
+    bodies = tx.written(_phrase_bodies(texts, opened.join(crowds, "gram", "left_semi")).drop("gram"))
+    bundles = tx.written(bodies.mapInArrow(_bundle_rows, "same long, whole long, row long, first int, bundle int, lead int"))
+    place = F.struct("row", "first")
+    repeated = _several(bundles, "whole", F.min(place).alias("kept"))
+    known = known.unionByName(bundles.join(repeated, "whole", "left_semi").select("row", (F.col("lead") - BUNDLE + 1).alias("first"), F.col("lead").alias("last")))
+    # Bundles that are equal in part, as at the edge of a passage. One of each equal whole ones stays, as others may share its windows.
+    alike = bundles.join(_several(bundles, "same"), "same", "left_semi").join(repeated, "whole", "left")
+    alike = alike.filter(F.col("kept").isNull() | (F.col("kept") == place))
     alike = alike.groupBy("row", "first").agg(F.collect_set("bundle").alias("bundles"))
-    windows = _met_again(bodies.join(alike, ["row", "first"]).mapInArrow(_window_rows, "same long, row long, first int"))
+    windows = bodies.join(alike, ["row", "first"]).mapInArrow(_window_rows, "same long, row long, first int")
+    windows = windows.join(_several(windows, "same"), "same", "left_semi")
     return known.unionByName(windows.select("row", "first", F.col("first").alias("last")))
 
 
-def _met_again(rows: DataFrame) -> DataFrame:
-    """The rows whose ``same`` at least one other row has."""
-    several = tx.cut_lineage(rows.groupBy("same").count().filter("count > 1").select("same"))
-    return rows.join(tx.broadcast_if_small(several), "same", "left_semi")
+def _several(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    """The values of ``key`` that more than one row has."""
+    counted = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"), *more)
+    return tx.broadcast_if_small(tx.cut_lineage(counted.filter("n > 1").drop("n")))
 
 
 def _phrase_bodies(texts: DataFrame, phrases: DataFrame) -> DataFrame:

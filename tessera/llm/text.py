@@ -8,6 +8,7 @@ computes the same ones.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -123,12 +124,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The folder is the one that ``spark.checkpoint.dir`` names; a session
     without that setting gets one under its warehouse.
     """
+    _shared_folder(df)
+    return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Cuts the lineage as ``cut_lineage`` does, with the rows stored as compressed columns: smaller for many rows."""
+    folder = f"{_shared_folder(df)}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _shared_folder(df: DataFrame) -> str:
     spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
-    return df.checkpoint()
+    return sc.getCheckpointDir()
 
 
 def training_sample(rows: DataFrame, size: int) -> DataFrame:

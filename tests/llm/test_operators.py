@@ -81,6 +81,20 @@ def test_a_passage_in_very_many_texts_is_spread_over_tasks(spark):
     assert max(Counter(r.task for r in found).values()) < len(texts) / 2
 
 
+def test_crowded_grams_and_short_stretches_change_nothing(spark, monkeypatch):
+    """Passages of several lengths in changing surroundings, with limits so low that every way of comparing is taken."""
+    monkeypatch.setattr(repeated_text, "CROWD", 2)
+    monkeypatch.setattr(repeated_text, "_COMPARED_ROWS", 500)
+    passages = [words(70 + i, 90)[:150 + 40 * i] for i in range(8)]
+    texts = [f"{words(200 + i, 20)} {passages[i % 8][i % 5 * 3:]} {words(5000 + i, 30)} {passages[(i * 3) % 8]}" for i in range(120)]
+    docs = spark.createDataFrame([(i, t, "kept", 3.5, i) for i, t in enumerate(texts)], "doc_id long, text string, row string, left double, spans long")
+    seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    expected = {k: len({j for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1 for j in range(i, i + 200)}) for k, t in enumerate(texts)}
+    rows = repeated_text.without_repeats(docs).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == expected
+    assert all((r.row, r.left, r.spans) == ("kept", 3.5, r.doc_id) for r in rows)
+
+
 def test_near_duplicates_are_grouped(docs):
     groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups[9] == groups[10] == groups[11] == 9
