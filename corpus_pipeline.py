@@ -28,7 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages that also occur elsewhere out of the texts; drops documents of which no word is left."""
     left = repeated_text.without_repeats(docs)
-    rest = F.replace(F.make_valid_utf8(F.col("text_bytes").cast("string")), F.lit("�"), F.lit(""))
+    # A cut may split a character. What is left of it turns into U+FFFD and goes; those that the text had are set aside meanwhile.
+    unknown, aside = F.lit("\ufffd"), F.lit("\U0010ffff")
+    rest = F.replace(F.make_valid_utf8(F.replace(F.col("text_bytes").cast("string"), unknown, aside)), unknown, F.lit(""))
+    rest = F.replace(rest, aside, unknown)
     changed = F.col("n_removed") > 0
     texts = left.withColumn("text", F.when(changed, rest).otherwise(F.col("text")))
     texts = texts.filter(~changed | F.col("text").rlike(r"[^ \t\n\r\x0B\f]"))
