@@ -28,6 +28,11 @@ def normalised_words(text: Column | str) -> Column:
     return F.array_remove(F.split(folded, _NO_WORD), "")
 
 
+def _any_case(text: Column | str) -> Column:
+    """The text in lower case, with one form of the letter whose lower case depends on what follows."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _starts(size: Column) -> Column:
     """Where the runs of ``size`` words begin; size 0 stands for the text itself and begins once."""
     last = F.size("words") - size
@@ -51,7 +56,7 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
     found = sized.withColumn("start", F.explode(_starts(F.col("size"))))
     return (found.select("item", "size", F.concat_ws(" ", _run("words")).alias("gram"))
             .groupBy("gram", "size").agg(F.sort_array(F.collect_set("item")).alias("items"))
-            .withColumn("window", F.xxhash64(F.split(F.lower("gram"), " "))))
+            .withColumn("window", F.xxhash64(F.split(_any_case("gram"), " "))))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -90,7 +95,7 @@ def _found(docs: DataFrame, windows: DataFrame, sizes: list[int], key: str, text
     the same places.
     """
     words = docs.select(F.col(key), F.col(text), F.xxhash64(text).alias("print"), F.array_remove(
-        F.split(F.lower(F.coalesce(text, F.lit(""))), _NO_WORD), "").alias("words"))
+        F.split(_any_case(F.coalesce(text, F.lit(""))), _NO_WORD), "").alias("words"))
     placed = (words.withColumn("size", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")))
               .withColumn("start", F.explode(_starts(F.col("size"))))
               .withColumn("window", F.when(F.col("size") > 0, F.xxhash64(_run("words")))))

@@ -29,7 +29,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, line and repetition counts of every document, and whether the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents")
     measured = docs.select("doc_id", quality_rules.quality_profile("text").alias("profile"))
-    return measured.select("doc_id", "profile.*")
+    extra = ["covered_words", "longest_repeat"]
+    found = measured.select("doc_id", "profile.*")
+    return found.select(*[c for c in found.columns if c not in extra], *extra)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,13 @@ def test_a_passage_in_very_many_texts_is_spread_over_tasks(spark):
     assert max(Counter(r.task for r in found).values()) < len(texts) / 2
 
 
+def test_benchmark_words_whose_lower_case_depends_on_what_follows(spark):
+    text = "ΟΔΟΣ.ΑΒΓ " + words(3, 11)
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    docs = spark.createDataFrame([(7, text), (8, f"{words(4, 9)} {text}")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_words, r.n_hit) for r in decontamination.contamination(docs, items).collect()} == {7: (13, 13), 8: (22, 13)}
+
+
 def test_crowded_grams_and_short_stretches_change_nothing(spark, monkeypatch):
     """Passages of several lengths in changing surroundings, with limits so low that every way of comparing is taken."""
     monkeypatch.setattr(repeated_text, "CROWD", 2)
