@@ -176,8 +176,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def _word_groups(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """``key``, ``row_print``, ``words_print`` and ``words_group`` of every row."""
     schema = docs.select(F.col(key).alias("key")).schema["key"].dataType.simpleString()
-    marked = tx.cut_lineage(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("row_print"), F.col(text).alias("text"))
-                            .mapInArrow(_bands, f"key {schema}, row_print long, words_print long, bands array<long>"))
+    marked = tx.written(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("row_print"), F.col(text).alias("text"))
+                        .mapInArrow(_bands, f"key {schema}, row_print long, words_print long, bands array<long>"))
     distinct = marked.filter("bands is not null").groupBy("words_print").agg(F.first("bands").alias("bands"))
     buckets = tx.cut_lineage(_shared(distinct.select("words_print", F.explode("bands").alias("band"))))
     bodies = _bodies(buckets.select("words_print").distinct(), docs, marked, text)
@@ -264,7 +264,7 @@ def _rare_shingles(bodies: DataFrame, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(prints[part][np.repeat(text, count)]), pa.array(band)],
                                                  ["words_print", "band"])
 
-    all_of_them = tx.cut_lineage(bodies.mapInArrow(elements, "words_print long, band long"))
+    all_of_them = tx.written(bodies.mapInArrow(elements, "words_print long, band long"))
     known = all_of_them.join(all_of_them.groupBy("band").count(), "band")
     by_text = Window.partitionBy("words_print")
     ranked = known.withColumns({"place": F.row_number().over(by_text.orderBy("count", "band")), "size": F.count("*").over(by_text)})
@@ -277,7 +277,7 @@ def _bodies(wanted: DataFrame, docs: DataFrame, marked: DataFrame, text: str) ->
     rows = tx.cut_lineage(rows.groupBy("words_print").agg(F.min("row_print").alias("row_print")))
     found = (docs.select(F.xxhash64(text).alias("row_print"), F.col(text).alias("body"))
              .join(tx.broadcast_if_small(rows), "row_print").select("words_print", "body"))
-    return tx.cut_lineage(found.dropDuplicates(["words_print"]))
+    return tx.written(found.dropDuplicates(["words_print"]))
 
 
 def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
