@@ -23,11 +23,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 from tessera.llm import text as tx
 from tessera.llm.components import connected_components
@@ -126,35 +123,28 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprint of the words and the hash of every band, per text; null where there are no words."""
     step = tx.mix(np.arange(7, 7 + ROWS, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
-        data = tx.encoded(batch.column("text").to_pylist())
-        prints, bands = [], []
-        for part in tx.blocks(data):
-            words = tx.hashed_words(data[part], fold_case=True)
-            n = part.stop - part.start
+        for rows, (data,) in tx.text_parts(batch, "text"):
+            words = tx.hashed_words(data, fold_case=True)
+            n = len(data)
             times = signatures(words, n).view(np.uint64).reshape(n, BANDS, ROWS)
             hashed = tx.mix((times * step).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             place = np.arange(len(words.hashes)) - words.first[words.text] + 1
             mixed = tx.mix(words.hashes ^ tx.mix(place.astype(np.uint64)))
             sums = np.concatenate([[0], np.cumsum(mixed, dtype=np.uint64)]).astype(np.uint64)
             some = np.diff(words.first) > 0
-            prints += np.where(some, (sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64), 0).tolist()
-            bands += [row if has else None for row, has in zip(hashed.view(np.int64), some, strict=True)]
-        arrays = [*batch.columns[:2], pa.array(prints, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(arrays, ["key", "row_print", "words_print", "bands"])
-
-
-@pandas_udf(DoubleType())
-def multiset_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Weighted Jaccard similarity of the shingles of two texts."""
-    out, a, b = [], tx.encoded(left.tolist()), tx.encoded(right.tolist())
-    for part in tx.blocks([x + y for x, y in zip(a, b, strict=True)]):
-        n = part.stop - part.start
-        one, two = (_counted(*shingles(tx.hashed_words(x[part], fold_case=True))) for x in (a, b))
-        _, i, j = np.intersect1d(one[0], two[0], assume_unique=True, return_indices=True)
-        both = np.bincount(one[2][i], weights=np.minimum(one[3][i], two[3][j]), minlength=n)
-        size = sum(np.bincount(x[2], weights=x[3], minlength=n) for x in (one, two))
-        out.append(both / np.maximum(size - both, 1))
-    return pd.Series(np.concatenate(out) if out else [])
+            prints = np.where(some, (sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64), 0)
+            bands = [row if has else None for row, has in zip(hashed.view(np.int64), some, strict=True)]
+            yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(prints), pa.array(bands, pa.list_(pa.int64()))],
+                                             ["key", "row_print", "words_print", "bands"])
+
+
+def multiset_similarities(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingles of each text on the left and the one beside it."""
+    one, two = (_counted(*shingles(tx.hashed_words(x, fold_case=True))) for x in (left, right))
+    _, i, j = np.intersect1d(one[0], two[0], assume_unique=True, return_indices=True)
+    both = np.bincount(one[2][i], weights=np.minimum(one[3][i], two[3][j]), minlength=len(left))
+    size = sum(np.bincount(x[2], weights=x[3], minlength=len(left)) for x in (one, two))
+    return both / np.maximum(size - both, 1)
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -180,10 +170,10 @@ def _word_groups(docs: DataFrame, key: str, text: str, similarity: float) -> Dat
                             .mapInArrow(_bands, f"key {schema}, row_print long, words_print long, bands array<long>"))
     distinct = marked.filter("bands is not null").groupBy("words_print").agg(F.first("bands").alias("bands"))
     buckets = tx.cut_lineage(_shared(distinct.select("words_print", F.explode("bands").alias("band"))))
-    bodies = _bodies(buckets.select("words_print").distinct(), docs, marked, text)
+    bodies = _bodies(buckets.select("words_print").distinct(), docs, marked, key, text)
     links, unlike = _linked(buckets, bodies, similarity)
-    missed = buckets.join(tx.cut_lineage(unlike.select("band").distinct()), "band", "left_semi").select("words_print").distinct()
-    rare = tx.cut_lineage(_shared(_rare_shingles(bodies.join(missed, "words_print", "left_semi"), similarity)))
+    missed = tx.cut_lineage(buckets.join(tx.cut_lineage(unlike.select("band").distinct()), "band", "left_semi").select("words_print").distinct())
+    rare = tx.cut_lineage(_shared(_rare_shingles(bodies.join(tx.broadcast_if_small(missed), "words_print", "left_semi"), similarity)))
     more, unlike = _linked(rare, bodies, similarity)
     unsettled = rare.join(tx.cut_lineage(unlike.select("band").distinct()), "band", "left_semi")
     groups = _settled(links.unionByName(more), unsettled, bodies, similarity)
@@ -256,37 +246,58 @@ def _rare_shingles(bodies: DataFrame, similarity: float) -> DataFrame:
     """
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, prints = tx.encoded(batch.column("body").to_pylist()), batch.column("words_print").to_numpy()
-            for part in tx.blocks(data):
-                _, shingle, text, count = _counted(*shingles(tx.hashed_words(data[part], fold_case=True)))
+            for rows, (data,) in tx.text_parts(batch, "body"):
+                _, shingle, text, count = _counted(*shingles(tx.hashed_words(data, fold_case=True)))
+                order = np.argsort(text, kind="stable")
+                shingle, text, count = shingle[order], text[order], count[order]
                 copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 band = tx.mix(np.repeat(shingle, count) + copy.astype(np.uint64)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(prints[part][np.repeat(text, count)]), pa.array(band)],
-                                                 ["words_print", "band"])
-
-    all_of_them = tx.cut_lineage(bodies.mapInArrow(elements, "words_print long, band long"))
-    known = all_of_them.join(all_of_them.groupBy("band").count(), "band")
+                owner = np.repeat(text, count)
+                size = np.bincount(owner, minlength=len(data))
+                yield pa.RecordBatch.from_arrays([pa.array(rows.column("words_print").to_numpy()[owner]), pa.array(band), pa.array(size[owner])],
+                                                 ["words_print", "band", "size"])
+
+    all_of_them = tx.written(bodies.mapInArrow(elements, "words_print long, band long, size long"))
+    # Shingles of one text only are its rarest. They share no bucket, so counting them is enough.
+    common = all_of_them.join(all_of_them.groupBy("band").count().filter("count > 1"), "band")
     by_text = Window.partitionBy("words_print")
-    ranked = known.withColumns({"place": F.row_number().over(by_text.orderBy("count", "band")), "size": F.count("*").over(by_text)})
+    alone = F.col("size") - F.count("*").over(by_text)
+    ranked = common.withColumn("place", alone + F.row_number().over(by_text.orderBy("count", "band")))
     return ranked.filter(F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).select("words_print", "band", "place", "size")
 
 
-def _bodies(wanted: DataFrame, docs: DataFrame, marked: DataFrame, text: str) -> DataFrame:
-    """The text of each candidate, stored once for all comparisons."""
-    rows = marked.select("words_print", "row_print").join(wanted, "words_print", "left_semi")
-    rows = tx.cut_lineage(rows.groupBy("words_print").agg(F.min("row_print").alias("row_print")))
-    found = (docs.select(F.xxhash64(text).alias("row_print"), F.col(text).alias("body"))
-             .join(tx.broadcast_if_small(rows), "row_print").select("words_print", "body"))
-    return tx.cut_lineage(found.dropDuplicates(["words_print"]))
+def _bodies(wanted: DataFrame, docs: DataFrame, marked: DataFrame, key: str, text: str) -> DataFrame:
+    """The text of each candidate, stored once for all comparisons.
+
+    The row that gives the text is chosen by numbers alone, so texts aren't
+    moved to drop copies, except where rows are equal in key and text.
+    """
+    rows = marked.join(wanted, "words_print", "left_semi").groupBy("words_print", "row_print", "key").count()
+    rows = tx.cut_lineage(rows.groupBy("words_print").agg(F.min(F.struct("row_print", "key", "count")).alias("row"))
+                          .select("words_print", "row.*"))
+    texts = docs.select(F.xxhash64(text).alias("row_print"), F.col(key).alias("_key"), F.col(text).alias("body"))
+
+    def found(chosen: DataFrame) -> DataFrame:
+        same = (texts["row_print"] == chosen["row_print"]) & texts["_key"].eqNullSafe(chosen["key"])
+        return texts.join(tx.broadcast_if_small(chosen), same).select("words_print", "body")
+
+    repeated = found(rows.filter("count > 1")).dropDuplicates(["words_print"])
+    return tx.written(found(rows.filter("count = 1")).unionByName(repeated))
 
 
 def _similar(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose texts are similar enough."""
+    names = pairs.columns
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, (body, hub_body) in tx.text_parts(batch, "body", "hub_body"):
+                yield rows.select(names).filter(pa.array(multiset_similarities(body, hub_body) >= similarity))
+
     left = bodies.join(tx.broadcast_if_small(pairs), "words_print")
     hubs = bodies.join(tx.broadcast_if_small(tx.cut_lineage(pairs.select(F.col("hub").alias("words_print")).distinct())),
                        "words_print", "left_semi").toDF("hub", "hub_body")
-    return (left.join(_broadcast_if_short(hubs, "hub_body"), "hub").filter(multiset_similarity("body", "hub_body") >= similarity)
-            .select(*pairs.columns))
+    return left.join(_broadcast_if_short(hubs, "hub_body"), "hub").select(*names, "body", "hub_body").mapInArrow(alike, pairs.schema)
 
 
 def _broadcast_if_short(texts: DataFrame, column: str, most_bytes: int = 1 << 25) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 BLOCK_BYTES = 1 << 19
@@ -98,6 +100,22 @@ def blocks(texts: Sequence[bytes], limit: int = BLOCK_BYTES) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def text_parts(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """Runs of rows whose texts hold about a block together, with the bytes of each text column.
+
+    Only one run at a time is turned into Python values, however large the batch is.
+    """
+    sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < len(ends):
+        before = ends[start] - sizes[start]
+        end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        rows = batch.slice(start, end - start)
+        yield rows, [encoded(rows.column(c).to_pylist()) for c in columns]
+        start = end
+
+
 def joined(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts with a line end after each, and where each text starts."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -258,3 +259,33 @@ def test_empty_tables_give_empty_results(spark, nothing, docs):
         assert result.count() == 0
     assert decontamination.contamination(docs, benchmark).count() == docs.count()
     assert language_id.train(nothing.selectExpr("*", "'x' AS lang")) is None
+
+
+def test_batches_are_read_in_parts_of_bounded_size():
+    texts = ["é" * 400_000, None, "", "a", "b" * tx.BLOCK_BYTES, "c"]
+    batch = pa.RecordBatch.from_pydict({"n": list(range(6)), "text": texts})
+    parts = list(tx.text_parts(batch, "text"))
+    assert [rows.column("n").to_pylist() for rows, _ in parts] == [[0], [1, 2, 3], [4], [5]]
+    assert [t for _, (data,) in parts for t in data] == tx.encoded(texts)
+
+
+def test_similarity_is_that_of_the_multisets_of_shingles():
+    rng = random.Random(4)
+    left = [" ".join(rng.choices("abc", k=rng.randint(0, 40))) for _ in range(60)]
+    right = [" ".join(rng.choices("abc", k=rng.randint(0, 40))) for _ in range(60)]
+
+    def counted(text):
+        words = text.split()
+        return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
+
+    expected = [sum((counted(a) & counted(b)).values()) / max(1, sum((counted(a) | counted(b)).values())) for a, b in zip(left, right)]
+    found = near_duplicates.multiset_similarities(tx.encoded(left), tx.encoded(right))
+    assert found == pytest.approx(expected)
+
+
+def test_rows_repeated_with_key_and_text_are_one_text(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, "something else that stands alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).select("doc_id", "group_id").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, 1), (1, 1), (2, 1), (None, 1), (3, 3)], key=str)
