@@ -34,6 +34,7 @@ SIMILARITY = 0.8
 BANDS = 16
 ROWS = 4
 FIRST_SLAB = 0.125
+SIGNED_AT_ONCE = 256  # a text needs hundreds of points, however short it is
 
 _STEPS = tx.mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -123,14 +124,14 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprint of the words and the hash of every band, per text; null where there are no words."""
     step = tx.mix(np.arange(7, 7 + ROWS, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
-        for rows, (data,) in tx.text_parts(batch, "text"):
+        for rows, (data,) in tx.text_parts(batch, "text", most_rows=SIGNED_AT_ONCE):
             words = tx.hashed_words(data, fold_case=True)
             n = len(data)
             times = signatures(words, n).view(np.uint64).reshape(n, BANDS, ROWS)
             hashed = tx.mix((times * step).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             place = np.arange(len(words.hashes)) - words.first[words.text] + 1
             mixed = tx.mix(words.hashes ^ tx.mix(place.astype(np.uint64)))
-            sums = np.concatenate([[0], np.cumsum(mixed, dtype=np.uint64)]).astype(np.uint64)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
             some = np.diff(words.first) > 0
             prints = np.where(some, (sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64), 0)
             bands = [row if has else None for row, has in zip(hashed.view(np.int64), some, strict=True)]

@@ -100,8 +100,8 @@ def blocks(texts: Sequence[bytes], limit: int = BLOCK_BYTES) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def text_parts(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
-    """Runs of rows whose texts hold about a block together, with the bytes of each text column.
+def text_parts(batch: pa.RecordBatch, *columns: str, most_rows: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """Runs of at most ``most_rows`` rows whose texts hold about a block together, with the bytes of each text column.
 
     Only one run at a time is turned into Python values, however large the batch is.
     """
@@ -110,7 +110,7 @@ def text_parts(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[pa.Record
     start = 0
     while start < len(ends):
         before = ends[start] - sizes[start]
-        end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        end = max(start + 1, min(start + most_rows, int(np.searchsorted(ends, before + BLOCK_BYTES, "right"))))
         rows = batch.slice(start, end - start)
         yield rows, [encoded(rows.column(c).to_pylist()) for c in columns]
         start = end

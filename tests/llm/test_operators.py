@@ -289,3 +289,11 @@ def test_rows_repeated_with_key_and_text_are_one_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = near_duplicates.near_duplicate_groups(docs).select("doc_id", "group_id").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(1, 1), (1, 1), (2, 1), (None, 1), (3, 3)], key=str)
+
+
+def test_equal_words_have_one_fingerprint_wherever_they_stand():
+    texts = [words(7, 50), *(words(i, 900) for i in range(100, 300)), words(7, 50).upper()]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(202)), "row_print": list(range(202)), "text": texts})
+    found = [p for part in near_duplicates._bands(iter([batch])) for p in part.column("words_print").to_pylist()]
+    assert found[0] == found[-1]
+    assert len(set(found)) == 201
