@@ -8,6 +8,8 @@ country codes, pivots them to one row per code and joins the country lookup.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ from tessera.functions.parsing import parse_flagged_decimal, split_part_at, stri
 from tessera.operators.reshape import pivot_sum
 from tessera.operators.tables import write_csv
 from tessera.plans.layout import Lake
-from tessera.sources.files import read_landed_table
+from tessera.sources.files import read_landed_table, scan_csv, scan_delimited
 
 # The six age groups published, as they appear in the indicator after 'PC_' is removed.
 AGE_GROUPS = ["Y0_14", "Y15_24", "Y25_49", "Y50_64", "Y65_79", "Y80_MAX"]
 # Output column for each age group, in the same order.
 AGE_COLUMNS = ["age_group_0_14", "age_group_15_24", "age_group_25_49", "age_group_50_64",
                "age_group_65_79", "age_group_80_max"]
+# Header of the key column in the statistical office's own files.
+FILE_KEY = "indic_de,geo\\time"
 LOOKUP_COLUMNS = ["country", "country_code_2_digit", "country_code_3_digit", "population"]
 
 
@@ -115,6 +119,33 @@ def indicators_wide(cells: DataFrame, year: int = 2019) -> DataFrame:
     return coded.groupBy(F.col("country_code").alias("geo_code")).pivot("indicator").agg(F.sum(f"percentage_{year}"))
 
 
+def regions_by_age(cells: DataFrame, countries: DataFrame, year: int = 2019) -> DataFrame:
+    """Per country, region and age group: the region's share, its country's and the difference.
+
+    A region is a geo code of more than two characters, and belongs to the
+    countries listed under its first two. It has a row for each of the six
+    age groups, with nulls where values are missing.
+    """
+    shares = pivot_sum(cells, ["country_code"], "age_group", f"percentage_{year}", AGE_GROUPS)
+    regions = shares.where(F.length("country_code") > 2).withColumnRenamed("country_code", "region_code")
+    national = shares.select(F.col("country_code").alias("_code"), *[F.col(g).alias(f"country_{g}") for g in AGE_GROUPS])
+    named = countries.select("country", F.col("country_code_2_digit").alias("_listed"))
+    home = F.substring("region_code", 1, 2)
+    both = regions.join(named, home == F.col("_listed")).join(national, home == F.col("_code"), "left")
+    groups = F.explode(F.array(*[
+        F.struct(F.lit(g).alias("age_group"), F.col(g).alias("share"), F.col(f"country_{g}").alias("country_share")) for g in AGE_GROUPS]))
+    return both.select("country", "region_code", groups.alias("g")).select(
+        "country", "region_code", "g.*", (F.col("g.share") - F.col("g.country_share")).alias("difference"))
+
+
+def land_statistics_files(raw: DataFrame, countries: DataFrame, folder: str) -> tuple[str, str]:
+    """Writes the population table as the tab-separated file it is published as, and the lookup as CSV; gives their paths."""
+    headers = {"indic_geo": FILE_KEY} | {c: f"{c[1:]} " for c in raw.columns if c.startswith("y") and c[1:].isdigit()}
+    write_csv(raw.withColumnsRenamed(headers), f"{folder}/population.tsv", sep="\t")
+    write_csv(countries, f"{folder}/country_lookup.csv")
+    return f"{folder}/population.tsv", f"{folder}/country_lookup.csv"
+
+
 def hospital_load_by_age(by_age: DataFrame, per_million: DataFrame) -> DataFrame:
     """Each published country's share of people over 65 beside its peak daily bed and intensive-care load.
 
@@ -187,3 +218,10 @@ def population_indicators_wide_job(spark: SparkSession, data_dir: str) -> DataFr
     """The 2019 values of every indicator in the table as columns, one row per geo code."""
     raw, _ = _inputs(spark, data_dir)
     return indicators_wide(population_cells(raw))
+
+
+def population_regions_by_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's 2019 age structure departs from its country's, read from the published files."""
+    folder = Lake.for_source(spark, data_dir).path("population", "files", uuid.uuid4().hex)
+    population, lookup = land_statistics_files(*_inputs(spark, data_dir), folder)
+    return regions_by_age(population_cells(scan_delimited(spark, population), FILE_KEY), scan_csv(spark, lookup))

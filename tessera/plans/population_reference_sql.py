@@ -72,3 +72,15 @@ SELECT country, age_group, year, share, share - (
   SELECT min_by(b.share, b.year) FROM t b
   WHERE b.country = t.country AND b.code = t.code AND b.age_group = t.age_group AND b.share IS NOT NULL) AS change
 FROM t""")
+
+POPULATION_REGIONS_BY_AGE_SQL = f"""
+WITH {CELLS},
+shares AS (SELECT country_code, age_group, sum(percentage_2019) AS share FROM cells GROUP BY country_code, age_group),
+regions AS (SELECT DISTINCT country_code AS region_code FROM cells WHERE length(country_code) > 2),
+age_groups AS (SELECT unnest(['Y0_14', 'Y15_24', 'Y25_49', 'Y50_64', 'Y65_79', 'Y80_MAX']) AS age_group)
+SELECT l.country, r.region_code, g.age_group, s.share, c.share AS country_share, s.share - c.share AS difference
+FROM regions r
+JOIN country_lookup l ON l.country_code_2_digit = left(r.region_code, 2)
+CROSS JOIN age_groups g
+LEFT JOIN shares s ON s.country_code = r.region_code AND s.age_group = g.age_group
+LEFT JOIN shares c ON c.country_code = left(r.region_code, 2) AND c.age_group = g.age_group"""

@@ -18,6 +18,7 @@ CASES = [
     (P.country_lookup_duplicate_codes_job, Q.COUNTRY_LOOKUP_DUPLICATE_CODES_SQL, False),
     (P.population_share_totals_job, Q.POPULATION_SHARE_TOTALS_SQL, False),
     (P.population_year_trend_job, Q.POPULATION_YEAR_TREND_SQL, False),
+    (P.population_regions_by_age_job, Q.POPULATION_REGIONS_BY_AGE_SQL, False),
     (hospital_load_by_age_structure, HOSPITAL_LOAD_BY_AGE_STRUCTURE_SQL, False),
 ]
 
@@ -52,3 +53,17 @@ def test_every_indicator_becomes_a_column(spark):
     assert set(wide.columns) == {"geo_code", "PC_Y0_14", "OLDDEP_RT"}
     found = {r.geo_code: (r.PC_Y0_14, r.OLDDEP_RT) for r in wide.collect()}
     assert {k: tuple(v and float(v) for v in r) for k, r in found.items()} == {"AT": (15.6, 30.1), "AT11": (None, 29.0)}
+
+
+def test_regions_beside_their_country(spark, tmp_path):
+    raw = spark.createDataFrame([("PC_Y0_14,AT", "14.0 "), ("PC_Y0_14,AT11", "12.5 p"), ("PC_Y0_14,AT11", "1.0 "),
+                                 ("PC_Y15_24,AT11", ": "), ("OTHER,at12", "3.0"), ("PC_Y0_14,XX1", "9.0")], "indic_geo string, y2019 string")
+    countries = spark.createDataFrame([("Austria", "AT"), ("Austria again", "AT"), ("Nowhere", None)], "country string, country_code_2_digit string")
+    population, lookup = P.land_statistics_files(raw, countries, str(tmp_path))
+    landed = P.scan_delimited(spark, population)
+    assert landed.columns == ["indic_de,geo\\time", "2019 "]
+    found = P.regions_by_age(P.population_cells(landed, P.FILE_KEY), P.scan_csv(spark, lookup)).collect()
+    assert {r.region_code for r in found} == {"AT11"} and len(found) == 12
+    values = {(r.country, r.age_group): tuple(None if v is None else float(v) for v in r[3:]) for r in found}
+    assert values["Austria", "Y0_14"] == values["Austria again", "Y0_14"] == (13.5, 14.0, -0.5)
+    assert values["Austria", "Y15_24"] == (None, None, None)
