@@ -24,16 +24,18 @@ EXTRACT_SCHEMA = "extract_id bigint, source_url string, fetched_at timestamp, bo
 
 
 def landed_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int) -> DataFrame:
-    """File stream over a landing location: a folder, or a folder/pattern of file names.
+    """File stream over a landing location: a folder, or a folder/pattern of names.
 
     ``source`` may name a folder (every file in it) or ``<folder>/<glob>``
-    such as ``landing/order_lines_*.parquet``; the pattern filters file names.
+    such as ``landing/order_lines_*.parquet``. What the pattern names may be
+    a file or, as Spark writes tables, a folder of files.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     folder, _, pattern = source.rstrip("/").rpartition("/")
-    if pattern.endswith(".parquet") or any(ch in pattern for ch in "*?["):
-        return reader.option("pathGlobFilter", pattern).parquet(folder)
-    return reader.parquet(source)
+    if any(ch in pattern for ch in "*?[{"):
+        return reader.parquet(source)
+    # The stream reads a single file only where a pattern names it.
+    return reader.parquet(f"{folder}/{{{pattern}}}" if pattern.endswith(".parquet") else source)
 
 
 def _run(query) -> None:
@@ -84,18 +86,23 @@ def customer_month_totals(spark: SparkSession, typed_sink: str, out: str, checkp
     counts, so a late line costs one row, a repeated trigger changes nothing
     and results read before stay readable.
     """
-    lines = spark.readStream.schema(LINE_SCHEMA).parquet(typed_sink)
-    dated = R.with_calendar(lines.withColumn("_amount", S.exact_amount()))
-    totals = dated.groupBy("customer_id", "Year", "Month").agg(
-        F.sum("_amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
+    def totals(lines: DataFrame) -> DataFrame:
+        dated = R.with_calendar(lines.withColumn("_amount", S.exact_amount()))
+        return dated.groupBy("customer_id", "Year", "Month").agg(
+            F.sum("_amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
+
+    nothing = totals(spark.createDataFrame([], LINE_SCHEMA))
+    if not _has(spark, typed_sink):
+        return nothing
 
     def store(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(out)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(store)
+    changed = totals(spark.readStream.schema(LINE_SCHEMA).parquet(typed_sink))
+    _run(changed.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if not _has(spark, out):
-        return spark.createDataFrame([], totals.schema)
+        return nothing
     latest = spark.read.parquet(out).groupBy("customer_id", "Year", "Month").agg(F.max(F.struct("epoch", "amount", "lines")).alias("v"))
     return latest.select("customer_id", "Year", "Month", "v.amount", "v.lines")
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tessera.plans import customers as cust
@@ -58,6 +60,23 @@ def test_stream_picks_up_late_files_without_repeats(spark, sf001):
     assert again.distinct().count() == again.count() or raw.distinct().count() == again.count()
 
 
+def test_stream_reads_tables_of_one_or_many_files(spark, tmp_path):
+    lines = [(f"o{i}", "1", "2", "3", "1.5", f"2024-0{i}-01", "f", datetime(2024, i, 1)) for i in (1, 2, 3)]
+    users = [("u", datetime(2024, 1, 1), 200, 1, '[{"id": 1, "name": "made up"}]')]
+    tables = {"order_lines_raw": spark.createDataFrame(lines, stream.RAW_SCHEMA),
+              "user_payloads": spark.createDataFrame(users, "request_url string, fetched_at timestamp, http_status int, payload_id long, body string")}
+    for name, table in tables.items():
+        table.repartition(3).write.parquet(str(tmp_path / "many" / f"{name}.parquet"))
+        table.limit(0).write.parquet(str(tmp_path / "none" / f"{name}.parquet"))
+        os.makedirs(tmp_path / "one", exist_ok=True)
+        pq.write_table(table.toArrow(), tmp_path / "one" / f"{name}.parquet")
+    (tmp_path / "unlanded" / "order_lines_raw.parquet").mkdir(parents=True)
+    tables["user_payloads"].write.parquet(str(tmp_path / "unlanded" / "user_payloads.parquet"))
+    for kind, months in {"many": [1, 2, 3], "one": [1, 2, 3], "none": [], "unlanded": []}.items():
+        got = SJ.sales_stream_monthly_totals(spark, str(tmp_path / kind))
+        assert sorted(map(tuple, got.collect())) == [(2024, m, 4.5, 1) for m in months], kind
+
+
 def test_upsert_batches_in_any_order(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "order_lines_raw.parquet"))
     work = tempfile.mkdtemp(prefix="upsert-")
