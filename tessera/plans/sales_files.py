@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_order_date, text_to_decimal, text_to_double, text_to_int, trimmed
 from tessera.operators.inputs import input_fingerprint
-from tessera.operators.tables import publish_external, write_csv
+from tessera.operators.tables import publish_external
 from tessera.plans import sales as S
 from tessera.plans.layout import Lake
 from tessera.sources.files import read_landed_table, scan_csv_files
+from tessera.sources.landing import land_csv_files
 
 QUARANTINE_TABLE = "sales.rejected_lines"
 TYPED_TABLE = "sales.accepted_lines"
@@ -35,17 +36,17 @@ def land_sales_files(lines: DataFrame, folder: str) -> str:
     landed = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
     # A stated number of partitions: the work lies in the number of files, so few bytes aren't merged into one task.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    write_csv(lines.select(*S.LINE_COLUMNS, "source_file").repartition(tasks, "source_file"), landed, partition_by=["source_file"])
+    land_csv_files(lines, S.LINE_COLUMNS, "source_file", landed, tasks)
     return landed
 
 
 def landed_sales_files(spark: SparkSession, data_dir: str, lake: Lake) -> str:
     """The folder of CSV files with the raw order lines, landed anew only when the lines have changed."""
     inputs = input_fingerprint(spark, [f"{data_dir.rstrip('/')}/order_lines_raw.parquet"])
-    log = lake.path("sales", "landings")
+    log = lake.path("sales", "file_landings")
     folder = S.stored_build(spark, log, inputs)
     if folder is None:
-        folder = land_sales_files(read_landed_table(spark, data_dir, "order_lines_raw"), lake.path("sales", "files"))
+        folder = land_sales_files(read_landed_table(spark, data_dir, "order_lines_raw"), lake.path("sales", "landed_files"))
         S.log_build(spark, log, inputs, folder)
     return folder
 
@@ -59,6 +60,11 @@ def _missing(field: str) -> Column:
     return F.col(field).isNull() | (trimmed(field) == "")
 
 
+def _typed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed lines as text, and each typed field again as ``typed.<field>``."""
+    return read_sales_files(spark, folder).withColumn("typed", F.struct(*[typed.alias(field) for field, typed in declared_types().items()]))
+
+
 def load_sales_files(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     """Replaces the typed sales table with the lines of the landed files; one log row per file.
 
@@ -83,11 +89,14 @@ def set_aside_unfit_lines(spark: SparkSession, folder: str, lake: Lake) -> DataF
     read. It keeps the text as landed, the file's name and the fields at
     fault; a missing value is no fault.
     """
-    declared = declared_types()
-    faults = F.array_compact(F.array(*[F.when(typed.isNull() & ~_missing(field), field) for field, typed in declared.items()]))
-    judged = read_sales_files(spark, folder).withColumn("bad_fields", faults)
-    fit = judged.where(F.size("bad_fields") == 0).select("source_file", "order_id", *[typed.alias(field) for field, typed in declared.items()])
-    publish_external(fit, TYPED_TABLE, lake.path("sales", "accepted_lines"))
-    unfit = judged.where(F.size("bad_fields") > 0).select(
-        "source_file", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in S.LINE_COLUMNS], "bad_fields")
-    return publish_external(unfit, QUARANTINE_TABLE, lake.path("sales", "rejected_lines"))
+    lines = _typed_lines(spark, folder).persist()
+    try:
+        faults = F.array_compact(F.array(*[F.when(F.col(f"typed.{field}").isNull() & ~_missing(field), field) for field in declared_types()]))
+        judged = lines.withColumn("bad_fields", faults)
+        fit = judged.where(F.size("bad_fields") == 0).select("source_file", "order_id", "typed.*")
+        publish_external(fit, TYPED_TABLE, lake.path("sales", "accepted_lines"))
+        unfit = judged.where(F.size("bad_fields") > 0).select(
+            "source_file", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in S.LINE_COLUMNS], "bad_fields")
+        return publish_external(unfit, QUARANTINE_TABLE, lake.path("sales", "rejected_lines"))
+    finally:
+        lines.unpersist()

@@ -10,6 +10,7 @@ was landed (identifiers such as ' 12' are trimmed only where typed).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _TEXT_OPTIONS = {
@@ -27,13 +28,18 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 
 def scan_csv_files(spark: SparkSession, folder: str, names: list[str], file_col: str, sep: str = ",") -> DataFrame:
-    """CSV files with a header from a folder divided by ``file_col``, all text; fields may hold line breaks.
+    """CSV files with a header, named ``<file_col>=<name>.csv``, all text; fields may hold line breaks.
 
     A file is read by one task, since a line break may belong to a field.
+    ``file_col`` gets the file's name, NULL if it is empty.
     """
-    schema = ", ".join(f"`{n}` string" for n in [*names, file_col])
-    options = _TEXT_OPTIONS | {"multiLine": "true"}
-    return spark.read.options(**options).schema(schema).csv(folder, sep=sep, header=True)
+    schema = ", ".join(f"`{n}` string" for n in names)
+    # Files are many and small: a large buffer for each would cost more than its lines.
+    options = _TEXT_OPTIONS | {"multiLine": "true", "recursiveFileLookup": "true", "inputBufferSize": "65536"}
+    lines = spark.read.options(**options).schema(schema).csv(folder, sep=sep, header=True)
+    # Special characters are encoded in the file's name, and once more in its address.
+    encoded = F.regexp_extract(F.url_decode("_metadata.file_name"), r"(?s)^[^=]*=(.*)\.csv$", 1)
+    return lines.select(*names, F.nullif(F.url_decode(encoded), F.lit("")).alias(file_col))
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
