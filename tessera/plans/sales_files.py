@@ -71,15 +71,18 @@ def load_sales_files(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
     The log counts the lines and those with a field missing or unreadable,
     and gives the first and last order date and the amount sold.
     """
-    lines = read_sales_files(spark, folder)
-    S.publish_clean_sales(lines, lake)
-    declared = declared_types()
-    unreadable = reduce(Column.__or__, [typed.isNull() for typed in declared.values()])
-    typed = lines.select("source_file", unreadable.alias("unreadable"), declared["order_date"].alias("day"), "quantity", declared["price"].alias("price"))
-    log = typed.groupBy("source_file").agg(
-        F.count("*").alias("lines"), F.count_if("unreadable").alias("unreadable_lines"), F.min("day").alias("first_order_date"),
-        F.max("day").alias("last_order_date"), F.sum(S.exact_amount()).cast("double").alias("amount"))
-    return publish_external(log, "sales.file_log", lake.path("sales", "file_log"))
+    # Opening files and typing lines is most of the work, so both tables are made from one reading.
+    lines = _typed_lines(spark, folder).persist()
+    try:
+        S.publish_clean_sales(lines, lake)
+        unreadable = reduce(Column.__or__, [F.col(f"typed.{field}").isNull() for field in declared_types()])
+        typed = lines.select("source_file", unreadable.alias("unreadable"), F.col("typed.order_date").alias("day"), "quantity", "typed.price")
+        log = typed.groupBy("source_file").agg(
+            F.count("*").alias("lines"), F.count_if("unreadable").alias("unreadable_lines"), F.min("day").alias("first_order_date"),
+            F.max("day").alias("last_order_date"), F.sum(S.exact_amount()).cast("double").alias("amount"))
+        return publish_external(log, "sales.file_log", lake.path("sales", "file_log"))
+    finally:
+        lines.unpersist()
 
 
 def set_aside_unfit_lines(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:

@@ -60,6 +60,22 @@ def test_log_of_each_sales_file(spark, lake):
     assert spark.table(S.LINES_TABLE).count() == len(ROWS)
 
 
+def test_landed_files_are_read_once_for_table_and_log(spark, lake, monkeypatch):
+    folder = sales_files.land_sales_files(raw_lines(spark, ROWS), lake.path("files"))
+    publish = S.publish_clean_sales
+
+    def publish_and_empty_files(lines, lake):
+        publish(lines, lake)
+        for at, _, names in os.walk(folder):
+            for name in names:
+                if name.endswith(".csv"):
+                    open(os.path.join(at, name), "w").close()
+
+    monkeypatch.setattr(S, "publish_clean_sales", publish_and_empty_files)
+    log = sales_files.load_sales_files(spark, folder, lake)
+    assert sorted((r.source_file, r.lines) for r in log.collect()) == [("x", 4), ("y", 1)]
+
+
 def test_unfit_lines_are_set_aside_as_landed(spark, lake):
     folder = sales_files.land_sales_files(raw_lines(spark, ROWS), lake.path("files"))
     unfit = sales_files.set_aside_unfit_lines(spark, folder, lake)
