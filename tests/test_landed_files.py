@@ -40,10 +40,10 @@ def test_sales_files_keep_every_character(spark, lake):
 
 
 def test_sales_files_of_any_name_lie_in_few_folders(spark, lake):
-    names = ["_a", ".b", "a b+c%2Fd", "é/*?", "=x.csv", *map(str, range(60))]
+    names = [None, "_a", ".b", "a b+c%2Fd", "é/*?", "=x.csv", *map(str, range(60))]
     rows = [("o", "1", "2", "3", "1", "2024-01-02", name) for name in names]
     folder = sales_files.land_sales_files(raw_lines(spark, rows), lake.path("files"))
-    assert sorted(map(tuple, sales_files.read_sales_files(spark, folder).collect())) == sorted(rows)
+    assert sorted(map(tuple, sales_files.read_sales_files(spark, folder).collect()), key=str) == sorted(rows, key=str)
     holding = [[f for f in files if f.endswith(".csv")] for _, _, files in os.walk(folder)]
     assert sum(map(len, holding)) == len(names)
     assert len([h for h in holding if h]) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
