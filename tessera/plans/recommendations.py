@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Customers are asked for in groups whose purchases differ by at most this factor.
-GROUP_FACTOR = 8
+GROUP_FACTOR = 2
 
 
 def purchases(lines: DataFrame) -> DataFrame:

@@ -106,3 +106,16 @@ def test_recommendations_beat_popularity_on_held_out_purchases(spark):
 
 def test_no_purchases(spark):
     assert recommendations.purchases(spark.createDataFrame([(None, 1)], "customer_id int, product_id int")).count() == 0
+
+
+def test_customers_are_not_given_far_longer_lists_than_they_need(spark):
+    bought = spark.createDataFrame([(n, p, 1.0) for n in (1, 3, 9, 20) for p in range(n)], "customer_id int, product_id int, times float")
+    asked = {}
+
+    class Model:
+        def recommendForUserSubset(self, group, length):
+            asked.update({r.customer_id: length for r in group.collect()})
+            return spark.createDataFrame([], "customer_id int, recommendations array<struct<product_id: int, rating: float>>")
+
+    recommendations.recommend_products(bought, Model(), best=10).collect()
+    assert sorted(asked) == [1, 3, 9, 20] and all(n + 10 <= length <= 2 * n + 10 for n, length in asked.items())
