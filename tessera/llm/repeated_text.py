@@ -7,7 +7,9 @@ with the same least 16-byte gram form a phrase. Equal windows have their
 least gram at the same place and so lie in phrases with an equal gram.
 Phrases are range-partitioned by sampled splitters on that gram and sorted
 in their partition. Neighbours that are equal throughout are repeats.
-Phrases that only share the gram, or that meet a partition's end, go on.
+A window reaches far to one side of its gram at least, so two phrases share
+a window only if they have the gram's surroundings on one side in common.
+Phrases that do, or that meet a partition's end, go on.
 
 The second step gets the text of one phrase of each kind and sorts all
 suffixes of these phrases that start a window, again partition by
@@ -42,15 +44,17 @@ BUNDLE = 14
 #: Phrases that are compared in memory at once.
 _COMPARED_ROWS = 1 << 18
 _WINDOWS = PASSAGE - GRAM + 1
-_PHRASE_FIELDS = "gram long, phrase long, row long, at int, first int, last int"
+#: Every window has so many bytes before its gram, or at least ``PASSAGE - _SIDE`` from the gram's start on.
+_SIDE = (PASSAGE - GRAM) // 2
+_PHRASE_FIELDS = "gram long, phrase long, row long, at int, first int, last int, before int, after int"
 
 
 def _phrases(data: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Phrases of texts: hash of the gram and of the whole phrase, the text's number, the gram's place and the
-    first and last window start."""
+    """Phrases of texts: hash of the gram and of the whole phrase, the text's number, the gram's place, the
+    first and last window start, and hashes of the gram with what is before and after it (0: no window reaches so far)."""
     joined, starts = tx.joined(data)
     if len(joined) < PASSAGE + 1:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 6
     rolling = tx.RollingHash(joined)
     grams = rolling.of_all(GRAM)
     n = len(joined) - PASSAGE
@@ -66,8 +70,16 @@ def _phrases(data: list[bytes]) -> tuple[np.ndarray, ...]:
     last = np.concatenate([first[1:], [len(window)]]) - 1 if len(first) else first
     at, text, begin, end = place[first], text[first], window[first], window[last]
     phrase = tx.mix(rolling.of(begin, end + PASSAGE) + (at - begin).astype(np.uint64))
+    before = _side_hash(rolling, at - _SIDE, at + GRAM, begin <= at - _SIDE)
+    after = _side_hash(rolling, at, at + PASSAGE - _SIDE, end >= at - _SIDE)
     origin = starts[text]
-    return grams[at], phrase, text, at - origin, begin - origin, end - origin
+    return grams[at], phrase, text, at - origin, begin - origin, end - origin, before, after
+
+
+def _side_hash(rolling: tx.RollingHash, begin: np.ndarray, end: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(begin), np.int64)
+    found[reached] = (rolling.of(begin[reached], end[reached]) >> np.uint64(33)).astype(np.int64) | 1
+    return found
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -89,19 +101,20 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, rows = tx.encoded(batch.column(1).to_pylist()), batch.column(0).to_numpy(zero_copy_only=False)
         for part in tx.blocks(data):
-            gram, phrase, text, at, first, last = _phrases(data[part])
+            gram, phrase, text, *places = _phrases(data[part])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_signed(gram)), pa.array(_signed(phrase)), pa.array(rows[part][text]),
-                 *(pa.array(x.astype(np.int32)) for x in (at, first, last))],
-                ["gram", "phrase", "row", "at", "first", "last"])
+                 *(pa.array(x.astype(np.int32)) for x in places)],
+                ["gram", "phrase", "row", "at", "first", "last", "before", "after"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compares neighbours of one sorted partition, one stretch after the other.
 
     ``open`` is false for a repeated phrase, whose windows are all repeats.
-    It is true for a phrase whose text has to be compared with others, as
-    are those at the ends of a stretch.
+    It is true for a phrase whose text has to be compared with others: with
+    those that have one side of the gram in common, or, at the ends of a
+    stretch, with all that have the gram.
     """
     waiting, rows = [], 0
     for batch in batches:
@@ -115,16 +128,20 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared_stretch(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    gram, phrase, row, at, first, last = (c.to_numpy() for c in table.columns)
+    gram, phrase, row, at, first, last, *sides = (c.to_numpy() for c in table.columns)
     n = len(gram)
     new_gram = np.concatenate([[True], gram[1:] != gram[:-1]])
     new_phrase = new_gram | np.concatenate([[True], phrase[1:] != phrase[:-1]])
     of_phrase = np.cumsum(new_phrase) - 1
     of_gram = np.cumsum(new_gram) - 1
     repeated = np.bincount(of_phrase)[of_phrase] > 1
-    mixed = np.bincount(of_gram[new_phrase])[of_gram] > 1
-    mixed |= (of_gram == 0) | (of_gram == of_gram[-1])
-    for chosen, is_open in ((repeated, False), (mixed & new_phrase, True)):
+    mixed = new_phrase & (np.bincount(of_gram[new_phrase])[of_gram] > 1)
+    related = (of_gram == 0) | (of_gram == of_gram[-1])
+    for side in sides:
+        known = np.flatnonzero(mixed & (side != 0))
+        _, kind, counts = np.unique(of_gram[known] << 32 | side[known], return_inverse=True, return_counts=True)
+        related[known[counts[kind] > 1]] = True
+    for chosen, is_open in ((repeated, False), (related & new_phrase, True)):
         picked = np.flatnonzero(chosen)
         yield pa.RecordBatch.from_arrays(
             [pa.array(x[picked]) for x in (gram, row, at, first, last)] + [pa.array(np.full(len(picked), is_open))],
@@ -284,12 +301,13 @@ def repeated_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     opened = compared.filter("open")
     crowded = tx.cut_lineage(opened.groupBy("gram").count().filter(F.col("count") > CROWD).select("gram"))
     crowds = tx.broadcast_if_small(crowded)
-    border = (_phrase_bodies(texts, opened.join(crowds, "gram", "left_anti")).drop("at").repartitionByRange(parts, "gram")
+    opened_bodies = tx.written(_phrase_bodies(texts, opened))  # stored, so that the texts move only once for them
+    border = (opened_bodies.join(crowds, "gram", "left_anti").drop("at").repartitionByRange(parts, "gram")
               .sortWithinPartitions("gram").mapInArrow(_border_repeats, "row long, first int, last int"))
     known = known.unionByName(border)
     if crowded.isEmpty():
         return known
-    bodies = tx.written(_phrase_bodies(texts, opened.join(crowds, "gram", "left_semi")).drop("gram"))
+    bodies = opened_bodies.join(crowds, "gram", "left_semi").drop("gram")
     bundles = tx.written(bodies.mapInArrow(_bundle_rows, "same long, whole long, row long, first int, bundle int, lead int"))
     place = F.struct("row", "first")
     repeated = _several(bundles, "whole", F.min(place).alias("kept"))

@@ -103,6 +103,20 @@ def test_crowded_grams_and_short_stretches_change_nothing(spark, monkeypatch):
     assert all((r.row, r.left, r.spans) == ("kept", 3.5, r.doc_id) for r in rows)
 
 
+def test_phrases_that_share_little_more_than_a_gram_are_ruled_out_without_their_texts():
+    common = words(31, 20)[:60]
+    texts = [f"{words(300 + i, 60)} {common} {words(7000 + i, 60)}" for i in range(300)]
+    passage = words(32, 60)[:200]
+    texts += [f"{words(800 + i, 60)}{passage}{words(8000 + i, 60)}" for i in range(2)]
+    batch = pa.RecordBatch.from_pydict({"row": list(range(302)), "body": texts})
+    phrases = pa.Table.from_batches(repeated_text._phrase_rows(iter([batch]))).sort_by([("gram", "ascending"), ("phrase", "ascending")])
+    grams = Counter(phrases.column("gram").to_pylist())
+    assert max(grams.values()) > 50
+    opened = pa.Table.from_batches(repeated_text._compared(iter(phrases.combine_chunks().to_batches()))).to_pylist()
+    ends = {phrases.column("gram")[i].as_py() for i in (0, -1)}  # what comes before and after them isn't known
+    assert {r["row"] for r in opened if r["gram"] not in ends} == {300, 301}
+
+
 def test_near_duplicates_are_grouped(docs):
     groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups[9] == groups[10] == groups[11] == 9
