@@ -313,11 +313,16 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Texts without words are all kept, as they have nothing to compare.
     """
-    groups = _word_groups(docs, key, text, similarity).filter("words_group != 0")
-    kept = groups.groupBy("words_group").agg(F.min(F.struct("key", "row_print")).alias("kept"))
-    chosen = kept.select(F.col("kept.key").alias("_kept_key"), F.col("kept.row_print").alias("_kept_print"))
+    rows = _word_groups(docs, key, text, similarity).filter("words_group != 0").groupBy("words_group", "key", "row_print").count()
+    kept = rows.groupBy("words_group").agg(F.min(F.struct("key", "row_print", "count")).alias("kept"))
+    chosen = tx.cut_lineage(kept.select(F.col("kept.key").alias("_kept_key"), F.col("kept.row_print").alias("_kept_print"), "kept.count"))
     wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^ \t\n\r\x0B\f]")
     marked = docs.withColumn("_print", F.xxhash64(text))
-    with_words = marked.filter(~wordless).join(
-        chosen, (F.col("_print") == F.col("_kept_print")) & F.col(key).eqNullSafe(F.col("_kept_key")), "left_semi")
-    return with_words.dropDuplicates(["_print", key]).drop("_print").unionByName(docs.filter(wordless))
+    same = (F.col("_print") == F.col("_kept_print")) & F.col(key).eqNullSafe(F.col("_kept_key"))
+
+    def found(some: DataFrame) -> DataFrame:
+        return marked.filter(~wordless).join(tx.broadcast_if_small(some), same, "left_semi")
+
+    # Only rows equal in key and text have copies to drop; the other texts needn't move for that.
+    repeated = found(chosen.filter("count > 1").drop("count")).dropDuplicates(["_print", key])
+    return found(chosen.filter("count = 1").drop("count")).unionByName(repeated).drop("_print").unionByName(docs.filter(wordless))

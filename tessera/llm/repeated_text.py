@@ -354,7 +354,8 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text_bytes", "n_bytes", "n_removed", "n_spans")]
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _fingerprint(text).alias("row"))
     body = F.col("doc")[text]
-    joined = whole.join(spans, "row", "left").withColumn("left", left(body, "spans"))
+    # Not taken as deterministic, it runs once per text even where a filter follows, and a task needs one Python worker.
+    joined = whole.join(spans, "row", "left").withColumn("left", left.asNondeterministic()(body, "spans"))
     size = F.coalesce(F.octet_length(body), F.lit(0)).cast("long")
     return joined.select(*[F.col("doc")[c].alias(c) for c in kept], F.col("left.body").alias("text_bytes"), size.alias("n_bytes"),
                          "left.n_removed", "left.n_spans")

@@ -311,3 +311,23 @@ def test_equal_words_have_one_fingerprint_wherever_they_stand():
     found = [p for part in near_duplicates._bands(iter([batch])) for p in part.column("words_print").to_pylist()]
     assert found[0] == found[-1]
     assert len(set(found)) == 201
+
+
+def test_texts_without_copies_stay_where_they_are(spark):
+    """Dropping near duplicates deals no text anew, except those of rows that are equal in key and text."""
+    text = words(40, 60)
+    rows = [(1, text), (2, text + " more"), (3, words(41, 60)), (4, " "), (None, words(42, 60))]
+    once = near_duplicates.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in once.collect()} == {1, 3, 4, None}
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan.split("== Initial Plan ==")[0]
+    twice = near_duplicates.keep_one_of_each_group(spark.createDataFrame(rows * 2, "doc_id long, text string"))
+    assert sorted((r.doc_id for r in twice.collect()), key=str) == [1, 3, 4, 4, None]
+
+
+def test_texts_are_cut_once_where_a_filter_follows(spark):
+    passage = words(50, 60)
+    docs = spark.createDataFrame([(i, f"{words(51 + i, 20)} {passage}") for i in range(3)], "doc_id long, text string")
+    left = repeated_text.without_repeats(docs).filter("n_removed > 0")
+    assert left.count() == 3
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
